@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabsmith.functions import sql
+
 
 def days_to_anniversary(date: Column | str, origin: Column | str) -> Column:
     """Days from ``date`` to the next day with the month and day of ``origin``; 0 on the day itself.
@@ -25,6 +27,10 @@ def anniversary_week_flags(date: Column | str, origin: Column | str, max_week: i
 
     An unknown ``origin`` gives all zeros. Otherwise an unknown ``date`` gives null.
     """
-    week = F.when(F.isnull(origin), -1).otherwise(weeks_to_anniversary(date, origin))
-    flags = F.array(*[(week == number).cast("int") for number in range(max_week + 1)])
-    return F.when(F.isnotnull(week), flags)
+    further = F.lit(max_week + 1)
+    week = F.when(F.isnull(origin), further).when(
+        F.isnotnull(date), F.least(weeks_to_anniversary(date, origin), further)
+    )
+    # Looking the flags up in a constant table evaluates the date arithmetic once, not per flag.
+    table = [[int(flag == row) for flag in range(max_week + 1)] for row in range(max_week + 2)]
+    return F.get(sql.constant(table, "array<array<int>>"), week)

@@ -7,8 +7,9 @@ Two terms hold throughout the library. A value is *missing* if it is null, or Na
 floating-point column. It is *finite* if it is neither missing nor infinite.
 """
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def names(columns: Iterable[str]) -> list[str]:
     return [name(column) for column in columns]
 
 
+def group_key(columns: Iterable[str]) -> str:
+    """Any number of columns as one struct, which equals another even where its fields are null."""
+    return f"struct({', '.join(names(columns)) or '0'})"
+
+
 def named(**expressions: str) -> list[Column]:
     """Turn ``alias="SQL"`` pairs into columns, for ``agg`` and ``select``."""
     return [F.expr(f"{expression} AS {name(alias)}") for alias, expression in expressions.items()]
@@ -44,9 +50,19 @@ def numbers(values: Iterable[float | None]) -> str:
     return double_array(number(value) for value in values)
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """An array literal of any length. Texts in it never meet the SQL parser, so need no escapes."""
+    return F.from_json(F.lit(json.dumps(list(values))), data_type)
+
+
+def array(expressions: Iterable[str]) -> str:
+    """An array of the expressions."""
+    return f"array({', '.join(expressions)})"
+
+
 def double_array(expressions: Iterable[str]) -> str:
     """An ``array<double>`` of the expressions, which keeps its type when there are none."""
-    return f"CAST(array({', '.join(expressions)}) AS array<double>)"
+    return f"CAST({array(expressions)} AS array<double>)"
 
 
 def as_double(column: str) -> str:

@@ -4,7 +4,6 @@ Levels are a column's distinct non-null values, compared exactly as text. They a
 most frequent first, and ties go by ascending code points.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ from tabsmith.sources.storage import small_frame
 # Up to this many levels are collected and kept as a list; more stay in a table.
 MAX_LISTED = 10_000
 # A list of up to this many is searched in place, most frequent first; a longer one is joined.
-MAX_SEARCHED = 400
+MAX_SEARCHED = 32
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class Levels:
         """Add each row's level number. Null and unknown values get ``count``, one past the last."""
         text = f"string({sql.name(self.column)})"
         if self.count <= MAX_SEARCHED:
-            listed = F.from_json(F.lit(json.dumps(self.to_list())), "array<string>")
+            listed = sql.constant(self.to_list(), "array<string>")
             found = df.withColumn("_found", F.array_position(listed, F.expr(text)))
             index = f"IF(_found > 0, int(_found) - 1, {self.count})"
         else:

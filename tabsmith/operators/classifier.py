@@ -19,7 +19,7 @@ from tabsmith.operators.encoding import (
     Predictors,
     nominal_metadata,
 )
-from tabsmith.sources.storage import read_document, write_document
+from tabsmith.sources.storage import cached, read_document, write_document
 
 BINARY = (0, 1)
 # A label with more values than this is taken for a mistake, such as an id.
@@ -167,24 +167,28 @@ def fit_classifier(
     rows = labelled_rows(train, label, classes)
     encoding = FeatureEncoder(features).fit(rows) if isinstance(features, Predictors) else features
     if encoding:
-        rows = encoding.transform(rows.where(encoding.predictors.complete))
+        rows = rows.where(encoding.predictors.complete)
     just_counted = isinstance(features, Predictors) and features.numerical
     n_rows = encoding.scaling.stats[0].n_rows if just_counted else rows.count()
     if n_rows == 0:
         raise ValueError("there are no complete, labelled rows to train on")
 
+    rows = _spread(rows, n_rows)
     number = F.expr(f"double(array_position({sql.numbers(classes)}, {sql.as_double(label)}) - 1)")
-    described = nominal_metadata(max(len(classes), 2))
-    examples = rows.select("features", number.alias("label", metadata=described))
-    settings = _settings(estimator, featuresCol="features", labelCol="label")
-    return Classifier(encoding, estimator.fit(_spread(examples, n_rows), settings), classes, n_rows)
+    examples = (encoding.transform(rows) if encoding else rows).select(
+        "features", number.alias("label", metadata=nominal_metadata(max(len(classes), 2)))
+    )
+    # MLlib runs its input's plan several times, shuffles included, before it caches anything.
+    with cached(examples):
+        model = estimator.fit(examples, _settings(estimator, featuresCol="features", labelCol="label"))
+    return Classifier(encoding, model, classes, n_rows)
 
 
-def _spread(examples: DataFrame, n_rows: int) -> DataFrame:
+def _spread(rows: DataFrame, n_rows: int) -> DataFrame:
     """Deal a small training set evenly to the few tasks it needs. A large one stays as it is read."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(n_rows / ROWS_PER_TASK)
-    return examples if tasks > 4 * cores else examples.repartition(min(tasks, cores))
+    return rows if tasks > 4 * cores else rows.repartition(min(tasks, cores))
 
 
 def _settings(stage: Estimator | Model, **values: str) -> dict:

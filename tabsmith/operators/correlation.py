@@ -1,17 +1,21 @@
 """Correlations among features and with the label, and screening features by them."""
 
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabsmith.functions import sql
 from tabsmith.operators.ordering import centred_ranks
-from tabsmith.operators.reshape import finite_values, stack
+from tabsmith.operators.reshape import finite_values
 from tabsmith.operators.statistics import describe_columns
 from tabsmith.sources.storage import small_frame
 
+# Up to this many columns, one SQL sum per pair beats handing the rows to NumPy.
+MAX_SQL_COLUMNS = 10
 # Correlations are compared at this many decimals, so that rounding noise decides no order.
 _DECIMALS = 9
 
@@ -35,46 +39,58 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str = "spe
 
 def correlation_array(df: DataFrame, columns: Sequence[str], method: str) -> np.ndarray:
     """``correlation_matrix`` as a square array, as a heatmap takes it, with NaN for null."""
-    rows = df.where(sql.all_finite(columns))
-    values = [sql.as_double(column) for column in columns]
+    rows = df.selectExpr(*(f"{sql.as_double(c)} AS _x{place}" for place, c in enumerate(columns)))
+    complete = rows.where(sql.all_finite(rows.columns))
+    origins = [0.0] * len(columns)
     if method == "spearman":
-        rows = centred_ranks(rows, columns)
+        rows = centred_ranks(complete, rows.columns)
     elif method == "pearson":
         # Measured from one of its own typical values, a column loses no precision to a large
         # offset, and a constant one becomes exactly 0. The choice does not affect the result.
-        first_rows = rows.selectExpr(*values).head(9) or [[0.0] * len(columns)]
-        origins = map(statistics.median_low, zip(*first_rows))
-        values = [f"{value} - {sql.number(origin)}" for value, origin in zip(values, origins)]
+        origins = [statistics.median_low(values) for values in zip(*complete.head(9))] or origins
     else:
         raise ValueError(f"method must be 'pearson' or 'spearman', not {method!r}")
 
-    scatter = _scatter_matrix(rows, values)
+    add_up = _products_in_sql if len(columns) <= MAX_SQL_COLUMNS else _products_in_numpy
+    products = add_up(rows, origins)
+    n, sums = products[0, 0], products[0, 1:]
+    scatter = products[1:, 1:] - np.outer(sums, sums) / max(n, 1)
     spread = np.sqrt(np.where(np.diag(scatter) > 0, np.diag(scatter), np.nan))
     matrix = np.clip(scatter / np.outer(spread, spread), -1, 1)
     np.fill_diagonal(matrix, 1)
     return matrix
 
 
-def _scatter_matrix(rows: DataFrame, values: Sequence[str]) -> np.ndarray:
-    """The sums of products of deviations from the mean, from one scan.
+def _products_in_sql(rows: DataFrame, origins: Sequence[float]) -> np.ndarray:
+    """The sum, over the complete rows, of the outer product of (1, row - origins) with itself."""
+    terms = ["1D", *(f"({x} - {sql.number(origin)})" for x, origin in zip(rows.columns, origins))]
+    sums = (f"coalesce(sum({a} * {b}), 0D)" for a, b in combinations_with_replacement(terms, 2))
+    [(upper,)] = rows.where(sql.all_finite(rows.columns)).selectExpr(sql.array(sums)).collect()
+    return _symmetric(upper, len(terms))
 
-    Each matrix row is a group with one sum per column, so the plan grows with the number of
-    columns and not with its square.
-    """
-    names = [f"_x{position}" for position in range(len(values))]
-    named = rows.selectExpr(*(f"{value} AS {name}" for value, name in zip(values, names)))
-    products = ", ".join(f"sum(_value * {name})" for name in names)
-    totals = sorted(
-        stack(named, names, keep=names)
-        .groupBy("_position")
-        .agg(*sql.named(n="count(*)", total="sum(_value)", products=f"array({products})"))
-        .collect()
-    )
-    if not totals:
-        return np.zeros((len(values), len(values)))
-    sums = np.array([row.total for row in totals])
-    scatter = np.array([row.products for row in totals]) - np.outer(sums, sums) / totals[0].n
-    return (scatter + scatter.T) / 2
+
+def _products_in_numpy(rows: DataFrame, origins: Sequence[float]) -> np.ndarray:
+    """``_products_in_sql`` for wide rows: each task multiplies matrices, and Spark adds the cells."""
+    size = len(origins) + 1
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            shifted = (np.asarray(values) - origin for values, origin in zip(batch.columns, origins))
+            terms = np.stack([np.ones(batch.num_rows), *shifted])
+            terms = terms[:, np.isfinite(terms).all(axis=0)]
+            total += terms @ terms.T
+        upper = total[np.triu_indices(size)]
+        yield pa.record_batch({"cell": np.arange(len(upper)), "product": upper})
+
+    cells = rows.mapInArrow(multiply, "cell bigint, product double").groupBy("cell").sum("product")
+    return _symmetric([product for _, product in sorted(cells.collect())] or 0.0, size)
+
+
+def _symmetric(upper: Sequence[float] | float, size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper
+    return matrix + np.triu(matrix, 1).T
 
 
 def correlated_features(matrix: DataFrame, upper: float = 0.75, lower: float = -0.75) -> DataFrame:

@@ -117,7 +117,7 @@ def approximate_areas(
     The counts also bound how much the order within the bins could matter, which is returned as
     ``error_bound``. A group whose scores are too crowded for the bins is computed exactly.
     """
-    group = f"struct({', '.join(sql.names(by) or ['0'])}) AS _group"
+    group = f"{sql.group_key(by)} AS _group"
     rows = scored_rows(df, label, score, by).selectExpr(group, "_label", "_score")
     areas = materialize(_binned_areas(rows))
     too_loose = F.expr(f"error_bound > {sql.number(tolerance)}")

@@ -130,8 +130,8 @@ class FeatureEncoding(Model, MLWritable):
         ]
 
         def non_zero(parts: Iterable[str]) -> str:
-            kept = (f"IF({value} != 0, {part}, NULL)" for part, (_, value) in zip(parts, entries))
-            return f"IF({self.predictors.complete}, array_compact(array({', '.join(kept)})), NULL)"
+            kept = (f"IF({v} != 0, array({part}), array())" for part, (_, v) in zip(parts, entries))
+            return f"IF({self.predictors.complete}, concat({', '.join(kept)}), NULL)"
 
         slots, weights = map(non_zero, zip(*entries))
         return self._add(df, {"n_slots": str(self.size), "slots": slots, "weights": weights})
@@ -285,10 +285,10 @@ def slot_names(df: DataFrame, column: str = "features") -> list[str]:
 
 def named_features(df: DataFrame, keep: Sequence[str], column: str = "features") -> DataFrame:
     """``keep, slot, feature, value`` for every slot of every vector, zeros included."""
-    values = F.posexplode(vector_to_array(F.col(sql.name(column)))).alias("slot", "value")
+    vector = F.col(sql.name(column))
+    values = F.posexplode(F.when(vector.isNotNull(), vector_to_array(vector)))
     return (
-        df.where(f"{sql.name(column)} IS NOT NULL")
-        .select(*sql.names(keep), values)
+        df.select(*sql.names(keep), values.alias("slot", "value"))
         .withColumn("feature", name_at(slot_names(df, column), "slot"))
         .select(*sql.names(keep), "slot", "feature", "value")
     )

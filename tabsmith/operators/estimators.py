@@ -57,7 +57,7 @@ def one_vs_rest(estimator: Estimator) -> OneVsRest:
 class Perceptron(Estimator):
     """A multilayer perceptron whose input and output layers are sized by its training set."""
 
-    def __init__(self, hidden: Sequence[int] = (8,), iterations: int = 100, seed: int = SEED):
+    def __init__(self, hidden: Sequence[int] = (8,), iterations: int = 50, seed: int = SEED):
         super().__init__()
         self.hidden = hidden
         self.iterations = iterations

@@ -6,6 +6,8 @@ work: any cuts give the same result.
 """
 
 import math
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
@@ -18,25 +20,27 @@ from tabsmith.operators.reshape import stack
 from tabsmith.operators.skew import parallelism
 from tabsmith.sources.storage import materialize
 
-# The largest KLL sketch that Spark offers resolves about this many ranges.
+# Many small ranges even out the tasks' loads. The largest KLL sketch resolves about the maximum.
+_MIN_RANGES = 256
 _MAX_RANGES = 16_000
 # monotonically_increasing_id() keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
 
 def range_cuts(df: DataFrame, column: str) -> list[float]:
-    """Observed values that cut a finite double column into a few ranges per task."""
+    """Evenly spaced quantiles of a finite double column. A frequent value comes several times."""
     tasks = parallelism(df.sparkSession)
-    ranges = min(4 * tasks, _MAX_RANGES)
-    sketch = f"kll_sketch_agg_double({sql.name(column)}, {max(4 * ranges, 200)}) AS sketch"
-    shares = sql.numbers(index / ranges for index in range(1, ranges))
+    ranges = min(max(4 * tasks, _MIN_RANGES), _MAX_RANGES)
+    sketch = f"kll_sketch_agg_double({sql.name(column)}, {4 * ranges}) AS sketch"
+    shares = sql.constant([index / ranges for index in range(1, ranges)], "array<double>")
+    quantiles = F.kll_sketch_get_quantile_double("sketch", shares)
     [(cuts,)] = (
         df.coalesce(4 * tasks)
-        .selectExpr("count(*) AS n", sketch)
-        .selectExpr(f"IF(n > 0, kll_sketch_get_quantile_double(sketch, {shares}), array(0D))")
+        .selectExpr("count(*) > 0 AS filled", sketch)
+        .select(F.when(F.col("filled"), quantiles))
         .collect()
     )
-    return sorted(set(cuts))
+    return cuts or [0.0]
 
 
 def with_range(df: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
@@ -45,7 +49,8 @@ def with_range(df: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
     splits = sorted({-math.inf, *(cut + 0.0 for cut in cuts), math.inf})
     searched = df.selectExpr("*", f"{sql.name(column)} + 0D AS _searched")
     found = Bucketizer(splits=splits, inputCol="_searched", outputCol="_found").transform(searched)
-    return found.selectExpr(*sql.names(df.columns), "int(_found) AS _range")
+    # Were the range nullable, a join on it would repeat the search in a filter below.
+    return found.selectExpr(*sql.names(df.columns), "coalesce(int(_found), 0) AS _range")
 
 
 def running_totals(
@@ -65,33 +70,31 @@ def running_totals(
     direction = "DESC" if descending else "ASC"
     distinct = df.groupBy(*group, value).agg(*sql.named(**counts))
     distinct = with_range(distinct, column, range_cuts(df, column))
+    distinct = distinct.selectExpr("*", f"{sql.group_key(by)} AS _peers")
 
-    keys = {f"_key_{index}": key for index, key in enumerate([*group, "_range"])}
-    in_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    earlier = f"{in_group} ORDER BY _range {direction} ROWS UNBOUNDED PRECEDING"
+    earlier = f"OVER (PARTITION BY _peers ORDER BY _range {direction} ROWS UNBOUNDED PRECEDING)"
+    # Arrays keep the optimizer from pruning counts on this side of the join only, after which the
+    # two sides would no longer share their scan and first shuffle.
     offsets = (
-        distinct.groupBy(*keys.values())
+        distinct.groupBy("_range", "_peers")
         .agg(*sql.named(**{name: f"sum({name})" for name in counts}))
         .selectExpr(
-            f"struct({', '.join(keys.values())}) AS _cell",
-            *(f"sum({name}) OVER ({earlier}) - {name} AS _{name}_offset" for name in counts),
-            *(f"sum({name}) OVER ({in_group}) AS {name}_total" for name in counts),
+            "_range",
+            "_peers",
+            sql.array(f"sum({name}) {earlier} - {name}" for name in counts) + " AS _offsets",
+            sql.array(f"sum({name}) OVER (PARTITION BY _peers)" for name in counts) + " AS _totals",
         )
     )
-
-    # Structs are equal even where their fields are null, and let the join and the window share
-    # one shuffle.
-    in_cell = f"PARTITION BY _cell ORDER BY {value} {direction} ROWS UNBOUNDED PRECEDING"
+    in_range = f"PARTITION BY _range, _peers ORDER BY {value} {direction} ROWS UNBOUNDED PRECEDING"
     return (
-        distinct.selectExpr("*", f"struct({', '.join(keys.values())}) AS _cell")
-        .selectExpr("*", *(f"sum({name}) OVER ({in_cell}) AS _{name}_local" for name in counts))
-        .join(offsets, "_cell")
+        distinct.selectExpr("*", *(f"sum({name}) OVER ({in_range}) AS _{name}" for name in counts))
+        .join(offsets, ["_range", "_peers"])
         .selectExpr(
             *group,
             value,
             *counts,
-            *(f"_{name}_offset + _{name}_local AS {name}_through" for name in counts),
-            *(f"{name}_total" for name in counts),
+            *(f"_offsets[{i}] + _{name} AS {name}_through" for i, name in enumerate(counts)),
+            *(f"_totals[{i}] AS {name}_total" for i, name in enumerate(counts)),
         )
     )
 
@@ -99,17 +102,18 @@ def running_totals(
 def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace finite columns with their ranks minus the mean rank; ties share their average.
 
-    A value that is frequent enough to overload a task is always one of the cuts. Every cut gets a
-    range to itself, in which the rank follows from the counts alone, so its rows can be salted.
+    A value that is frequent enough to overload a task gets a range to itself. There its rank
+    follows from the counts alone, so its rows can be salted.
     """
     values = [sql.as_double(column) for column in columns]
     rows = df.select(*sql.names(columns))
-    cuts = range_cuts(stack(rows, values), "_value")
-    edges = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    tied_values = set(cuts)
-    tied_ranges = [str(index) for index, edge in enumerate(edges, 1) if edge in tied_values]
-    tied = f"_range IN ({', '.join(tied_ranges)})"
+    cuts = Counter(range_cuts(stack(rows, values), "_value"))
+    frequent = [cut for cut, times in cuts.items() if times > 1]
+    edges = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in frequent)})
+    own_ranges = [-1, *(bisect_right(edges, cut) for cut in frequent)]
+    tied = f"_range IN ({', '.join(map(str, own_ranges))})"
     salts = 4 * parallelism(df.sparkSession)
+    cell = f"(bigint(_range) * {len(columns)} + _position) * {salts} + _salt AS _cell"
 
     in_column = "PARTITION BY _position"
     offsets = (
@@ -118,23 +122,25 @@ def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(*sql.named(n="count(*)"))
         .selectExpr(
             "*",
-            f"sum(n) OVER ({in_column} ORDER BY _range) - n"
-            f" - (sum(n) OVER ({in_column}) + 1) / 2 AS offset",
+            f"sum(n) OVER ({in_column} ORDER BY _range) - n AS below",
+            f"(sum(n) OVER ({in_column}) + 1) / 2 AS middle",
         )
         .selectExpr("*", f"explode(sequence(0, IF({tied}, {salts - 1}, 0))) AS _salt")
+        .selectExpr(cell, "below - middle AS offset", f"IF({tied}, (n + 1) / 2, NULL) AS shared")
     )
 
     # Sorted first, a row gets the same id again when its task is retried.
     identified = rows.sortWithinPartitions(*sql.names(columns)).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    in_cell = "PARTITION BY _position, _range, _salt ORDER BY _value"
+    in_cell = "PARTITION BY _cell ORDER BY _value"
     ranked = (
         with_range(stack(identified, values, keep=["_row"]), "_value", edges)
-        .selectExpr("*", f"IF({tied}, int(_row % {salts}), 0) AS _salt")
+        .selectExpr("*", f"coalesce(IF({tied}, _row % {salts}, NULL), 0) AS _salt")
+        .selectExpr(cell, "_row", "_position", "_value")
         .selectExpr("*", f"(rank() OVER ({in_cell}) + count(*) OVER ({in_cell})) / 2 AS local")
-        .join(offsets, ["_position", "_range", "_salt"])
-        .selectExpr("_row", "_position", f"offset + IF({tied}, (n + 1) / 2, local) AS rank")
+        .join(offsets, "_cell")
+        .selectExpr("_row", "_position", "offset + coalesce(shared, local) AS rank")
     )
     ranks = {
         column: f"max(IF(_position = {position}, rank, NULL))"
@@ -150,5 +156,5 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], output: str) -
     partition = f"int(shiftright(_id, {_ROW_BITS}))"
     sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = f"array({', '.join(f'{start}L' for start in starts)})[{partition}]"
+    start = sql.array(f"{start}L" for start in starts) + f"[{partition}]"
     return ordered.withColumn(output, F.expr(f"{start} + _id % {1 << _ROW_BITS}")).drop("_id")

@@ -15,7 +15,7 @@ from tabsmith.operators.ordering import running_totals
 from tabsmith.operators.reshape import by_position, finite_values
 from tabsmith.operators.skew import find_hot_keys
 from tabsmith.operators.statistics import QUARTILES, describe_columns, quantile_position
-from tabsmith.sources.storage import cached, small_frame
+from tabsmith.sources.storage import materialize, small_frame
 
 # The sorted positions ceil(n/4), ceil(n/2) and ceil(3n/4), in integer arithmetic.
 _QUARTILE_POSITIONS = {"q1": "(n + 3) div 4", "median": "(n + 1) div 2", "q3": "(3 * n + 3) div 4"}
@@ -131,7 +131,7 @@ def _with_local_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _with_spread_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    group = F.struct(*sql.names(by)).alias("_group")
+    group = F.expr(f"{sql.group_key(by)} AS _group")
     first_reaching = {
         quartile: f"min(IF(copies_through >= {position}, _value, NULL))"
         for quartile, position in _QUARTILE_POSITIONS.items()
@@ -167,21 +167,25 @@ def trim_until_stable(df: DataFrame, column: str, k: float = 1.5) -> Trimmed:
     if k < 0:
         raise ValueError("k must not be negative")
     values = df.selectExpr(f"{sql.as_double(column)} AS value").where(sql.is_finite("value"))
+    ordered = materialize(
+        running_totals(values, "value", {"n": "count(*)"}).selectExpr(
+            "value", "n", "n_through - n AS n_before", "n_through"
+        )
+    )
+    [(n,)] = ordered.selectExpr("sum(n)").collect()
     low, high, removed_below = -math.inf, math.inf, 0
     history = []
-    with cached(running_totals(values, "value", {"n": "count(*)"})) as ordered:
-        [(n,)] = ordered.selectExpr("sum(n)").collect()
-        while n:
-            positions = [removed_below + quantile_position(n, share) for share in (0.25, 0.75)]
-            q1, q3 = _values_at(ordered, positions)
-            low_fence, high_fence = tukey_fences(q1, q3, k)
-            n_low, n_high = _count_between(ordered, low, low_fence, high_fence, high)
-            history.append((len(history) + 1, n, q1, q3, low_fence, high_fence, n_low, n_high))
-            if n_low + n_high == 0:
-                break
-            low, high = max(low, low_fence), min(high, high_fence)
-            removed_below += n_low
-            n -= n_low + n_high
+    while n:
+        positions = [removed_below + quantile_position(n, share) for share in (0.25, 0.75)]
+        q1, q3 = _values_at(ordered, positions)
+        low_fence, high_fence = tukey_fences(q1, q3, k)
+        n_low, n_high = _count_between(ordered, low, low_fence, high_fence, high)
+        history.append((len(history) + 1, n, q1, q3, low_fence, high_fence, n_low, n_high))
+        if n_low + n_high == 0:
+            break
+        low, high = max(low, low_fence), min(high, high_fence)
+        removed_below += n_low
+        n -= n_low + n_high
 
     within = f"{sql.as_double(column)} BETWEEN {sql.number(low)} AND {sql.number(high)}"
     return Trimmed(
@@ -196,7 +200,7 @@ def trim_until_stable(df: DataFrame, column: str, k: float = 1.5) -> Trimmed:
 
 
 def _values_at(ordered: DataFrame, positions: Sequence[int]) -> list[float]:
-    holds = " OR ".join(f"(n_through >= {p} AND n_through - n < {p})" for p in positions)
+    holds = " OR ".join(f"(n_before < {p} AND n_through >= {p})" for p in positions)
     rows = ordered.where(holds).collect()
     return [min(row.value for row in rows if row.n_through >= position) for position in positions]
 

@@ -29,4 +29,4 @@ def by_position(values: Iterable[float | None]) -> str:
 
 def name_at(names: Sequence[str], position: str = "_position") -> Column:
     """The name that a position stands for."""
-    return F.get(F.array(*map(F.lit, names)).cast("array<string>"), position)
+    return F.get(sql.constant(names, "array<string>"), position)

@@ -43,7 +43,9 @@ class Scaling:
 
     def as_array(self) -> Column:
         """All scaled values of a row, in the order of the columns."""
-        return F.expr(sql.double_array(self.expressions.values()))
+        # A lambda makes Spark split this projection into small methods. As a single one it would be
+        # too long for the JVM to compile, and run several times slower.
+        return F.expr(f"transform({sql.double_array(self.expressions.values())}, x -> x)")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``column_name, n, mean, stddev, min, max``."""

@@ -14,7 +14,7 @@ from tabsmith.operators.concurrency import side_by_side
 from tabsmith.operators.curves import scorecard
 from tabsmith.operators.encoding import FeatureEncoder, FeatureEncoding, Predictors
 from tabsmith.operators.splitting import SEED, TrainTest, assign_folds, fold_pairs
-from tabsmith.sources.storage import small_frame
+from tabsmith.sources.storage import materialize, small_frame
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Evaluation:
         The areas rank rows by ``score``: 'probability' if the model has one, else 'margin'.
         """
         score = score or _ranking_column(self.classifier)
-        card = scorecard(self.predictions, self.label, score, "predicted")
+        card = _judge(self.predictions, self.label, score)
         return card.select(F.lit(self.name).alias("model_name"), "*")
 
 
@@ -86,7 +86,7 @@ def leaderboard(evaluations: Sequence[Evaluation]) -> DataFrame:
         )
         for evaluation in evaluations
     )
-    cards = scorecard(reduce(DataFrame.union, predictions), prediction="predicted", by=["model_name"])
+    cards = _judge(reduce(DataFrame.union, predictions), "label", "score", by=["model_name"])
     best_first = sorted(cards.collect(), key=lambda card: (-(card.roc_auc or 0), card.model_name))
     return small_frame(
         cards.sparkSession,
@@ -114,7 +114,7 @@ class CrossValidation:
     def fold_metrics(self, threshold: float | None = None) -> DataFrame:
         """``curves.scorecard`` per ``fold``."""
         score = _ranking_column(self.classifiers[0])
-        return scorecard(self.scores(threshold), self.label, score, "predicted", ["fold"])
+        return _judge(self.scores(threshold), self.label, score, by=["fold"])
 
     def report(self, threshold: float | None = None) -> DataFrame:
         """``metric, per_fold, mean, stddev`` for F1 and both areas; the population deviation."""
@@ -145,5 +145,11 @@ def cross_validate(
     return CrossValidation(pairs, side_by_side(df.sparkSession, fits), label)
 
 
+def _judge(predictions: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """The scorecard reads its input twice, so the few columns it needs are scored only once."""
+    scored = materialize(predictions.select(*sql.names([*by, label, score, "predicted"])))
+    return scorecard(scored, label, score, "predicted", by)
+
+
 def _ranking_column(classifier: Classifier) -> str:
     return "probability" if classifier.model.hasParam("probabilityCol") else "margin"

@@ -14,54 +14,48 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
 
-_FIELDS = "struct<kind: int, dim: int, indices: array<int>, weights: array<double>>"
-
-_INDEX_BEFORE = "coalesce(get(_v.indices, i - 1), -1)"
-_INTACT = f"""coalesce(
-    forall(_v.weights, weight -> weight IS NOT NULL) AND (
-        _v.kind = 1
-        OR _v.kind = 0 AND _v.dim >= 0 AND size(_v.indices) = size(_v.weights)
-            AND size(_v.indices) = size(
-                filter(_v.indices, (slot, i) -> slot > {_INDEX_BEFORE} AND slot < _v.dim))
-    ), false)"""
-_FINITE = f"{_INTACT} AND forall(_v.weights, weight -> abs(weight) < double('inf'))"
+_FIELDS = ("_kind", "_dim", "_indices", "_weights")
+
+# Sorting puts nulls first, so the first two conditions fail on a null element.
+_ALL_WEIGHTS = "size(_weights) = 0 OR get(sort_array(_weights), 0) IS NOT NULL"
+_ASCENDING_SLOTS = """size(_indices) = 0 OR _indices = sort_array(array_distinct(_indices))
+    AND get(_indices, 0) >= 0 AND array_max(_indices) < _dim"""
+_SPARSE = f"_kind = 0 AND _dim >= 0 AND size(_indices) = size(_weights) AND ({_ASCENDING_SLOTS})"
+_INTACT = f"({_ALL_WEIGHTS}) AND (_kind = 1 OR {_SPARSE})"
+_LARGEST_WEIGHT = "greatest(0D, array_max(_weights), -array_min(_weights))"
+_FINITE = f"{_INTACT} AND {_LARGEST_WEIGHT} < double('inf')"
 # Each stored weight follows the run of zeros since the previous one; a last run fills the rest.
-_DENSE = f"""IF(_v.kind = 1, _v.weights, concat(
-    flatten(transform(_v.indices, (slot, i) ->
-        concat(array_repeat(0D, slot - {_INDEX_BEFORE} - 1), array(_v.weights[i])))),
-    array_repeat(0D, _v.dim - coalesce(try_element_at(_v.indices, -1), -1) - 1)))"""
+_DENSE = """IF(_kind = 1, _weights, concat(
+    flatten(transform(_indices, (slot, i) -> array_append(
+        array_repeat(0D, IF(i = 0, slot, slot - _indices[i - 1] - 1)), _weights[i]))),
+    array_repeat(0D, _dim - coalesce(array_max(_indices) + 1, 0))))"""
 
 
 def unpack_vector(df: DataFrame, column: str, output: str, dtype: str = "float") -> DataFrame:
     """Add all slots as an array of 'float' or 'double'; null for a null or broken vector."""
     dense = F.expr(f"IF({_INTACT}, {_DENSE}, NULL)").cast(f"array<{dtype}>")
-    return _with_fields(df, column).withColumn(output, dense).drop("_v")
-
-
-def finite_vectors(df: DataFrame, column: str) -> DataFrame:
-    """The rows whose vector is intact and has only finite weights."""
-    return _with_fields(df, column).where(_FINITE).drop("_v")
+    return _with_fields(df, column).withColumn(output, dense).drop(*_FIELDS)
 
 
 def vectors_as_features(df: DataFrame, column: str) -> DataFrame:
-    """``finite_vectors``, with the vector as a ``features`` column that Spark ML can train on."""
+    """The rows whose vector is intact and finite, with it as ``features`` for Spark ML."""
     rows = _with_fields(df, column).where(_FINITE)
-    return rows.withColumn("features", array_to_vector(F.expr(_DENSE))).drop("_v")
+    return rows.withColumn("features", array_to_vector(F.expr(_DENSE))).drop(*_FIELDS)
 
 
 def vector_means(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """``by, slot, n_vectors, n_nonzero, mean`` over each group's ``finite_vectors``.
+    """``by, slot, n_vectors, n_nonzero, mean`` over each group's intact, finite vectors.
 
     Only stored weights are visited, so the work does not grow with the zeros of sparse vectors.
     """
     group = sql.names(by)
     # A leading pseudo-entry counts the vector itself, under the negative slot that tells its size.
-    slot = """CASE WHEN i = 0 THEN -1 - IF(_v.kind = 1, size(_v.weights), _v.dim)
-                   WHEN _v.kind = 1 THEN i - 1 ELSE _v.indices[i - 1] END"""
+    slot = """CASE WHEN i = 0 THEN -1 - IF(_kind = 1, size(_weights), _dim)
+                   WHEN _kind = 1 THEN i - 1 ELSE _indices[i - 1] END"""
     return (
         _with_fields(df, column)
         .where(_FINITE)
-        .selectExpr(*group, "_v", "posexplode(concat(array(0D), _v.weights)) AS (i, weight)")
+        .selectExpr(*group, *_FIELDS, "posexplode(concat(array(0D), _weights)) AS (i, weight)")
         .groupBy(*group, *sql.named(_entry=slot))
         .agg(*sql.named(_n="count(*)", _nonzero="count_if(weight != 0)", _total="sum(weight)"))
         .where("_entry != -1")
@@ -78,8 +72,9 @@ def vector_means(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
 
 
 def _with_fields(df: DataFrame, column: str) -> DataFrame:
-    """Add the vector as the struct ``_v``."""
-    vector = F.col(sql.name(column))
-    if isinstance(df.schema[column].dataType, VectorUDT):
-        vector = F.unwrap_udt(vector)
-    return df.withColumn("_v", vector.cast(_FIELDS))
+    """Add the vector's four fields as columns."""
+    vector, layout = F.col(sql.name(column)), df.schema[column].dataType
+    if isinstance(layout, VectorUDT):
+        vector, layout = F.unwrap_udt(vector), layout.sqlType()
+    fields = zip(_FIELDS, layout.names, strict=True)
+    return df.withColumns({alias: vector[field] for alias, field in fields})

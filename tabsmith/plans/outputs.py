@@ -47,4 +47,4 @@ def report(spark: SparkSession, output_dir: str | None, **reports: DataFrame) ->
         for row in rows:
             logger.info("%s: %s", name, row.asDict())
         if output_dir is not None:
-            deliver(spark, output_dir, **{name: small_frame(spark, rows, table.schema.toDDL())})
+            deliver(spark, output_dir, **{name: small_frame(spark, rows, table.schema)})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabsmith.functions import sql
-from tabsmith.sources.storage import list_names, write_document
+from tabsmith.sources.storage import list_names, small_frame, write_document
 
 # An upsert writes the whole table once a read would have to merge this many commits.
 COMPACT_AFTER = 16
@@ -97,8 +97,13 @@ class Table(VersionedFolder):
         self.commit(self._last_per_key([*stored, rows]).write.parquet, batch_id)
 
     def read(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were before a micro-batch."""
+        """The table's rows, now or as they were before a micro-batch.
+
+        Given a ``schema``, a table that nothing has been written to reads as empty.
+        """
         folders = [commit.folder for commit in self.commits(before)]
+        if not folders and schema:
+            return small_frame(self.spark, [], schema)
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         reader = self.spark.read.schema(schema or self.spark.read.parquet(folders[-1]).schema)

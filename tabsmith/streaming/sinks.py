@@ -5,16 +5,20 @@ once. So a run that stops at any point resumes without losing a row or counting
 function works off all input that has arrived, and returns the table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsmith.functions import sql
 from tabsmith.sources.versions import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_CORES_PER_STATE_STORE = 4
+
 
 def upsert_groups(groups: DataFrame, key: Sequence[str], output_dir: str) -> DataFrame:
     """Upsert the groups of a streaming aggregate that changed, after every micro-batch.
@@ -31,7 +35,7 @@ def append_rows(stream: DataFrame, transform: Transform, output_dir: str) -> Dat
     """Append what ``transform`` makes of every micro-batch, which it sees as a plain table."""
     table = Table(stream.sparkSession, f"{output_dir}/table")
     _run(stream, "append", lambda batch, number: table.append(transform(batch), number), output_dir)
-    return table.read()
+    return table.read(_schema_after(transform, stream))
 
 
 def append_new_keys(stream: DataFrame, transform: Transform, key: str, output_dir: str) -> DataFrame:
@@ -52,20 +56,41 @@ def append_new_keys(stream: DataFrame, transform: Transform, key: str, output_di
         table.append(transform(rows), number)
 
     _run(stream, "append", write, output_dir)
-    return table.read()
+    return table.read(_schema_after(transform, stream))
+
+
+def _schema_after(transform: Transform, stream: DataFrame) -> StructType:
+    return transform(small_frame(stream.sparkSession, [], stream.schema)).schema
 
 
 def _run(
     stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None], output_dir: str
 ) -> None:
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(write)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    with _few_state_stores(stream.sparkSession) if mode == "update" else nullcontext():
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Size the state of a query that starts within the block for its groups, not for its input.
+
+    Rows are aggregated before they reach the state, and each store writes files in every
+    micro-batch. A query takes their number from the session once, when it first starts.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, max(2, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -12,7 +12,7 @@ from tabsmith.sources.versions import VersionedFolder
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 # A table that is one file is laid out so that each micro-batch can read a few in parallel.
-_FILES_PER_BATCH = 4
+_FILES_PER_BATCH = 2
 
 
 def stream_table(
