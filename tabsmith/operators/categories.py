@@ -46,27 +46,32 @@ class Levels:
             return [level for _, level in sorted(self.values.select("index", "level").collect())]
         return list(self.values)
 
-    def with_index(self, df: DataFrame, output: str) -> DataFrame:
-        """Add each row's level number. Null and unknown values get ``count``, one past the last."""
-        text = f"string({sql.name(self.column)})"
+    def with_index(self, df: DataFrame, output: str, strict: bool = False) -> DataFrame:
+        """Add each row's level number.
+
+        Null and unknown values get ``count``, one past the last, or fail the job if ``strict``.
+        """
+        text = F.expr(f"string({sql.name(self.column)})")
         if self.count <= MAX_SEARCHED:
             listed = sql.constant(self.to_list(), "array<string>")
-            found = df.withColumn("_found", F.array_position(listed, F.expr(text)))
-            index = f"IF(_found > 0, int(_found) - 1, {self.count})"
+            found = df.withColumn("_found", F.array_position(listed, text))
+            index = F.expr("IF(_found > 0, int(_found) - 1, NULL)")
         else:
             table = self.to_frame(df.sparkSession).selectExpr("level AS _level", "index AS _found")
-            found = lookup(df.withColumn("_level", F.expr(text)), table, ["_level"])
-            index = f"coalesce(_found, {self.count})"
-        return found.withColumn(output, F.expr(index)).drop("_level", "_found")
+            found = lookup(df.withColumn("_level", text), table, ["_level"])
+            index = F.expr("_found")
+        problem = f"{self.column} has a value that is not one of its levels"
+        unknown = F.raise_error(problem) if strict else F.lit(self.count)
+        return found.withColumn(output, F.coalesce(index, unknown)).drop("_level", "_found")
 
 
 def fit_levels(df: DataFrame, columns: Sequence[str]) -> list[Levels]:
     """Count and order the levels of all columns in one scan."""
     if not columns:
         return []
-    texts = ", ".join(f"string({column})" for column in sql.names(columns))
+    texts = sql.array(f"string({column})" for column in sql.names(columns))
     counts = (
-        df.selectExpr(f"posexplode(array({texts})) AS (position, level)")
+        df.selectExpr(f"posexplode({texts}) AS (position, level)")
         .where("level IS NOT NULL")
         .groupBy("position", "level")
         .agg(*sql.named(rarity="-count(*)"))
@@ -95,17 +100,17 @@ def _fit_many_levels(counts: DataFrame, columns: Sequence[str]) -> list[Levels]:
     return fitted
 
 
-def index_categories(df: DataFrame, fitted: Sequence[Levels]) -> DataFrame:
-    """Add ``indexed_<column>`` for each fitted column."""
+def index_categories(df: DataFrame, fitted: Sequence[Levels], strict: bool = False) -> DataFrame:
+    """Add ``indexed_<column>`` for each fitted column, as in ``Levels.with_index``."""
     for levels in fitted:
-        df = levels.with_index(df, f"indexed_{levels.column}")
+        df = levels.with_index(df, f"indexed_{levels.column}", strict)
     return df
 
 
-def one_hot_encode(df: DataFrame, fitted: Sequence[Levels]) -> DataFrame:
-    """Add each column's dummies: in full as ``one_hot_<column>``, and as the ``slot_<column>`` of 1.
+def one_hot_encode(df: DataFrame, fitted: Sequence[Levels], strict: bool = False) -> DataFrame:
+    """Add each column's dummies as ``one_hot_<column>``, and where the 1 is as ``slot_<column>``.
 
-    The last level, null and unknown values have all zeros and no slot.
+    The last level has all zeros and no slot. So do null and unknown values, unless ``strict``.
     """
     for levels in fitted:
         size = levels.dummies
@@ -118,5 +123,5 @@ def one_hot_encode(df: DataFrame, fitted: Sequence[Levels]) -> DataFrame:
             f"one_hot_{levels.column}": F.expr(dummies),
             f"slot_{levels.column}": F.expr(f"IF(_index < {size}, _index, NULL)"),
         }
-        df = levels.with_index(df, "_index").withColumns(added).drop("_index")
+        df = levels.with_index(df, "_index", strict).withColumns(added).drop("_index")
     return df

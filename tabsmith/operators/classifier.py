@@ -1,7 +1,8 @@
 """Fitting any Spark ML classifier together with its encoding, and scoring raw rows with both."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, classification
@@ -21,11 +22,17 @@ from tabsmith.operators.encoding import (
 )
 from tabsmith.sources.storage import cached, read_document, write_document
 
+# Where a model's features come from: predictors to fit a standardizing encoding for, an encoding
+# that is already fitted, or None for rows that have a `features` vector.
+Features = Predictors | FeatureEncoding | None
+
 BINARY = (0, 1)
 # A label with more values than this is taken for a mistake, such as an id.
 MAX_CLASSES = 10_000
 # With fewer rows than this, a task of an iterative fit costs more to schedule than to run.
 ROWS_PER_TASK = 25_000
+# A logistic model is written out as arithmetic if it has no more predictors than this.
+_MAX_TERMS = 100
 
 
 @dataclass(frozen=True)
@@ -72,7 +79,7 @@ class Classifier:
 
     def _score_with(self, model: Model, df: DataFrame) -> DataFrame:
         """Add one model's ``margin``, ``probability`` and the number of its ``_class``."""
-        if self.encoding and self.encoding.size <= MAX_LISTED and _is_binary_logistic(model):
+        if self.encoding and _is_short_formula(model, self.encoding):
             return self._score_logistic(model, df)
         kept = sql.names(c for c in df.columns if c not in ("margin", "probability", "_class"))
         if self.encoding:
@@ -145,24 +152,38 @@ def observed_classes(df: DataFrame, label: str) -> list[int]:
     return sorted(int(value) for (value,) in found)
 
 
-def labelled_rows(df: DataFrame, label: str = "label", classes: Sequence[int] = BINARY) -> DataFrame:
+def labelled_rows(
+    df: DataFrame, label: str = "label", classes: Sequence[int] = BINARY
+) -> DataFrame:
     """The rows whose label is one of the classes."""
     column = sql.name(label)
     value = f"int({column})" if df.schema[label].dataType.typeName() == "boolean" else column
     return df.where(f"{value} IN ({', '.join(map(str, classes)) or 'NULL'})")
 
 
-def fit_classifier(
-    train: DataFrame,
-    features: Predictors | FeatureEncoding | None,
-    estimator: Estimator,
-    label: str = "label",
-    classes: Sequence[int] = BINARY,
-) -> Classifier:
-    """Train on the rows that are complete and have one of the ``classes`` as their label.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Encoded ``examples`` of ``features`` and ``label``, for any number of estimators."""
+
+    examples: DataFrame
+    encoding: FeatureEncoding | None
+    classes: Sequence[int]
+    n_rows: int
+
+    def fit(self, estimator: Estimator) -> Classifier:
+        """Train one classifier."""
+        settings = _settings(estimator, featuresCol="features", labelCol="label")
+        model = estimator.fit(self.examples, settings)
+        return Classifier(self.encoding, model, self.classes, self.n_rows)
 
-    ``features`` names the predictors to fit a standardizing encoding for, or is an encoding that is
-    already fitted, or is None if the rows have a ``features`` vector.
+
+@contextmanager
+def training_set(
+    train: DataFrame, features: Features, label: str = "label", classes: Sequence[int] = BINARY
+) -> Iterator[TrainingSet]:
+    """Encode the complete rows with one of the ``classes``, and cache them while the block runs.
+
+    MLlib runs its input's plan several times, shuffles included, before it caches anything itself.
     """
     rows = labelled_rows(train, label, classes)
     encoding = FeatureEncoder(features).fit(rows) if isinstance(features, Predictors) else features
@@ -173,28 +194,46 @@ def fit_classifier(
     if n_rows == 0:
         raise ValueError("there are no complete, labelled rows to train on")
 
-    rows = _spread(rows, n_rows)
+    # Bagging and boosting know a row by its place, so a partition that is lost and computed again
+    # must come back in the same order.
+    inputs = encoding.predictors.names if encoding else ["features"]
+    rows = _spread(rows, n_rows).sortWithinPartitions(F.xxhash64(*sql.names([*inputs, label])))
     number = F.expr(f"double(array_position({sql.numbers(classes)}, {sql.as_double(label)}) - 1)")
     examples = (encoding.transform(rows) if encoding else rows).select(
         "features", number.alias("label", metadata=nominal_metadata(max(len(classes), 2)))
     )
-    # MLlib runs its input's plan several times, shuffles included, before it caches anything.
     with cached(examples):
-        model = estimator.fit(examples, _settings(estimator, featuresCol="features", labelCol="label"))
-    return Classifier(encoding, model, classes, n_rows)
+        yield TrainingSet(examples, encoding, classes, n_rows)
+
+
+def fit_classifier(
+    train: DataFrame,
+    features: Features,
+    estimator: Estimator,
+    label: str = "label",
+    classes: Sequence[int] = BINARY,
+) -> Classifier:
+    """Train on the rows that are complete and have one of the ``classes`` as their label."""
+    with training_set(train, features, label, classes) as examples:
+        return examples.fit(estimator)
 
 
 def _spread(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Deal a small training set evenly to the few tasks it needs. A large one stays as it is read."""
+    """Deal a small training set evenly to the few tasks it needs; leave a large one as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(n_rows / ROWS_PER_TASK)
     return rows if tasks > 4 * cores else rows.repartition(min(tasks, cores))
 
 
 def _settings(stage: Estimator | Model, **values: str) -> dict:
-    """Those of the parameters that the stage has. Passed to a call, they leave the stage as it is."""
+    """Those of the parameters that the stage has, to pass to a call without changing the stage."""
     return {stage.getParam(name): value for name, value in values.items() if stage.hasParam(name)}
 
 
-def _is_binary_logistic(model: Model) -> bool:
-    return isinstance(model, LogisticRegressionModel) and model.coefficientMatrix.numRows == 1
+def _is_short_formula(model: Model, encoding: FeatureEncoding) -> bool:
+    return (
+        isinstance(model, LogisticRegressionModel)
+        and len(encoding.predictors.names) <= _MAX_TERMS
+        and encoding.size <= MAX_LISTED
+        and model.coefficientMatrix.numRows == 1
+    )

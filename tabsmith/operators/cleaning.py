@@ -26,14 +26,14 @@ class CutPoints:
     def fit(
         cls, df: DataFrame, columns: Sequence[str], tail: float = 0.005, rel_error: float = 1e-4
     ) -> "CutPoints":
-        """Find the quantiles at ``tail`` and ``1 - tail``; a ``rel_error`` of 0 makes them exact."""
+        """Find the quantiles at ``tail`` and ``1 - tail``, exactly if ``rel_error`` is 0."""
         if not 0 <= rel_error < tail <= 0.5:
             raise ValueError("expected 0 <= rel_error < tail <= 0.5, or nothing may be clamped")
         stats = describe_columns(df, columns, (tail, round(1 - tail, 15)), rel_error)
         return cls({column.name: (column.n, *column.quantiles) for column in stats})
 
     def clamp(self, df: DataFrame) -> DataFrame:
-        """Pull the columns' values in to the cut points, as doubles. Null and NaN stay as they are."""
+        """Pull the values in to the cut points, as doubles. Null and NaN stay as they are."""
         clamped = {}
         for column, (_, low, high) in self.columns.items():
             value, low, high = sql.as_double(column), sql.number(low), sql.number(high)

@@ -20,7 +20,9 @@ MAX_SQL_COLUMNS = 10
 _DECIMALS = 9
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], method: str = "spearman") -> DataFrame:
+def correlation_matrix(
+    df: DataFrame, columns: Sequence[str], method: str = "spearman"
+) -> DataFrame:
     """``feature_a, feature_b, corr`` for every ordered pair, by 'pearson' or 'spearman'.
 
     All pairs use the same rows: those in which every column is finite. The diagonal is always 1.
@@ -70,13 +72,13 @@ def _products_in_sql(rows: DataFrame, origins: Sequence[float]) -> np.ndarray:
 
 
 def _products_in_numpy(rows: DataFrame, origins: Sequence[float]) -> np.ndarray:
-    """``_products_in_sql`` for wide rows: each task multiplies matrices, and Spark adds the cells."""
+    """``_products_in_sql`` for wide rows: tasks multiply matrices, and Spark adds them up."""
     size = len(origins) + 1
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
-            shifted = (np.asarray(values) - origin for values, origin in zip(batch.columns, origins))
+            shifted = (np.asarray(x) - origin for x, origin in zip(batch.columns, origins))
             terms = np.stack([np.ones(batch.num_rows), *shifted])
             terms = terms[:, np.isfinite(terms).all(axis=0)]
             total += terms @ terms.T
@@ -109,17 +111,18 @@ def correlated_features(matrix: DataFrame, upper: float = 0.75, lower: float = -
 
 
 def label_correlations(df: DataFrame, columns: Sequence[str], label: str = "label") -> DataFrame:
-    """``feature, n, corr, rank``: each column's Pearson correlation with the label, strongest first.
+    """``feature, n, corr, rank``: Pearson correlations with the label, strongest first.
 
     Each column uses the rows where it is finite. ``corr`` is null if either side is constant there.
     """
     labelled = df.where(sql.is_finite(label)).selectExpr("*", f"{sql.as_double(label)} AS _label")
     varies = "min(_value) < max(_value) AND min(_label) < max(_label)"
-    corr = "try_divide(covar_pop(_value, _label), stddev_pop(_value) * stddev_pop(_label))"
+    ratio = "try_divide(covar_pop(_value, _label), stddev_pop(_value) * stddev_pop(_label))"
+    corr = f"IF({varies}, greatest(-1D, least(1D, {ratio})), NULL)"
     totals = (
         finite_values(labelled, columns, keep=["_label"])
         .groupBy("_position")
-        .agg(*sql.named(n="count(*)", corr=f"IF({varies}, {corr}, NULL)"))
+        .agg(*sql.named(n="count(*)", corr=corr))
     )
     found = {position: (n, corr) for position, n, corr in totals.collect()}
     rows = [(column, *found.get(position, (0, None))) for position, column in enumerate(columns)]

@@ -92,7 +92,7 @@ def scorecard(
 def best_f1_threshold(
     df: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()
 ) -> DataFrame:
-    """``by, threshold, tp, fp, fn, f1`` at the score with the highest F1; the highest among equals."""
+    """``by, threshold, tp, fp, fn, f1`` at the score with the best F1, the highest if tied."""
     # Doubles cannot tell all fractions apart beyond 1e8 rows. This quotient has 25 decimals.
     quotient = "CAST(tp AS decimal(13, 0)) / CAST(2 * tp + fp + fn AS decimal(24, 0))"
     return (

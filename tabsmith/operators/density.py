@@ -65,7 +65,8 @@ def _histogram(
 ) -> DataFrame:
     if bins < 1:
         raise ValueError("bins must be positive")
-    spans = {s.name: (s.min, s.max) if s.varies else (s.min - 0.5, s.max + 0.5) for s in stats if s.n}
+    stats = [s for s in stats if s.n]
+    spans = {s.name: (s.min, s.max) if s.varies else (s.min - 0.5, s.max + 0.5) for s in stats}
     low = by_position(low for low, _ in spans.values())
     span = by_position(high - low for low, high in spans.values())
     width = f"({span} / {bins})"
@@ -99,7 +100,7 @@ def kernel_density(
     bandwidth: float | None = None,
     tolerance: float = 0.0,
 ) -> DataFrame:
-    """Gaussian density curves from all finite values: ``column_name, point, bandwidth, x, density``.
+    """Gaussian densities of all finite values: ``column_name, point, bandwidth, x, density``.
 
     The bandwidth h follows Scott's rule unless it is given; a constant column then has no curve.
     The points run evenly from min - 3h to max + 3h. Densities are exact to double precision, or,
@@ -120,7 +121,7 @@ def _kernel_density(
     tolerance: float = 0.0,
 ) -> DataFrame:
     if points < 2 or not 0 <= tolerance < 1 or (bandwidth is not None and bandwidth <= 0):
-        raise ValueError("expected at least 2 points, a tolerance in [0, 1) and a bandwidth above 0")
+        raise ValueError("expected points >= 2, 0 <= tolerance < 1 and bandwidth > 0")
     stats = [s for s in stats if s.varies or (bandwidth and s.n)]
     widths = [bandwidth or s.stddev * s.n**-0.2 for s in stats]
     grids = [(s.min - 3 * h, s.max + 3 * h) for s, h in zip(stats, widths)]
@@ -199,7 +200,7 @@ def distribution_profile(
         interval = mean_interval(df, column, subsamples, confidence).selectExpr(markers)
         layers.append(interval.selectExpr("layer", "0", "x", "double(NULL)"))
     low, high = (max(x_min, stats.min), min(x_max, stats.max)) if stats.varies else (None, None)
+    shown = f"x >= {sql.number(low)} AND x <= {sql.number(high)}"
     return DistributionProfile(
-        summary_frame(df.sparkSession, [stats]),
-        reduce(DataFrame.union, layers).where(f"x >= {sql.number(low)} AND x <= {sql.number(high)}"),
+        summary_frame(df.sparkSession, [stats]), reduce(DataFrame.union, layers).where(shown)
     )

@@ -59,7 +59,7 @@ class Predictors:
 
 
 class FeatureEncoder(Estimator):
-    """Learns a ``FeatureEncoding`` from the complete rows. ``scaling`` is 'standard' or 'minmax'."""
+    """Learns a ``FeatureEncoding`` from complete rows. ``scaling`` is 'standard' or 'minmax'."""
 
     def __init__(self, predictors: Predictors, scaling: str = "standard"):
         super().__init__()
@@ -168,7 +168,8 @@ class FeatureEncoding(Model, MLWritable):
         dummies = [f"{index}_dummies" for index in coded]
         if coded:
             known = [f"{index}_known" for index in coded]
-            inputs = OneHotEncoder(inputCols=known, outputCols=dummies).fit(inputs).transform(inputs)
+            one_hot = OneHotEncoder(inputCols=known, outputCols=dummies)
+            inputs = one_hot.fit(inputs).transform(inputs)
         return VectorAssembler(
             inputCols=[*parts, *dummies], outputCol="_vector", handleInvalid="keep"
         ).transform(inputs)
@@ -269,7 +270,7 @@ def split_and_featurize(
 
 
 def nominal_metadata(count: int) -> dict:
-    """Column metadata that tells Spark ML the values are 0 to ``count - 1``, and spares it a scan."""
+    """Metadata that tells Spark ML the values are 0 to ``count - 1``, and spares it a scan."""
     return {"ml_attr": {"type": "nominal", "num_vals": count}}
 
 

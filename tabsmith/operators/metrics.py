@@ -32,7 +32,8 @@ def outcome_counts(label: str = "label", prediction: str = "prediction") -> dict
 
 def with_rates(counts: DataFrame) -> DataFrame:
     """Add ``precision, recall, f1, accuracy`` to outcome counts. Accuracy is null without rows."""
-    return counts.select("*", *sql.named(**RATES, accuracy="try_divide(tp + tn, tp + fp + fn + tn)"))
+    rates = sql.named(**RATES, accuracy="try_divide(tp + tn, tp + fp + fn + tn)")
+    return counts.select("*", *rates)
 
 
 def binary_metrics(
@@ -107,6 +108,7 @@ def confusion_matrix(
     empty_cells = (
         cells.selectExpr("array_union(collect_set(label), collect_set(prediction)) AS classes")
         .selectExpr("explode(classes) AS label", "classes")
+        .repartition("label")
         .selectExpr("label", "explode(classes) AS prediction", "0L AS count")
     )
     shares = {
@@ -170,5 +172,6 @@ def _judged(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Both sides as ``label`` and ``prediction``, in their common type, where neither is null."""
     label, prediction = sql.name(label), sql.name(prediction)
     return df.where(f"{label} IS NOT NULL AND {prediction} IS NOT NULL").selectExpr(
-        f"coalesce({label}, {prediction}) AS label", f"coalesce({prediction}, {label}) AS prediction"
+        f"coalesce({label}, {prediction}) AS label",
+        f"coalesce({prediction}, {label}) AS prediction",
     )

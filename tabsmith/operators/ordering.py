@@ -6,7 +6,6 @@ work: any cuts give the same result.
 """
 
 import math
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
@@ -23,6 +22,8 @@ from tabsmith.sources.storage import materialize
 # Many small ranges even out the tasks' loads. The largest KLL sketch resolves about the maximum.
 _MIN_RANGES = 256
 _MAX_RANGES = 16_000
+# More sketches than this are merged in two steps.
+_SKETCHES_PER_TASK = 256
 # monotonically_increasing_id() keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
@@ -31,15 +32,16 @@ def range_cuts(df: DataFrame, column: str) -> list[float]:
     """Evenly spaced quantiles of a finite double column. A frequent value comes several times."""
     tasks = parallelism(df.sparkSession)
     ranges = min(max(4 * tasks, _MIN_RANGES), _MAX_RANGES)
-    sketch = f"kll_sketch_agg_double({sql.name(column)}, {4 * ranges}) AS sketch"
+    size = 4 * ranges
+    summary = sql.named(n="count(*)", sketch=f"kll_sketch_agg_double({sql.name(column)}, {size})")
+    rows = df.coalesce(4 * tasks)
+    if 4 * tasks > _SKETCHES_PER_TASK:
+        neighbours = f"spark_partition_id() div {_SKETCHES_PER_TASK} AS _neighbours"
+        rows = rows.selectExpr("*", neighbours).groupBy("_neighbours").agg(*summary)
+        summary = sql.named(n="sum(n)", sketch=f"kll_merge_agg_double(sketch, {size})")
     shares = sql.constant([index / ranges for index in range(1, ranges)], "array<double>")
-    quantiles = F.kll_sketch_get_quantile_double("sketch", shares)
-    [(cuts,)] = (
-        df.coalesce(4 * tasks)
-        .selectExpr("count(*) > 0 AS filled", sketch)
-        .select(F.when(F.col("filled"), quantiles))
-        .collect()
-    )
+    quantiles = F.when(F.expr("n > 0"), F.kll_sketch_get_quantile_double("sketch", shares))
+    [(cuts,)] = rows.agg(*summary).select(quantiles).collect()
     return cuts or [0.0]
 
 
@@ -103,30 +105,29 @@ def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace finite columns with their ranks minus the mean rank; ties share their average.
 
     A value that is frequent enough to overload a task gets a range to itself. There its rank
-    follows from the counts alone, so its rows can be salted.
+    follows from the counts alone, so its rows can be salted, once for each range it would fill.
     """
     values = [sql.as_double(column) for column in columns]
     rows = df.select(*sql.names(columns))
     cuts = Counter(range_cuts(stack(rows, values), "_value"))
-    frequent = [cut for cut, times in cuts.items() if times > 1]
+    frequent = {cut: times for cut, times in cuts.items() if times > 1}
     edges = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in frequent)})
-    own_ranges = [-1, *(bisect_right(edges, cut) for cut in frequent)]
-    tied = f"_range IN ({', '.join(map(str, own_ranges))})"
-    salts = 4 * parallelism(df.sparkSession)
-    cell = f"(bigint(_range) * {len(columns)} + _position) * {salts} + _salt AS _cell"
+    salts = sql.constant([1, *(frequent.get(edge, 1) for edge in edges)], "array<int>")
+    salts = F.coalesce(F.get(salts, "_range"), F.lit(1))
+    cell = f"(bigint(_range) * {len(columns)} + _position) * {_MAX_RANGES} + _salt AS _cell"
 
     in_column = "PARTITION BY _position"
     offsets = (
         with_range(stack(rows, values), "_value", edges)
         .groupBy("_position", "_range")
-        .agg(*sql.named(n="count(*)"))
+        .agg(*sql.named(n="count(*)"), salts.alias("salts"))
         .selectExpr(
             "*",
             f"sum(n) OVER ({in_column} ORDER BY _range) - n AS below",
             f"(sum(n) OVER ({in_column}) + 1) / 2 AS middle",
         )
-        .selectExpr("*", f"explode(sequence(0, IF({tied}, {salts - 1}, 0))) AS _salt")
-        .selectExpr(cell, "below - middle AS offset", f"IF({tied}, (n + 1) / 2, NULL) AS shared")
+        .selectExpr("*", "explode(sequence(0, salts - 1)) AS _salt")
+        .selectExpr(cell, "below - middle AS offset", "IF(salts > 1, (n + 1) / 2, NULL) AS shared")
     )
 
     # Sorted first, a row gets the same id again when its task is retried.
@@ -136,7 +137,7 @@ def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     in_cell = "PARTITION BY _cell ORDER BY _value"
     ranked = (
         with_range(stack(identified, values, keep=["_row"]), "_value", edges)
-        .selectExpr("*", f"coalesce(IF({tied}, _row % {salts}, NULL), 0) AS _salt")
+        .withColumn("_salt", F.coalesce(F.pmod("_row", salts), F.lit(0)))
         .selectExpr(cell, "_row", "_position", "_value")
         .selectExpr("*", f"(rank() OVER ({in_cell}) + count(*) OVER ({in_cell})) / 2 AS local")
         .join(offsets, "_cell")

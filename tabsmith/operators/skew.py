@@ -10,8 +10,8 @@ from tabsmith.functions import sql
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 20_000
-# Spark's frequent-items sketch tracks at most this many keys.
-_MAX_TRACKED = 1_000_000
+# Counting this share of the rows tells such a key's size to within a few percent.
+_COUNTED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -37,16 +37,21 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Find the hot keys, null included, in one scan of the key columns and without a row shuffle.
+    """Estimate which keys are hot, null included, from one scan of the key columns.
 
-    No more than twice ``parallelism`` keys can be hot, which bounds what is collected.
+    The estimate only decides how rows are spread over tasks, never which rows a result holds. No
+    more than twice ``parallelism`` keys can reach the share, which bounds what is collected.
     """
-    tasks = parallelism(df.sparkSession)
-    tracked = min(128 * tasks, _MAX_TRACKED)
-    frequent = f"approx_top_k({_key_hash(columns)}, {min(2 * tasks, tracked)}, {tracked})"
-    [(n_rows, candidates)] = df.coalesce(4 * tasks).selectExpr("count(*)", frequent).collect()
-    least = max(MIN_HOT_ROWS, n_rows / (2 * tasks))
-    return HotKeys(columns, sorted(key for key, count in candidates if count >= least))
+    counts = (
+        df.selectExpr(f"{_key_hash(columns)} AS key")
+        .sample(_COUNTED_SHARE, seed=0)
+        .groupBy("key")
+        .agg(*sql.named(n="count(*)"))
+    )
+    half_a_partition = f"sum(n) / {2 * parallelism(df.sparkSession)}"
+    least = counts.selectExpr(f"greatest({half_a_partition}, {MIN_HOT_ROWS * _COUNTED_SHARE})")
+    hot = counts.where(F.col("n") >= least.scalar())
+    return HotKeys(columns, sorted(key for key, _ in hot.collect()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -1,7 +1,8 @@
 """Seeded train/test splits and cross-validation folds, without a shuffle or a sort.
 
 A row's side is a hash of its key. So rows with the same key stay together, and neither the row
-order, the other rows nor a lost executor can move it. Nothing is stratified.
+order, the other rows nor a lost executor can move it. For a table without a key, name all of its
+columns. Nothing is stratified.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ SEED = 2021
 
 
 class TrainTest(NamedTuple):
-    """Rows to learn from, and rows to judge by."""
+    """Rows to learn from, and rows to evaluate on."""
 
     train: DataFrame
     test: DataFrame

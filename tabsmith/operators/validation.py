@@ -1,4 +1,4 @@
-"""Judging classifiers on rows that they never saw: by holdout and by cross-validation."""
+"""Evaluating classifiers on rows that they never saw: by holdout and by cross-validation."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
-from tabsmith.operators.classifier import Classifier, fit_classifier, labelled_rows
+from tabsmith.operators.classifier import (
+    Classifier,
+    Features,
+    fit_classifier,
+    labelled_rows,
+    training_set,
+)
 from tabsmith.operators.concurrency import side_by_side
-from tabsmith.operators.curves import scorecard
-from tabsmith.operators.encoding import FeatureEncoder, FeatureEncoding, Predictors
+from tabsmith.operators.curves import best_f1_threshold, scorecard
+from tabsmith.operators.encoding import Predictors
 from tabsmith.operators.splitting import SEED, TrainTest, assign_folds, fold_pairs
 from tabsmith.sources.storage import materialize, small_frame
 
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A named binary ``classifier`` and its ``predictions`` for the labelled, complete test rows."""
+    """A named binary ``classifier`` and its ``predictions`` for the usable test rows."""
 
     name: str
     classifier: Classifier
@@ -32,46 +38,52 @@ class Evaluation:
         The areas rank rows by ``score``: 'probability' if the model has one, else 'margin'.
         """
         score = score or _ranking_column(self.classifier)
-        card = _judge(self.predictions, self.label, score)
+        card = _scorecard(self.predictions, self.label, score)
         return card.select(F.lit(self.name).alias("model_name"), "*")
 
 
+def evaluate(
+    classifier: Classifier,
+    test: DataFrame,
+    name: str,
+    threshold: float | None = None,
+    label: str = "label",
+) -> Evaluation:
+    """Score a test set. Without a ``threshold``, the model's own decision counts."""
+    rows = labelled_rows(test, label)
+    if classifier.encoding:
+        rows = rows.where(classifier.encoding.predictors.complete)
+    return Evaluation(name, classifier, classifier.score(rows, threshold), label)
+
+
 def train_and_evaluate(
     data: TrainTest,
-    features: Predictors | FeatureEncoding | None,
+    features: Features,
     estimator: Estimator,
     name: str,
     threshold: float | None = None,
     label: str = "label",
 ) -> Evaluation:
-    """Fit a binary classifier on the training set, and score the test set.
-
-    Without a ``threshold`` the model's own decision is judged. ``features`` is as in
-    ``classifier.fit_classifier``.
-    """
+    """Fit a binary classifier on the training set, and ``evaluate`` it on the test set."""
     classifier = fit_classifier(data.train, features, estimator, label)
-    test = labelled_rows(data.test, label)
-    if classifier.encoding:
-        test = test.where(classifier.encoding.predictors.complete)
-    return Evaluation(name, classifier, classifier.score(test, threshold), label)
+    return evaluate(classifier, data.test, name, threshold, label)
 
 
 def train_candidates(
     data: TrainTest,
-    predictors: Predictors,
+    features: Features,
     estimators: Mapping[str, Estimator],
     threshold: float | None = None,
     label: str = "label",
 ) -> list[Evaluation]:
-    """``train_and_evaluate`` several named classifiers side by side, on one shared encoding."""
-    encoding = FeatureEncoder(predictors).fit(labelled_rows(data.train, label))
-    return side_by_side(
-        data.train.sparkSession,
-        [
-            partial(train_and_evaluate, data, encoding, estimator, name, threshold, label)
-            for name, estimator in estimators.items()
-        ],
-    )
+    """``train_and_evaluate`` several named classifiers side by side, on rows encoded once."""
+    with training_set(data.train, features, label) as examples:
+        fits = [partial(examples.fit, estimator) for estimator in estimators.values()]
+        classifiers = side_by_side(data.train.sparkSession, fits)
+    return [
+        evaluate(classifier, data.test, name, threshold, label)
+        for name, classifier in zip(estimators, classifiers)
+    ]
 
 
 def leaderboard(evaluations: Sequence[Evaluation]) -> DataFrame:
@@ -86,7 +98,7 @@ def leaderboard(evaluations: Sequence[Evaluation]) -> DataFrame:
         )
         for evaluation in evaluations
     )
-    cards = _judge(reduce(DataFrame.union, predictions), "label", "score", by=["model_name"])
+    cards = _scorecard(reduce(DataFrame.union, predictions), "label", "score", by=["model_name"])
     best_first = sorted(cards.collect(), key=lambda card: (-(card.roc_auc or 0), card.model_name))
     return small_frame(
         cards.sparkSession,
@@ -114,7 +126,12 @@ class CrossValidation:
     def fold_metrics(self, threshold: float | None = None) -> DataFrame:
         """``curves.scorecard`` per ``fold``."""
         score = _ranking_column(self.classifiers[0])
-        return _judge(self.scores(threshold), self.label, score, by=["fold"])
+        return _scorecard(self.scores(threshold), self.label, score, by=["fold"])
+
+    def best_threshold(self) -> float:
+        """The probability threshold with the highest F1 over all out-of-fold scores."""
+        scored = materialize(self.scores().select(sql.name(self.label), "probability"))
+        return best_f1_threshold(scored, self.label, "probability").first().threshold
 
     def report(self, threshold: float | None = None) -> DataFrame:
         """``metric, per_fold, mean, stddev`` for F1 and both areas; the population deviation."""
@@ -145,7 +162,7 @@ def cross_validate(
     return CrossValidation(pairs, side_by_side(df.sparkSession, fits), label)
 
 
-def _judge(predictions: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def _scorecard(predictions: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The scorecard reads its input twice, so the few columns it needs are scored only once."""
     scored = materialize(predictions.select(*sql.names([*by, label, score, "predicted"])))
     return scorecard(scored, label, score, "predicted", by)

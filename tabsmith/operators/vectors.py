@@ -11,9 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsmith.functions import sql
 
+# A sparse vector of up to this many slots is cheaper to train on in its dense form.
+MAX_EXPANDED = 256
+
 _FIELDS = ("_kind", "_dim", "_indices", "_weights")
 
 # Sorting puts nulls first, so the first two conditions fail on a null element.
@@ -38,9 +42,16 @@ def unpack_vector(df: DataFrame, column: str, output: str, dtype: str = "float")
 
 
 def vectors_as_features(df: DataFrame, column: str) -> DataFrame:
-    """The rows whose vector is intact and finite, with it as ``features`` for Spark ML."""
-    rows = _with_fields(df, column).where(_FINITE)
-    return rows.withColumn("features", array_to_vector(F.expr(_DENSE))).drop(*_FIELDS)
+    """The rows whose vector is intact and finite, with it as ``features`` for Spark ML.
+
+    A long sparse vector stays sparse. JSON is the one built-in way to make such a vector.
+    """
+    fields = "named_struct('type', 0, 'size', _dim, 'indices', _indices, 'values', _weights)"
+    document = F.expr(f"to_json(named_struct('vector', {fields}))")
+    sparse = F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]
+    is_long = F.expr(f"_kind = 0 AND _dim > {MAX_EXPANDED}")
+    features = F.when(is_long, sparse).otherwise(array_to_vector(F.expr(_DENSE)))
+    return _with_fields(df, column).where(_FINITE).withColumn("features", features).drop(*_FIELDS)
 
 
 def vector_means(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

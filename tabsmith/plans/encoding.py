@@ -24,7 +24,9 @@ _MERCHANT_PREDICTORS = Predictors(
 )
 
 
-def index_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def index_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the categories of payments with indices ordered by frequency.
 
     Delivers each column's levels.

@@ -1,4 +1,4 @@
-"""Jobs that judge deployed models by their logged scores and decisions."""
+"""Jobs that evaluate deployed models by their logged scores and decisions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,7 +93,9 @@ def monthly_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_model_scorecard(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def segment_model_scorecard(
+    spark: SparkSession, data_dir: str, threshold: float = 0.3
+) -> DataFrame:
     """Check whether each offer model serves all customer segments equally well at a threshold."""
     offers = labelled_rows(scored_offers(spark, data_dir)).where("score IS NOT NULL")
     decided = offers.withColumn("predicted", decide("score", threshold))

@@ -94,7 +94,8 @@ def birthday_week_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     Week 5 stands for all further weeks.
     """
     payments = with_party(read_table(spark, data_dir, "payments"), data_dir, "segment", "birthdate")
-    weeks = F.least(dates.weeks_to_anniversary("datestamp", "birthdate"), F.lit(len(BIRTHDAY_WEEKS)))
+    further = F.lit(len(BIRTHDAY_WEEKS))
+    weeks = F.least(dates.weeks_to_anniversary("datestamp", "birthdate"), further)
     return (
         payments.where("datestamp IS NOT NULL AND birthdate IS NOT NULL")
         .groupBy("segment", weeks.alias("weeks_before"))

@@ -16,6 +16,15 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_profile(spark.read.parquet(table_path(data_dir, "payments")))
 
 
+def null_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each payment column's missing share per label, open cases being a label of their own.
+
+    If the shares differ, a missing value says something about the label, and filling it hides that.
+    """
+    payments = read_table(spark, data_dir, "payments")
+    return profile.grouped_null_profile(payments, payments.drop("label").columns, by=["label"])
+
+
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, spread, extremes and approximate quartiles of each payment measure."""
     return profile.summary_stats(read_table(spark, data_dir, "payments"), PAYMENT_MEASURES)

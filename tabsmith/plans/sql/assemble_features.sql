@@ -8,7 +8,8 @@ WITH complete AS (
     SELECT channel, (row_number() OVER (ORDER BY count(*) DESC, channel) - 1)::INTEGER AS i
     FROM complete WHERE channel IS NOT NULL GROUP BY channel
 ), codes AS (
-    SELECT category_code, (row_number() OVER (ORDER BY count(*) DESC, category_code) - 1)::INTEGER AS i
+    SELECT category_code,
+           (row_number() OVER (ORDER BY count(*) DESC, category_code) - 1)::INTEGER AS i
     FROM complete WHERE category_code IS NOT NULL GROUP BY category_code
 ), scaled AS (
     SELECT payment_id, is_abroad, is_recurring, channel, category_code,

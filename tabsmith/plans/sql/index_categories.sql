@@ -6,7 +6,8 @@ WITH channels AS (
     SELECT card_type, (row_number() OVER (ORDER BY count(*) DESC, card_type) - 1)::INTEGER AS i
     FROM payments WHERE card_type IS NOT NULL GROUP BY card_type
 ), codes AS (
-    SELECT category_code, (row_number() OVER (ORDER BY count(*) DESC, category_code) - 1)::INTEGER AS i
+    SELECT category_code,
+           (row_number() OVER (ORDER BY count(*) DESC, category_code) - 1)::INTEGER AS i
     FROM payments WHERE category_code IS NOT NULL GROUP BY category_code
 )
 SELECT payment_id,

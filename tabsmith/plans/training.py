@@ -1,4 +1,4 @@
-"""Jobs that train classifiers, score rows with them and judge the result.
+"""Jobs that train classifiers, score rows with them and evaluate the result.
 
 Unless a job says otherwise, it predicts whether a payment is challenged, from the payments that
 have label 0 or 1 and all predictors.
@@ -160,6 +160,30 @@ def out_of_fold_scores(
     return folds.scores().select("payment_id", "label", "fold", "probability")
 
 
+def tuned_threshold_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Choose a threshold by out-of-fold F1 on the history, and try it on later payments.
+
+    One row for the model's 'own' decision and one for the 'tuned' one. Later payments have no say
+    in the threshold, so the gain is one to expect again. Delivers the classifier.
+    """
+    history, later = payments_by_period(spark, data_dir)
+    logistic = estimators.logistic()
+    folds = validation.cross_validate(history, PAYMENT_PREDICTORS, logistic, PAYMENT_KEY)
+    threshold = folds.best_threshold()
+    classifier = fit_classifier(history, PAYMENT_PREDICTORS, logistic)
+    deliver(spark, output_dir, classifier=classifier)
+    evaluation = validation.evaluate(classifier, later, "logistic", threshold)
+    decisions = evaluation.predictions.selectExpr(
+        "label",
+        f"stack(2, 'own', 0.5D, prediction, 'tuned', {sql.number(threshold)}, predicted)"
+        " AS (decision, threshold, decided)",
+    )
+    rates = metrics.binary_metrics(decisions, prediction="decided", by=["decision", "threshold"])
+    return rates.drop("n_unjudged")
+
+
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -223,7 +247,7 @@ def sparse_vector_classifier(
 def clean_train_and_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take raw payments through a split, clamping, filling and encoding to a judged classifier.
+    """Take raw payments through a split, cleaning and encoding to an evaluated classifier.
 
     Every statistic comes from the training side. The one row accounts for all input rows. Delivers
     the cleaner, the classifier, the test predictions and the features ranked by coefficient.

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are run and tested with."""
+"""A Spark session for running the jobs. The library works in any other session as well."""
 
 from collections.abc import Mapping
 
@@ -11,11 +11,23 @@ _SETTINGS = {
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine the tasks are short, so the cost of setting each of them up is what counts.
+_LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+}
 
 
-def get_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A local session on ``cores`` threads, or without them the one that spark-submit set up."""
     builder = SparkSession.builder.appName("tabsmith").config(map=_SETTINGS)
     if cores:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.master(f"local[{cores}]").config(map=_LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -94,6 +94,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files a folder and its subfolders hold, leaving out a job's success marker."""
+    file_system, path = _locate(spark, folder)
+    marked = file_system.exists(path.suffix("/_SUCCESS"))
+    return file_system.getContentSummary(path).getFileCount() - marked
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

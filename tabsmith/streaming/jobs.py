@@ -92,7 +92,7 @@ def stream_clean_payments(
 def stream_score_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 0.7
 ) -> DataFrame:
-    """Score each arriving payment once with a classifier of the history, and alert at a threshold."""
+    """Score each arriving payment once with a classifier of the history, and raise alerts."""
     output_dir = output_dir or _new_folder(spark, "stream_score_payments")
     history = read_table(spark, data_dir, "payments").where(HISTORY)
     stored = _fitted_once(
@@ -103,7 +103,10 @@ def stream_score_payments(
 
     def score(batch: DataFrame) -> DataFrame:
         return classifier.score(batch, threshold).selectExpr(
-            "payment_id", "probability IS NOT NULL AS scored", "probability", "predicted = 1 AS alert"
+            "payment_id",
+            "probability IS NOT NULL AS scored",
+            "probability",
+            "predicted = 1 AS alert",
         )
 
     columns = ["payment_id", *PAYMENT_PREDICTORS.names]
@@ -118,5 +121,5 @@ def _new_folder(spark: SparkSession, job: str) -> str:
 
 
 def _fitted_once(folder: VersionedFolder, fit: Callable[[], Fitted]) -> str:
-    """Where the fitted object lies. Only the first start fits it, so a restart changes no result."""
+    """Where the fitted object lies. Only the first start fits it; a restart reuses it."""
     return folder.latest() or folder.commit(fit().save)

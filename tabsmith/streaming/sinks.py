@@ -39,7 +39,9 @@ def append_rows(stream: DataFrame, transform: Transform, output_dir: str) -> Dat
     return table.read(_schema_after(transform, stream))
 
 
-def append_new_keys(stream: DataFrame, transform: Transform, key: str, output_dir: str) -> DataFrame:
+def append_new_keys(
+    stream: DataFrame, transform: Transform, key: str, output_dir: str
+) -> DataFrame:
     """``append_rows`` for the first delivery of each non-null key, however late its copies come.
 
     The table itself remembers the keys, so no streaming state grows with the data. Only its key
@@ -49,12 +51,12 @@ def append_new_keys(stream: DataFrame, transform: Transform, key: str, output_di
     column = F.col(sql.name(key))
 
     def write(batch: DataFrame, number: int) -> None:
-        rows = batch.dropDuplicates([key])
+        rows = transform(batch).dropDuplicates([key])
         if table.commits(before=number):
             [(low, high)] = batch.select(F.min(column), F.max(column)).collect()
             stored = table.read(batch.select(column).schema, before=number)
             rows = rows.join(stored.where(column.between(low, high)), key, "left_anti")
-        table.append(transform(rows), number)
+        table.append(rows, number)
 
     _run(stream, "append", write, output_dir)
     return table.read(_schema_after(transform, stream))

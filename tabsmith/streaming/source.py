@@ -5,14 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsmith.sources.storage import count_files, is_file
 from tabsmith.sources.tables import read_table, table_path
 from tabsmith.sources.versions import VersionedFolder
 
-# A backlog is worked off in at least this many micro-batches, none of more files than the limit.
+# A backlog is worked off in about this many micro-batches, or in more if they would be too large.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-# A table that is one file is laid out so that each micro-batch can read a few in parallel.
-_FILES_PER_BATCH = 2
+# A table that is one file is laid out so that each micro-batch can read several in parallel.
+_MAX_ROWS_PER_FILE = 250_000
 
 
 def stream_table(
@@ -24,15 +25,16 @@ def stream_table(
     only be one micro-batch, so its rows are first laid out, once, as several under ``output_dir``.
     """
     rows = read_table(spark, data_dir, table).select(*columns)
-    folder, files = table_path(data_dir, table), rows.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+    folder = table_path(data_dir, table)
+    if is_file(spark, folder):
         landing = VersionedFolder(spark, f"{output_dir}/landing")
         folder = landing.latest() or landing.commit(lambda new: _lay_out(rows, new))
-        files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    per_batch = min(math.ceil(len(files) / BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    per_batch = min(math.ceil(max(count_files(spark, folder), 1) / BATCHES), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(folder).select(*rows.columns)
 
 
 def _lay_out(rows: DataFrame, folder: str) -> None:
-    per_file = math.ceil(rows.count() / (BATCHES * _FILES_PER_BATCH))
+    per_file = min(math.ceil(rows.count() / (2 * BATCHES)), _MAX_ROWS_PER_FILE)
     rows.write.option("maxRecordsPerFile", per_file).parquet(folder)

@@ -17,7 +17,8 @@ from tests.compare import assert_same_rows, read_pandas
 def groups_of_ids(assigned):
     """The distinct ids as a whole, by label, and by a remainder of the id."""
     ids = assigned.drop_duplicates("payment_id")
-    return [ids, *(group for by in (ids.label, ids.payment_id % 10) for _, group in ids.groupby(by))]
+    groups = [*ids.groupby("label"), *ids.groupby(ids.payment_id % 10)]
+    return [ids, *(group for _, group in groups)]
 
 
 def test_train_test_split(spark, bank):

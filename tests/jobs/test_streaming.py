@@ -50,7 +50,8 @@ def arriving(odd_bank, tmp_path):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_restarts_change_no_result(spark, odd_bank, tmp_path, monkeypatch, name):
-    result = crash_twice_then_finish(catalog.jobs()[name], spark, odd_bank, str(tmp_path), monkeypatch)
+    job = catalog.jobs()[name]
+    result = crash_twice_then_finish(job, spark, odd_bank, str(tmp_path), monkeypatch)
     assert_same_rows(result.collect(), run_sql(odd_bank, catalog.equivalent_sql()[name])[1])
     assert len(VersionedFolder(spark, tmp_path / "table").commits()) >= 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
@@ -61,7 +62,7 @@ def test_each_payment_is_scored_once_across_restarts(spark, varied_bank, tmp_pat
     job = jobs.stream_score_payments
     result = crash_twice_then_finish(job, spark, varied_bank, str(tmp_path), monkeypatch)
     scores = result.toPandas().sort_values("payment_id")
-    assert [commit.number for commit in VersionedFolder(spark, tmp_path / "classifier").commits()] == [0]
+    assert VersionedFolder(spark, tmp_path / "classifier").commits()[-1].number == 0
 
     payments = read_pandas(varied_bank, "payments").sort_values("payment_id")
     history, _ = brute_force.by_period(brute_force.usable_rows(payments, PAYMENT_PREDICTORS))

@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabsmith.operators import estimators
 from tabsmith.operators.classifier import Classifier
 from tabsmith.plans import evaluation, features, training
-from tabsmith.plans.bank import PARTY_PREDICTORS, PAYMENT_PREDICTORS
+from tabsmith.plans.bank import LATER, PARTY_PREDICTORS, PAYMENT_PREDICTORS
+from tabsmith.sources.tables import read_table
 from tabsmith.sources.versions import Table, VersionedFolder
 from tests import brute_force
 from tests.compare import assert_same_rows, read_pandas
@@ -82,13 +84,15 @@ def test_holdout_scores(spark, bank, tmp_path, job, least_area):
     assert least_area <= report.roc_auc <= 0.92
 
     stored = Classifier.load(VersionedFolder(spark, tmp_path / "classifier").latest())
-    again = by_id(stored.score(spark.createDataFrame(test[["payment_id", *PAYMENT_PREDICTORS.names]])))
+    unlabelled = spark.createDataFrame(test[["payment_id", *PAYMENT_PREDICTORS.names]])
+    again = by_id(stored.score(unlabelled))
     assert list(again.probability) == list(scored.probability)
 
 
 def test_compare_classifiers(spark, bank, tmp_path):
     rows = training.compare_classifiers(spark, bank, str(tmp_path)).orderBy("rank").collect()
-    assert {row.model_name for row in rows} == {"logistic", "tree", "forest", "boosted", "perceptron"}
+    names = {row.model_name for row in rows}
+    assert names == {"logistic", "tree", "forest", "boosted", "perceptron"}
     assert [row.roc_auc for row in rows] == sorted((row.roc_auc for row in rows), reverse=True)
     [(positives, negatives)] = {(row.tp + row.fn, row.fp + row.tn) for row in rows}
     assert 0.18 <= (positives + negatives) / len(usable_payments(bank)) <= 0.22
@@ -114,6 +118,30 @@ def test_out_of_fold_scores(spark, varied_bank, tmp_path):
     assert report["f1"][2:] == pytest.approx((np.mean(f1_scores), np.std(f1_scores)))
 
 
+def test_a_tuned_threshold_is_nearly_the_best_one_for_later_payments(spark, bank):
+    train, test = brute_force.by_period(usable_payments(bank))
+    optimal = brute_force.logistic_scorer(train, PAYMENT_PREDICTORS)(test)
+
+    def f1(threshold):
+        return brute_force.rates(test.label, optimal >= threshold)["f1"]
+
+    own, tuned = sorted(training.tuned_threshold_evaluation(spark, bank).collect())
+    assert (own.f1, tuned.f1) == pytest.approx((f1(0.5), f1(tuned.threshold)), abs=0.005)
+    assert own.f1 < max(map(f1, np.linspace(0, 1, 101))) - 0.02 < tuned.f1
+
+
+def test_later_labels_influence_no_score(spark, small_bank, tmp_path):
+    flipped = read_table(spark, small_bank, "payments").withColumn(
+        "label", F.expr(f"IF({LATER}, 1 - label, label)")
+    )
+    flipped.write.parquet(str(tmp_path / "payments.parquet"))
+    first, second = (
+        by_id(training.random_forest_scores(spark, folder)) for folder in (small_bank, tmp_path)
+    )
+    assert list(first.probability) == list(second.probability)
+    assert list(first.label) == list(1 - second.label)
+
+
 def test_score_with_saved_model(spark, varied_bank, tmp_path):
     payments = read_pandas(varied_bank, "payments")
     result = by_id(training.score_with_saved_model(spark, varied_bank, str(tmp_path)))
@@ -137,12 +165,11 @@ def test_one_vs_rest_predictions(spark, varied_bank, tmp_path):
     assert list(result.prty_id) == list(parties.prty_id)
 
     train = parties[result.split.to_numpy() == "train"]
-    optimal = pd.DataFrame(
-        {
-            plan: brute_force.logistic_scorer(train, PARTY_PREDICTORS, train.plan_class == plan)(parties)
-            for plan in train.plan_class.unique()
-        }
-    )
+    scorers = {
+        plan: brute_force.logistic_scorer(train, PARTY_PREDICTORS, train.plan_class == plan)
+        for plan in train.plan_class.unique()
+    }
+    optimal = pd.DataFrame({plan: scorer(parties) for plan, scorer in scorers.items()})
     chosen = [optimal.loc[row, plan] for row, plan in result.prediction.items()]
     assert (optimal.max(axis=1) - chosen).max() <= 0.01
 

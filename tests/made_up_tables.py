@@ -1,4 +1,4 @@
-"""Small bank tables for edge cases. Every row, the corrupted texts too, is made up for the tests."""
+"""Small bank tables for edge cases. All rows, corrupted texts too, are made up for the tests."""
 
 import datetime as dt
 import math
@@ -61,6 +61,7 @@ def odd_rows() -> dict[str, list[dict]]:
 
     def payment(number):
         trust = round(rng.random(), 2)
+        amount = round(rng.lognormvariate(2, 1.5) * rng.choice([1, 1, -1]), 1)
         return {
             "payment_id": number,
             "prty_id": party_id(),
@@ -69,7 +70,7 @@ def odd_rows() -> dict[str, list[dict]]:
             "channel": spoiled(rng.choice(LEVELS)),
             "card_type": spoiled(rng.choice(["debit", "credit", "privilège"])),
             "category_code": spoiled(f"{rng.randrange(90):03}"),
-            "amount": spoiled(round(rng.lognormvariate(2, 1.5) * rng.choice([1, 1, -1]), 1), NOT_FINITE),
+            "amount": spoiled(amount, NOT_FINITE),
             "fee": spoiled(rng.choice([0.0, 0.0, -0.0, 0.0, 0.0, 0.1, 2.5]), NOT_FINITE),
             "balance": spoiled(1e6 + rng.gauss(0, 3), NOT_FINITE),
             "distance_km": spoiled(rng.expovariate(0.1), NOT_FINITE, 0.3),
@@ -101,8 +102,10 @@ def odd_rows() -> dict[str, list[dict]]:
         row = {"prty_id": rng.randrange(220), "month_start": dt.date(2024, rng.randint(1, 3), 1)}
         for place, measure in enumerate(ACTIVITY_MEASURES):
             value = (size if place % 3 else 100 - size) + rng.gauss(0, place)
-            whole = measure.startswith(("count", "idle", "overdraft"))
-            row[measure] = spoiled(int(value), share=0.005) if whole else spoiled(value, NOT_FINITE, 0.01)
+            if measure.startswith(("count", "idle", "overdraft")):
+                row[measure] = spoiled(int(value), share=0.005)
+            else:
+                row[measure] = spoiled(value, NOT_FINITE, share=0.01)
         return row | {"legacy_points": 0.1, "survey_score": rng.choice([None, math.nan])}
 
     def vector(number):
@@ -125,7 +128,7 @@ def odd_rows() -> dict[str, list[dict]]:
             "no_negatives": rng.random(),
         }
         model = rng.choice(list(scores))
-        label = {"no_positives": 0, "no_negatives": 1, "crowded": int(scores["crowded"] > 0.5 + 6e-10)}
+        label = {"no_positives": 0, "no_negatives": 1, "crowded": int(scores[model] > 0.5 + 6e-10)}
         broken = [None, [], [0.5], [0.5, None], [math.nan, math.nan], [0.0, math.inf]]
         return {
             "score_id": number,
@@ -157,8 +160,8 @@ def odd_rows() -> dict[str, list[dict]]:
         ],
         "outcome_lines": with_copies(
             [
-                {"line_id": number, "model_identifier": "aA"[number % 2], "labels_predictions": line}
-                for number, line in enumerate(LINES + LINES[::-1])
+                {"line_id": k, "model_identifier": "aA"[k % 2], "labels_predictions": line}
+                for k, line in enumerate(LINES + LINES[::-1])
             ]
         ),
     }
@@ -176,7 +179,9 @@ def constant_rows() -> dict[str, list[dict]]:
     return {
         "payments": [payment] * 7 + [payment | {"payment_id": 2, "datestamp": dt.date(2024, 8, 1)}],
         "parties": [party | {"has_loan": 1, "is_paperless": False, "plan_class": 2, "label": 0}],
-        "party_activity": [{"prty_id": 1, "month_start": day, **dict.fromkeys(ACTIVITY_MEASURES, 3)}],
+        "party_activity": [
+            {"prty_id": 1, "month_start": day, **dict.fromkeys(ACTIVITY_MEASURES, 3)}
+        ],
         "party_vectors": [
             {"prty_id": 1, "affinity": {"kind": 0, "dim": 64, "indices": [], "weights": []}}
         ],

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -11,7 +12,7 @@ from tabsmith.operators.encoding import FeatureEncoder, FeatureEncoding, Predict
 from tabsmith.sources.storage import small_frame
 
 SCHEMA = "c string, x double, z double, f boolean"
-ROWS = [("b", 1.0, 7.0, False), ("b", 2.0, 7.0, True), ("c", 3.0, 7.0, False), ("a", 4.0, 7.0, True)]
+ROWS = [("b", 1, 7, False), ("b", 2, 7, True), ("c", 3, 7, False), ("a", 4, 7, True)]
 PREDICTORS = Predictors(numerical=["x", "z"], binary=["f"], categorical=["c"])
 
 
@@ -48,8 +49,8 @@ def test_every_form_of_the_features_agrees(spark, monkeypatch, max_dense):
     arrays = fitted.with_array(new).collect()
     assert [row.features for row in arrays] == expected
     assert [row.status for row in arrays] == ["ok", "ok", "unseen", "incomplete", "incomplete"]
-    vectors = [row.features for row in fitted.transform(new).collect()]
-    assert [None if vector is None else list(vector.toArray()) for vector in vectors] == expected
+    encoded = [row.features for row in fitted.transform(new).collect()]
+    assert [None if vector is None else list(vector.toArray()) for vector in encoded] == expected
     sparse = fitted.with_sparse(new).select("n_slots", "slots", "weights").collect()
     assert (sparse[0], sparse[-1]) == ((5, [1, 2, 4], [0.5, 1, 1]), (5, None, None))
     products = fitted.with_dot_product(new, [1, 10, 100, 1000, 10000], "dot").collect()
@@ -72,6 +73,17 @@ def test_any_role_may_be_empty(spark, predictors, names):
     assert {row.n_slots for row in fitted.with_sparse(table).collect()} == {1}
 
 
+@pytest.mark.parametrize("max_searched", [0, 32])
+def test_strict_indexing_fails_on_an_unseen_category(spark, monkeypatch, max_searched):
+    monkeypatch.setattr(categories, "MAX_SEARCHED", max_searched)
+    table = small_frame(spark, ROWS, SCHEMA)
+    fitted = categories.fit_levels(table.where("x < 4"), ["c"])
+    assert [row[-1] for row in categories.index_categories(table, fitted).collect()] == [0, 0, 1, 2]
+    assert len(categories.one_hot_encode(table.where("x < 4"), fitted, strict=True).collect()) == 3
+    with pytest.raises(SparkRuntimeException, match="not one of its levels"):
+        categories.index_categories(table, fitted, strict=True).collect()
+
+
 def test_a_predictor_has_one_role():
     with pytest.raises(ValueError):
         Predictors(numerical=["x"], binary=["x"])
@@ -105,14 +117,22 @@ def test_the_encoder_is_a_stage_of_a_stored_pipeline(spark, tmp_path):
 
 
 def test_spark_ml_vectors_are_unpacked_and_averaged(spark):
-    rows = [(Vectors.sparse(3, {1: 2.5}),), (Vectors.dense(1, 2, 3),), (Vectors.sparse(3, {}),), (None,)]
-    table = spark.createDataFrame(rows, ["v"])
+    stored = [Vectors.sparse(3, {1: 2.5}), Vectors.dense(1, 2, 3), Vectors.sparse(3, {}), None]
+    table = spark.createDataFrame([(vector,) for vector in stored], ["v"])
     dense = [row.dense for row in vectors.unpack_vector(table, "v", "dense").collect()]
     assert dense == [[0, 2.5, 0], [1, 2, 3], [0, 0, 0], None]
     means = sorted(vectors.vector_means(table, "v").collect())
     assert means == [(0, 3, 1, 1 / 3), (1, 3, 2, 1.5), (2, 3, 1, 1)]
 
 
+def test_a_long_sparse_vector_stays_sparse_as_features(spark):
+    stored = [Vectors.sparse(10**7, {5: 0.1 + 0.2, 10**7 - 1: -1e-300}), Vectors.sparse(3, {1: 2})]
+    table = spark.createDataFrame([(vector,) for vector in stored], ["v"])
+    long, short = (row.features for row in vectors.vectors_as_features(table, "v").collect())
+    assert long == stored[0] and len(long.values) == 2
+    assert list(short.values) == [0, 2, 0]
+
+
 @pytest.mark.parametrize("indices", [[2, 1], [1, 1], [-1, 1], [1, 3], [1]])
 def test_impossible_indices_make_a_vector_broken(spark, indices):
     layout = "v struct<kind: int, dim: int, indices: array<int>, weights: array<double>>"

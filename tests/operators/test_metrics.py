@@ -13,7 +13,8 @@ SCORES = [(1, 0.9), (0, 0.9), (1, 0.8), (1, 0.7), (0, 0.5), (1, 0.4), (0, 0.2),
 
 @pytest.fixture
 def scores(spark):
-    return small_frame(spark, [*SCORES, (None, 0.3), (1, None), (2, 0.3)], "label int, score double")
+    unusable = [(None, 0.3), (1, None), (2, 0.3)]
+    return small_frame(spark, SCORES + unusable, "label int, score double")
 
 
 @pytest.mark.parametrize("types", ["int int", "double int", "int double"])
@@ -36,12 +37,13 @@ def test_areas_take_tied_scores_together(scores):
 
 def test_areas_equal_those_of_the_stock_evaluator(spark):
     table = spark.range(20_000).selectExpr(
-        "double(pmod(hash(id), 3000) - 1000) AS score", "double(pmod(hash(id, 1), 4000) < score) label"
+        "double(pmod(hash(id), 3000) - 1000) AS score",
+        "double(pmod(hash(id, 1), 4000) < score) AS label",
     )
     areas = curves.curve_areas(table).first()
+    stock = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     for metric, area in (("areaUnderROC", areas.roc_auc), ("areaUnderPR", areas.pr_auc)):
-        stock = BinaryClassificationEvaluator(rawPredictionCol="score", metricName=metric, numBins=0)
-        assert area == pytest.approx(stock.evaluate(table), abs=1e-12)
+        assert area == pytest.approx(stock.setMetricName(metric).evaluate(table), abs=1e-12)
 
 
 def test_estimated_areas_keep_their_stated_bound(spark):

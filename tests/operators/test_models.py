@@ -125,7 +125,8 @@ def test_a_predictor_that_drives_f1_to_zero_ranks_first():
 
 
 def test_elimination_stops_at_the_last_predictor(table):
-    outcome = eliminate_weak_features(table, PREDICTORS, estimators.decision_tree(), ["id"], folds=2)
+    tree = estimators.decision_tree()
+    outcome = eliminate_weak_features(table, PREDICTORS, tree, ["id"], folds=2)
     assert outcome.predictors.names == ["the signal"]
     steps = outcome.history.select("dropped", "f1_mean", "accepted").collect()
     assert steps == [(None, 1, True), ("the.noise", 1, True)]

@@ -1,4 +1,4 @@
-"""Joins, running totals, ranks and permutations stay exact when one key holds a third of the rows."""
+"""Joins, totals, ranks and permutations stay exact when one key holds a third of the rows."""
 
 import numpy as np
 import pandas as pd
@@ -32,13 +32,14 @@ def fixed_partitions(spark):
 
 def test_hot_keys_include_null(lopsided):
     hot = skew.find_hot_keys(lopsided, ["key"])
-    assert {row.key for row in lopsided.where(hot.predicate).select("key").distinct().collect()} == {7, None}
+    assert {row.key for row in lopsided.where(hot.predicate).collect()} == {7, None}
     assert not skew.find_hot_keys(lopsided, ["id"])
     assert not skew.find_hot_keys(lopsided.where("id < 0"), ["key"])
 
 
 @pytest.mark.parametrize("match_nulls", [False, True])
-def test_a_salted_lookup_is_whole_and_even(spark, lopsided, no_broadcast, fixed_partitions, match_nulls):
+@pytest.mark.usefixtures("no_broadcast", "fixed_partitions")
+def test_a_salted_lookup_is_whole_and_even(spark, lopsided, match_nulls):
     names = {None: "nobody", **{key: f"party {key}" for key in range(500)}}
     table = small_frame(spark, names.items(), "key bigint, name string")
     joined = skew.lookup(lopsided, table, ["key"], match_nulls)
@@ -53,14 +54,22 @@ def test_a_salted_lookup_is_whole_and_even(spark, lopsided, no_broadcast, fixed_
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals(lopsided, no_broadcast, descending):
-    found = ordering.running_totals(lopsided, "x", {"n": "count(*)"}, ["key"], descending).toPandas()
-    found = found.sort_values("x", ascending=not descending)
+    totals = ordering.running_totals(lopsided, "x", {"n": "count(*)"}, ["key"], descending)
+    found = totals.toPandas().sort_values("x", ascending=not descending)
     groups = found.groupby("key", dropna=False).n
     assert found.n.sum() == ROWS and not found.duplicated(["key", "x"]).any()
     assert found.n_through.equals(groups.cumsum())
     assert found.n_total.equals(groups.transform("sum"))
 
 
+@pytest.mark.parametrize("sketches_per_task", [4, 256])
+def test_ranges_are_of_about_equal_size(lopsided, monkeypatch, sketches_per_task):
+    monkeypatch.setattr(ordering, "_SKETCHES_PER_TASK", sketches_per_task)
+    crowded = lopsided.selectExpr("0.5 + exp(id / 3000) * 1e-15 + id * 1e-15 AS x")
+    ranged = ordering.with_range(crowded, "x", ordering.range_cuts(crowded, "x"))
+    assert max(dict(ranged.groupBy("_range").count().collect()).values()) < ROWS / 100
+
+
 def test_ranks_average_over_ties_of_any_size(lopsided, no_broadcast):
     found = ordering.centred_ranks(lopsided, ["id", "x"]).toPandas().sort_values("id")
     expected = lopsided.select("id", "x").toPandas().rank() - (ROWS + 1) / 2
@@ -69,7 +78,8 @@ def test_ranks_average_over_ties_of_any_size(lopsided, no_broadcast):
 
 def test_row_numbers_span_partitions(lopsided, fixed_partitions):
     numbered = ordering.with_row_number(lopsided, ["x", F.desc("id")], "number").toPandas()
-    assert list(numbered.sort_values(["x", "id"], ascending=[True, False]).number) == list(range(ROWS))
+    in_order = numbered.sort_values(["x", "id"], ascending=[True, False])
+    assert list(in_order.number) == list(range(ROWS))
 
 
 def test_hot_and_ordinary_groups_get_exact_quartiles(lopsided):
@@ -87,7 +97,7 @@ def test_hot_and_ordinary_groups_get_exact_quartiles(lopsided):
 @pytest.mark.parametrize("method", ["pearson", "spearman"])
 def test_correlations_ignore_an_offset_and_a_constant(lopsided, monkeypatch, method, sql_columns):
     monkeypatch.setattr(correlation, "MAX_SQL_COLUMNS", sql_columns)
-    table = lopsided.selectExpr("key", "x + id / 8 AS `x.y`", "x + 1e13 AS far", "0.1D AS constant", "x")
+    table = lopsided.selectExpr("*", "x + id / 8 AS `x.y`", "x + 1e13 AS far", "0.1D AS constant")
     found = correlation.correlation_array(table, ["key", "x.y", "far", "constant"], method)
     expected = table.select("key", "`x.y`", "x").toPandas().dropna().corr(method)
     assert found[:3, :3] == pytest.approx(expected.to_numpy(), abs=1e-12)

@@ -25,7 +25,12 @@ def numbers(spark, values):
 
 def test_missing_means_null_or_a_floating_point_nan(spark):
     day = dt.date(2021, 1, 1)
-    rows = [("a", day, 1.0, [None]), ("NaN", day, math.nan, []), ("", None, None, []), (None, day, math.inf, [])]
+    rows = [
+        ("a", day, 1.0, [None]),
+        ("NaN", day, math.nan, []),
+        ("", None, None, []),
+        (None, day, math.inf, []),
+    ]
     table = small_frame(spark, rows, "`a.b` string, d date, x float, `it``s` array<int>")
     assert profile.null_profile(table).collect() == [
         ("x", 4, 2, 0.5, 1),
@@ -70,7 +75,7 @@ def test_summary_and_outliers(spark):
 
 
 def test_a_value_on_a_fence_is_no_outlier_and_neither_is_nan(spark):
-    table = numbers(spark, [-3.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 12.0, 12.5, math.nan, math.inf])
+    table = numbers(spark, [-3, 1, 2, 3, 4, 5, 6, 7, 12, 12.5, math.nan, math.inf])
     assert outliers.outlier_rows(table, "x", k=1).collect() == [(12.5, "high", -3, 12)]
 
 
@@ -103,7 +108,8 @@ def test_an_approximate_density_keeps_its_error_for_a_lone_value(spark, toleranc
     table = numbers(spark, [5.0])
     curve = density.kernel_density(table, ["x"], bandwidth=2, tolerance=tolerance).toPandas()
     assert len(curve) == 200
-    assert np.abs(curve.density - brute_force.kernel_density([5.0], curve.x, 2)).max() <= tolerance / 2
+    exact = brute_force.kernel_density([5.0], curve.x, 2)
+    assert np.abs(curve.density - exact).max() <= tolerance / 2
 
 
 def test_the_interval_is_made_of_the_subsample_means_whatever_the_row_order(spark):

@@ -37,7 +37,8 @@ def test_exactly_the_decimal_digits_and_ascii_punctuation_count(spark):
 
 
 @pytest.mark.parametrize(
-    ("characters", "share"), [("a-c", 3 / 8), ("^b", 2 / 8), ("\\d", 0), ("\U0001f600", 1 / 8), ("", 0)]
+    ("characters", "share"),
+    [("a-c", 3 / 8), ("^b", 2 / 8), ("\\d", 0), ("\U0001f600", 1 / 8), ("", 0)],
 )
 def test_a_character_set_is_literal(spark, characters, share):
     ratio = text.punctuation_ratio("t", characters)
@@ -45,7 +46,7 @@ def test_a_character_set_is_literal(spark, characters, share):
 
 
 def test_days_to_anniversary_over_leap_years(spark):
-    origins = [dt.date(2000, 2, 29), dt.date(1999, 2, 28), dt.date(1900, 1, 1), dt.date(2040, 12, 31)]
+    origins = [dt.date(*day) for day in ((2000, 2, 29), (1999, 2, 28), (1900, 1, 1), (2040, 3, 1))]
     days = [dt.date(2023, 1, 1) + dt.timedelta(offset) for offset in range(800)]
 
     def expected(day, origin):
@@ -61,7 +62,7 @@ def test_days_to_anniversary_over_leap_years(spark):
 
 def test_anniversary_week_flags(spark):
     birthday = dt.date(1990, 6, 15)
-    pairs = [(dt.date(2021, 6, 15) - dt.timedelta(days), birthday) for days in (0, 6, 7, 20, 21, -1)]
+    pairs = [(dt.date(2021, 6, 15) - dt.timedelta(d), birthday) for d in (0, 6, 7, 20, 21, -1)]
     pairs += [(birthday, None), (None, None), (None, birthday)]
     flags = evaluate(spark, dates.anniversary_week_flags("d", "o", 2), pairs, "d date, o date")
     assert flags == [[1, 0, 0], [1, 0, 0], [0, 1, 0], [0, 0, 1], *[[0, 0, 0]] * 4, None]
