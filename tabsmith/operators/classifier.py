@@ -3,10 +3,11 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.classification import LogisticRegressionModel, OneVsRestModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,6 +177,14 @@ class TrainingSet:
         model = estimator.fit(self.examples, settings)
         return Classifier(self.encoding, model, self.classes, self.n_rows)
 
+    def restricted(self, predictors: Predictors) -> "TrainingSet":
+        """The same examples with the slots of only some predictors, read from the same cache."""
+        wanted = set(predictors.names)
+        slots = [i for i, name in enumerate(self.encoding.slot_predictors()) if name in wanted]
+        slicer = VectorSlicer(inputCol="features", outputCol="_kept", indices=slots)
+        examples = slicer.transform(self.examples).selectExpr("_kept AS features", "label")
+        return replace(self, examples=examples, encoding=self.encoding.restricted(predictors))
+
 
 @contextmanager
 def training_set(

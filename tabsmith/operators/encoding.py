@@ -38,6 +38,8 @@ class Predictors:
     categorical: Sequence[str] = ()
 
     def __post_init__(self) -> None:
+        if any(isinstance(role, str) for role in (self.numerical, self.binary, self.categorical)):
+            raise TypeError("each role takes a list of column names")
         if not self.names or len(set(self.names)) < len(self.names):
             raise ValueError("expected at least one predictor, and each in one role only")
 
@@ -104,13 +106,11 @@ class FeatureEncoding(Model, MLWritable):
         dummies = [levels.column for levels in self.levels for _ in range(levels.dummies)]
         return [*self.predictors.numerical, *self.predictors.binary, *dummies]
 
-    def without(self, name: str) -> "FeatureEncoding":
-        """The encoding of the other predictors, as it was fitted."""
-        return FeatureEncoding(
-            self.predictors.without(name),
-            Scaling(self.scaling.method, [s for s in self.scaling.stats if s.name != name]),
-            [levels for levels in self.levels if levels.column != name],
-        )
+    def restricted(self, predictors: Predictors) -> "FeatureEncoding":
+        """The encoding of some of the predictors, as it was fitted."""
+        stats = [stats for stats in self.scaling.stats if stats.name in predictors.numerical]
+        levels = [levels for levels in self.levels if levels.column in predictors.categorical]
+        return FeatureEncoding(predictors, Scaling(self.scaling.method, stats), levels)
 
     def with_array(self, df: DataFrame) -> DataFrame:
         """Add ``features`` as a plain array, and a ``status`` of 'ok', 'unseen' or 'incomplete'."""

@@ -29,6 +29,7 @@ def logistic(l2: float = 0.005, l1: float = 0.0, multinomial: bool = False) -> L
         standardization=False,
         family="multinomial" if multinomial else "binomial",
         maxIter=500,
+        tol=1e-5,
     )
 
 

@@ -72,7 +72,9 @@ def running_totals(
     direction = "DESC" if descending else "ASC"
     distinct = df.groupBy(*group, value).agg(*sql.named(**counts))
     distinct = with_range(distinct, column, range_cuts(df, column))
-    distinct = distinct.selectExpr("*", f"{sql.group_key(by)} AS _peers")
+    # The offsets' window holds one row per range. Over a constant, Spark would warn of its size.
+    peers = sql.group_key(by) if by else "_range >= 0"
+    distinct = distinct.selectExpr("*", f"{peers} AS _peers")
 
     earlier = f"OVER (PARTITION BY _peers ORDER BY _range {direction} ROWS UNBOUNDED PRECEDING)"
     # Arrays keep the optimizer from pruning counts on this side of the join only, after which the

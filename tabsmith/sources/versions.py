@@ -13,13 +13,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabsmith.functions import sql
-from tabsmith.sources.storage import list_names, small_frame, write_document
+from tabsmith.sources.storage import list_names, write_document
 
 # An upsert writes the whole table once a read would have to merge this many commits.
 COMPACT_AFTER = 16
+_KEY = "tabsmith.key"
 
 
 class Commit(NamedTuple):
@@ -71,11 +71,7 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table. Give ``key`` to upsert into it, and to read one that was upserted into."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
-        super().__init__(spark, path)
-        self.key = sql.names(key)
+    """A Parquet table."""
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
@@ -85,38 +81,39 @@ class Table(VersionedFolder):
         """Add a micro-batch's rows."""
         self.commit(rows.write.parquet, batch_id, whole=False)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Let a micro-batch's rows, one per key, take the place of stored rows with their key."""
-        if not self.key:
-            raise ValueError("an upsert needs a table with a key")
+    def upsert(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> None:
+        """Let a micro-batch's rows, one per key, take the place of stored rows with their key.
+
+        Only these rows are written. The key is marked in their schema, for ``read`` to go by.
+        """
+        marked = {name: F.col(sql.name(name)).alias(name, metadata={_KEY: True}) for name in key}
+        rows = rows.select(*(marked.get(name, sql.name(name)) for name in rows.columns))
         earlier = self.commits(before=batch_id)
         if len(earlier) < COMPACT_AFTER:
             self.append(rows, batch_id)
             return
         stored = [self.spark.read.schema(rows.schema).parquet(commit.folder) for commit in earlier]
-        self.commit(self._last_per_key([*stored, rows]).write.parquet, batch_id)
+        self.commit(_last_per_key([*stored, rows], key).write.parquet, batch_id)
 
-    def read(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were before a micro-batch.
-
-        Given a ``schema``, a table that nothing has been written to reads as empty.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows, now or as they were before a micro-batch."""
         folders = [commit.folder for commit in self.commits(before)]
-        if not folders and schema:
-            return small_frame(self.spark, [], schema)
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        reader = self.spark.read.schema(schema or self.spark.read.parquet(folders[-1]).schema)
-        if self.key and len(folders) > 1:
-            return self._last_per_key([reader.parquet(folder) for folder in folders])
+        schema = self.spark.read.parquet(folders[-1]).schema
+        key = [field.name for field in schema if field.metadata.pop(_KEY, False)]
+        reader = self.spark.read.schema(schema)
+        if key and len(folders) > 1:
+            return _last_per_key([reader.parquet(folder) for folder in folders], key)
         return reader.parquet(*folders)
 
-    def _last_per_key(self, layers: Sequence[DataFrame]) -> DataFrame:
-        numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_layer", F.row_number().over(newest_first))
-            .where("_layer = 1")
-            .drop("_layer")
-        )
+
+def _last_per_key(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
+    newest_first = Window.partitionBy(*sql.names(key)).orderBy(F.desc("_layer"))
+    return (
+        reduce(DataFrame.unionByName, numbered)
+        .withColumn("_layer", F.row_number().over(newest_first))
+        .where("_layer = 1")
+        .drop("_layer")
+    )

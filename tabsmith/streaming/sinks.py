@@ -5,12 +5,14 @@ once. So a run that stops at any point resumes without losing a row or counting
 function works off all input that has arrived, and returns the table.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from tabsmith.functions import sql
 from tabsmith.sources.storage import small_frame
@@ -19,6 +21,7 @@ from tabsmith.sources.versions import Table
 Transform = Callable[[DataFrame], DataFrame]
 
 _CORES_PER_STATE_STORE = 4
+_SESSION_SETTING = threading.Lock()
 
 
 def upsert_groups(groups: DataFrame, key: Sequence[str], output_dir: str) -> DataFrame:
@@ -27,16 +30,20 @@ def upsert_groups(groups: DataFrame, key: Sequence[str], output_dir: str) -> Dat
     There is no watermark, so a row corrects its group however late it is. The state is one row per
     group, which suits groups such as days.
     """
-    table = Table(groups.sparkSession, f"{output_dir}/table", key)
-    _run(groups, "update", table.upsert, output_dir)
-    return table.read(groups.schema)
+    table = Table(groups.sparkSession, f"{output_dir}/table")
+    with _few_state_stores(groups.sparkSession):
+        query = _start(groups, "update", partial(table.upsert, key=key), output_dir)
+    return _finish(query, table, groups)
 
 
 def append_rows(stream: DataFrame, transform: Transform, output_dir: str) -> DataFrame:
     """Append what ``transform`` makes of every micro-batch, which it sees as a plain table."""
     table = Table(stream.sparkSession, f"{output_dir}/table")
-    _run(stream, "append", lambda batch, number: table.append(transform(batch), number), output_dir)
-    return table.read(_schema_after(transform, stream))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.append(transform(batch), batch_id)
+
+    return _finish(_start(stream, "append", write, output_dir), table, stream, transform)
 
 
 def append_new_keys(
@@ -50,37 +57,41 @@ def append_new_keys(
     table = Table(stream.sparkSession, f"{output_dir}/table")
     column = F.col(sql.name(key))
 
-    def write(batch: DataFrame, number: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch).dropDuplicates([key])
-        if table.commits(before=number):
+        if table.commits(before=batch_id):
             [(low, high)] = batch.select(F.min(column), F.max(column)).collect()
-            stored = table.read(batch.select(column).schema, before=number)
-            rows = rows.join(stored.where(column.between(low, high)), key, "left_anti")
-        table.append(rows, number)
-
-    _run(stream, "append", write, output_dir)
-    return table.read(_schema_after(transform, stream))
+            stored = table.read(before=batch_id).where(column.between(low, high))
+            rows = rows.join(stored, key, "left_anti")
+        table.append(rows, batch_id)
 
+    return _finish(_start(stream, "append", write, output_dir), table, stream, transform)
 
-def _schema_after(transform: Transform, stream: DataFrame) -> StructType:
-    return transform(small_frame(stream.sparkSession, [], stream.schema)).schema
 
-
-def _run(
+def _start(
     stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None], output_dir: str
-) -> None:
-    writer = (
+) -> StreamingQuery:
+    return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(write)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
+        .start()
     )
-    with _few_state_stores(stream.sparkSession) if mode == "update" else nullcontext():
-        query = writer.start()
+
+
+def _finish(
+    query: StreamingQuery, table: Table, stream: DataFrame, transform: Transform | None = None
+) -> DataFrame:
+    """Wait for the query and read its table, which is empty if no input has ever arrived."""
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if table.commits():
+        return table.read()
+    nothing = small_frame(stream.sparkSession, [], stream.schema)
+    return transform(nothing) if transform else nothing
 
 
 @contextmanager
@@ -91,9 +102,11 @@ def _few_state_stores(spark: SparkSession) -> Iterator[None]:
     micro-batch. A query takes their number from the session once, when it first starts.
     """
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, max(2, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    stores = max(2, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE)
+    with _SESSION_SETTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, stores)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

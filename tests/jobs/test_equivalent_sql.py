@@ -1,14 +1,58 @@
-"""Every job with an exact result gives the rows that its SQL gives in DuckDB."""
+"""Every job with an exact result gives the rows that its SQL gives in DuckDB, by a sound plan."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tabsmith import catalog
+from tabsmith.operators import skew
 from tests.compare import assert_same_rows, run_sql
 
+SQL = catalog.equivalent_sql()
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+# A session as it might be on a cluster: nothing is small enough to broadcast.
+UNUSUAL_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+CASES = {
+    "supplied": ("bank", {}),
+    "odd": ("odd_bank", {}),
+    "odd-salted": ("odd_bank", UNUSUAL_SESSION),
+    "constant": ("constant_bank", {}),
+    "empty": ("empty_bank", {}),
+}
+
+
+@pytest.fixture(scope="module", params=CASES)
+def runs(spark, request):
+    """The tables of a case, and every job's finished run on them. Small jobs are run together."""
+    tables, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(tables)
+
+    def run(job):
+        result = catalog.jobs()[job](spark, data_dir)
+        return result.columns, result.collect(), result._jdf.queryExecution().toString()
+
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if settings:
+            patch.setattr(skew, "MIN_HOT_ROWS", 1)
+        futures = {job: pool.submit(run, job) for job in SQL}
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+    return data_dir, futures
+
 
-@pytest.mark.parametrize("job", catalog.equivalent_sql())
-def test_job_matches_its_sql(spark, any_bank, job):
-    result = catalog.jobs()[job](spark, any_bank)
-    columns, rows = run_sql(any_bank, catalog.equivalent_sql()[job])
-    assert result.columns == columns
-    assert_same_rows(result.collect(), rows)
+@pytest.mark.parametrize("job", SQL)
+def test_job_matches_its_sql(runs, job):
+    data_dir, futures = runs
+    columns, rows, plan = futures[job].result()
+    expected_columns, expected_rows = run_sql(data_dir, SQL[job])
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+    assert not UNSCALABLE.search(plan)

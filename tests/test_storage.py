@@ -68,10 +68,10 @@ def test_a_batch_that_is_appended_twice_counts_once(spark, tmp_path):
 
 def test_upserts_keep_the_last_row_per_key_across_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
-    table, expected = Table(spark, tmp_path, ["k"]), {}
+    table, expected = Table(spark, tmp_path), {}
     batches = [[("a", 0), (None, 0)], [(None, 1)], [("b", 2)], [], [("a", 4)]]
     for batch_id in (0, 1, 2, 2, 3, 4):
-        table.upsert(pairs(spark, *batches[batch_id]), batch_id)
+        table.upsert(pairs(spark, *batches[batch_id]), batch_id, ["k"])
         expected.update(batches[batch_id])
-        assert_same_rows(table.read().collect(), expected.items())
+        assert_same_rows(Table(spark, tmp_path).read().collect(), expected.items())
         assert len(table.commits()) <= 2
