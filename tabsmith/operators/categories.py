@@ -34,6 +34,18 @@ class Levels:
         """How many dummies the column has: one per level but the last."""
         return max(self.count - 1, 0)
 
+    def dummy_values(self, index: str) -> list[str]:
+        """SQL for each dummy of the level number in the column ``index``."""
+        return [f"double({index} = {slot})" for slot in range(self.dummies)]
+
+    def dummy_array(self, index: str) -> str:
+        """SQL for the dummies as an array, which stays short however many there are."""
+        if self.count <= MAX_SEARCHED:
+            return sql.double_array(self.dummy_values(index))
+        after = f"array_repeat(0D, {self.dummies} - {index} - 1)"
+        with_one = f"concat(array_repeat(0D, {index}), array(1D), {after})"
+        return f"IF({index} < {self.dummies}, {with_one}, array_repeat(0D, {self.dummies}))"
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``level, index``."""
         if isinstance(self.values, DataFrame):
@@ -113,15 +125,9 @@ def one_hot_encode(df: DataFrame, fitted: Sequence[Levels], strict: bool = False
     The last level has all zeros and no slot. So do null and unknown values, unless ``strict``.
     """
     for levels in fitted:
-        size = levels.dummies
-        dummies = (
-            f"IF(_index < {size},"
-            f" concat(array_repeat(0D, _index), array(1D), array_repeat(0D, {size} - _index - 1)),"
-            f" array_repeat(0D, {size}))"
-        )
         added = {
-            f"one_hot_{levels.column}": F.expr(dummies),
-            f"slot_{levels.column}": F.expr(f"IF(_index < {size}, _index, NULL)"),
+            f"one_hot_{levels.column}": F.expr(levels.dummy_array("_index")),
+            f"slot_{levels.column}": F.expr(f"IF(_index < {levels.dummies}, _index, NULL)"),
         }
         df = levels.with_index(df, "_index", strict).withColumns(added).drop("_index")
     return df

@@ -49,6 +49,11 @@ class Classifier:
     classes: Sequence[int] = BINARY
     n_train: int | None = None
 
+    @property
+    def gives_probability(self) -> bool:
+        """Whether the model has probabilities, and not only margins."""
+        return self.model.hasParam("probabilityCol")
+
     def score(self, df: DataFrame, threshold: float | None = None) -> DataFrame:
         """Add ``margin``, ``probability``, ``prediction`` and ``predicted`` to every row.
 
@@ -57,6 +62,8 @@ class Classifier:
         decision. ``predicted`` is the same, or, given a threshold, whether the probability reaches
         it. All four are null for a row with an incomplete predictor.
         """
+        if threshold is not None and not (self.gives_probability and len(self.classes) == 2):
+            raise ValueError("a threshold needs a binary model with probabilities")
         if isinstance(self.model, OneVsRestModel):
             scored = self._score_each_class(df)
         else:

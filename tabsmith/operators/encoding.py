@@ -7,7 +7,7 @@ unchanged, and each categorical one's dummies. A category that the fit did not s
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -175,13 +175,13 @@ class FeatureEncoding(Model, MLWritable):
         ).transform(inputs)
 
     def _dense(self) -> str:
+        """SQL for all slots as an array, with zeros for missing numbers."""
         numbers = [f"coalesce({value}, 0D)" for value in self._numbers]
-        dummies = [
-            f"double({index} = {level})"
-            for index, levels in self._indexed.items()
-            for level in range(levels.dummies)
-        ]
-        return sql.double_array([*numbers, *dummies])
+        if self.size <= MAX_DENSE:
+            dummies = (levels.dummy_values(index) for index, levels in self._indexed.items())
+            return sql.double_array(chain(numbers, *dummies))
+        dummies = (levels.dummy_array(index) for index, levels in self._indexed.items())
+        return f"concat({', '.join([sql.double_array(numbers), *dummies])})"
 
     def _metadata(self) -> dict:
         """Spark ML's description of the slots. It names them unless they are too many to list."""

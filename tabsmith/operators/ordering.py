@@ -8,6 +8,7 @@ work: any cuts give the same result.
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -92,7 +93,7 @@ def running_totals(
     in_range = f"PARTITION BY _range, _peers ORDER BY {value} {direction} ROWS UNBOUNDED PRECEDING"
     return (
         distinct.selectExpr("*", *(f"sum({name}) OVER ({in_range}) AS _{name}" for name in counts))
-        .join(offsets, ["_range", "_peers"])
+        .join(offsets, ["_range", "_peers"], "left")
         .selectExpr(
             *group,
             value,
@@ -104,45 +105,19 @@ def running_totals(
 
 
 def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace finite columns with their ranks minus the mean rank; ties share their average.
-
-    A value that is frequent enough to overload a task gets a range to itself. There its rank
-    follows from the counts alone, so its rows can be salted, once for each range it would fill.
-    """
+    """Replace finite columns with their ranks minus the mean rank; ties share their average."""
     values = [sql.as_double(column) for column in columns]
     rows = df.select(*sql.names(columns))
-    cuts = Counter(range_cuts(stack(rows, values), "_value"))
-    frequent = {cut: times for cut, times in cuts.items() if times > 1}
-    edges = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in frequent)})
-    salts = sql.constant([1, *(frequent.get(edge, 1) for edge in edges)], "array<int>")
-    salts = F.coalesce(F.get(salts, "_range"), F.lit(1))
-    cell = f"(bigint(_range) * {len(columns)} + _position) * {_MAX_RANGES} + _salt AS _cell"
-
-    in_column = "PARTITION BY _position"
-    offsets = (
-        with_range(stack(rows, values), "_value", edges)
-        .groupBy("_position", "_range")
-        .agg(*sql.named(n="count(*)"), salts.alias("salts"))
-        .selectExpr(
-            "*",
-            f"sum(n) OVER ({in_column} ORDER BY _range) - n AS below",
-            f"(sum(n) OVER ({in_column}) + 1) / 2 AS middle",
-        )
-        .selectExpr("*", "explode(sequence(0, salts - 1)) AS _salt")
-        .selectExpr(cell, "below - middle AS offset", "IF(salts > 1, (n + 1) / 2, NULL) AS shared")
-    )
-
+    cells = _RankCells.fit(stack(rows, values), len(columns))
     # Sorted first, a row gets the same id again when its task is retried.
     identified = rows.sortWithinPartitions(*sql.names(columns)).withColumn(
         "_row", F.monotonically_increasing_id()
     )
     in_cell = "PARTITION BY _cell ORDER BY _value"
     ranked = (
-        with_range(stack(identified, values, keep=["_row"]), "_value", edges)
-        .withColumn("_salt", F.coalesce(F.pmod("_row", salts), F.lit(0)))
-        .selectExpr(cell, "_row", "_position", "_value")
+        cells.assign(stack(identified, values, keep=["_row"]))
         .selectExpr("*", f"(rank() OVER ({in_cell}) + count(*) OVER ({in_cell})) / 2 AS local")
-        .join(offsets, "_cell")
+        .join(cells.offsets(stack(rows, values)), "_cell", "left")
         .selectExpr("_row", "_position", "offset + coalesce(shared, local) AS rank")
     )
     ranks = {
@@ -153,6 +128,49 @@ def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.repartition("_row").groupBy("_row").agg(*sql.named(**ranks)).drop("_row")
 
 
+@dataclass(frozen=True)
+class _RankCells:
+    """The pieces in which stacked values are ranked: one per column, range and salt.
+
+    A value that is frequent enough to overload a task gets a range to itself, with one salt for
+    each range that it would fill. Its rank follows from the counts alone. Other ranges have a
+    single salt.
+    """
+
+    edges: Sequence[float]
+    salts: Column
+    cell: str
+
+    @classmethod
+    def fit(cls, values: DataFrame, n_columns: int) -> "_RankCells":
+        cuts = Counter(range_cuts(values, "_value"))
+        just_above = (math.nextafter(cut, math.inf) for cut, times in cuts.items() if times > 1)
+        edges = sorted({*cuts, *just_above})
+        salts = sql.constant([1, *(cuts.get(edge, 1) for edge in edges)], "array<int>")
+        cell = f"(bigint(_range) * {n_columns} + _position) * {_MAX_RANGES} + _salt AS _cell"
+        return cls(edges, F.get(salts, "_range"), cell)
+
+    def assign(self, values: DataFrame) -> DataFrame:
+        """Add each value's ``_cell``."""
+        salted = with_range(values, "_value", self.edges).withColumn(
+            "_salt", F.pmod("_row", self.salts)
+        )
+        return salted.selectExpr(*values.columns, self.cell)
+
+    def offsets(self, values: DataFrame) -> DataFrame:
+        """Per ``_cell``: the ``offset`` of its ranks, and the ``shared`` rank if it is salted."""
+        in_column = "PARTITION BY _position"
+        below = f"sum(n) OVER ({in_column} ORDER BY _range) - n"
+        return (
+            with_range(values, "_value", self.edges)
+            .groupBy("_position", "_range")
+            .agg(*sql.named(n="count(*)"), self.salts.alias("salts"))
+            .selectExpr("*", f"{below} - (sum(n) OVER ({in_column}) + 1) / 2 AS offset")
+            .selectExpr("*", "explode(sequence(0, salts - 1)) AS _salt")
+            .selectExpr(self.cell, "offset", "IF(salts > 1, (n + 1) / 2, NULL) AS shared")
+        )
+
+
 def with_row_number(df: DataFrame, order: Sequence[Column | str], output: str) -> DataFrame:
     """Number all rows from 0 in an order without ties, by a distributed sort."""
     ordered = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tabsmith.functions import sql
 
@@ -12,6 +13,8 @@ from tabsmith.functions import sql
 MIN_HOT_ROWS = 20_000
 # Counting this share of the rows tells such a key's size to within a few percent.
 _COUNTED_SHARE = 0.02
+# Salts are hashed to tasks, so it takes many per task to load them evenly.
+_MIN_SALTS = 512
 
 
 @dataclass(frozen=True)
@@ -66,16 +69,15 @@ def lookup(
     """Add the other columns of ``table``, which has one row per key, to every one of ``rows``.
 
     Spark broadcasts a table that is small enough. A larger one is joined by shuffle; then the rows
-    of hot keys are salted with their input partition, and only the table's few hot rows are copied
-    to every salt. That salt spreads even identical rows, and is the same when a task is retried.
+    of hot keys are salted, and only the table's few hot rows are copied to every salt.
     """
     equals = "<=>" if match_nulls else "="
     keys = {f"_key_{index}": sql.name(column) for index, column in enumerate(on)}
     conditions = [f"{column} {equals} {alias}" for alias, column in keys.items()]
 
     if not fits_broadcast(table) and (hot := find_hot_keys(rows, on)):
-        salts = 4 * parallelism(rows.sparkSession)
-        salt = f"IF({hot.predicate}, pmod(spark_partition_id(), {salts}), 0)"
+        salts = max(4 * parallelism(rows.sparkSession), _MIN_SALTS)
+        salt = f"IF({hot.predicate}, pmod({_salt_source(rows, on)}, {salts}), 0)"
         every_salt = f"explode(sequence(0, IF({hot.predicate}, {salts - 1}, 0)))"
         rows = rows.selectExpr("*", f"{salt} AS _row_salt")
         table = table.selectExpr("*", f"{every_salt} AS _table_salt")
@@ -86,5 +88,14 @@ def lookup(
     return joined.drop(*keys, "_row_salt", "_table_salt")
 
 
+def _salt_source(rows: DataFrame, on: Sequence[str]) -> str:
+    """A hash that varies among a key's rows but, unlike ``rand()``, not with their order.
+
+    One further column tells most rows apart, and the input partition spreads identical ones.
+    """
+    plain = [f.name for f in rows.schema if f.name not in on and isinstance(f.dataType, AtomicType)]
+    return f"xxhash64({', '.join(['spark_partition_id()', *sql.names(plain[:1])])})"
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(sql.names(columns))})"

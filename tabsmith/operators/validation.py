@@ -169,4 +169,4 @@ def _scorecard(predictions: DataFrame, label: str, score: str, by: Sequence[str]
 
 
 def _ranking_column(classifier: Classifier) -> str:
-    return "probability" if classifier.model.hasParam("probabilityCol") else "margin"
+    return "probability" if classifier.gives_probability else "margin"

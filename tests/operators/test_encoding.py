@@ -38,9 +38,11 @@ def test_vectors_equal_those_of_the_stock_spark_stages(spark):
     assert encoding.slot_names(expected) == ["scaled_0", "scaled_1", "f", "dummy_b", "dummy_a"]
 
 
-@pytest.mark.parametrize("max_dense", [0, 64])
-def test_every_form_of_the_features_agrees(spark, monkeypatch, max_dense):
-    monkeypatch.setattr(encoding, "MAX_DENSE", max_dense)
+@pytest.mark.parametrize("counts_as_wide", [False, True])
+def test_every_form_of_the_features_agrees(spark, monkeypatch, counts_as_wide):
+    if counts_as_wide:
+        monkeypatch.setattr(encoding, "MAX_DENSE", 0)
+        monkeypatch.setattr(categories, "MAX_SEARCHED", 0)
     fitted = FeatureEncoder(PREDICTORS, "minmax").fit(small_frame(spark, ROWS, SCHEMA))
     rows = [("a", 1.0, 0.0, True), ("c", 7.0, 7.0, False), ("new", 4.0, 7.0, False)]
     new = small_frame(spark, [*rows, (None, 1.0, 1.0, True), ("a", np.nan, 1.0, True)], SCHEMA)

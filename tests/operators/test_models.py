@@ -14,6 +14,15 @@ from tabsmith.operators.validation import cross_validate, train_and_evaluate
 from tests.compare import assert_same_rows
 
 PREDICTORS = Predictors(numerical=["the.noise", "the signal"])
+ESTIMATORS = {
+    "logistic": estimators.logistic,
+    "multinomial": lambda: estimators.logistic(multinomial=True),
+    "boosted": lambda: estimators.boosted_trees(trees=2, depth=1),
+    "perceptron": lambda: estimators.Perceptron(iterations=10),
+    "one_vs_rest": lambda: estimators.one_vs_rest(estimators.decision_tree()),
+    "support_vectors": lambda: LinearSVC(maxIter=5, featuresCol="other", labelCol="names"),
+    "naive_bayes": lambda: NaiveBayes(modelType="gaussian"),
+}
 
 
 @pytest.fixture
@@ -42,21 +51,10 @@ def test_test_rows_leave_the_encoding_unchanged(table):
     assert first.select("features").collect() == second.select("features").collect()
 
 
-@pytest.mark.parametrize(
-    "estimator",
-    [
-        estimators.logistic,
-        lambda: estimators.logistic(multinomial=True),
-        lambda: estimators.boosted_trees(trees=2, depth=1),
-        lambda: estimators.Perceptron(iterations=10),
-        lambda: estimators.one_vs_rest(estimators.decision_tree()),
-        lambda: LinearSVC(maxIter=5, featuresCol="other", labelCol="names"),
-        lambda: NaiveBayes(modelType="gaussian"),
-    ],
-)
-def test_any_classifier_is_trained_judged_and_stored(table, tmp_path, estimator):
+@pytest.mark.parametrize("name", ESTIMATORS)
+def test_any_classifier_is_trained_evaluated_and_stored(table, tmp_path, name):
     data = split_sides(assign_split(table.withColumn("won", F.expr("label = 1")), ["id"]))
-    evaluation = train_and_evaluate(data, PREDICTORS, estimator(), "model", label="won")
+    evaluation = train_and_evaluate(data, PREDICTORS, ESTIMATORS[name](), name, label="won")
     card = evaluation.metrics().first()
     assert (card.roc_auc, card.pr_auc, card.f1, card.accuracy) == (1, 1, 1, 1)
     assert card.n + evaluation.classifier.n_train == 400
@@ -79,6 +77,16 @@ def test_arithmetic_scoring_equals_the_models_own(table):
     )
 
 
+def test_a_forest_is_the_same_when_a_partition_comes_back_in_another_order(spark, monkeypatch):
+    monkeypatch.setattr("tabsmith.operators.classifier.ROWS_PER_TASK", 1)
+    rows = spark.range(0, 400, 1, 2).selectExpr("id", "pmod(hash(id), 2) AS label")
+    first, second = (
+        fit_classifier(train, Predictors(["id"]), estimators.random_forest(trees=3)).score(rows)
+        for train in (rows, rows.sortWithinPartitions(F.desc("id")).checkpoint())
+    )
+    assert first.collect() == second.collect()
+
+
 def test_classes_need_not_be_consecutive(table):
     rows = table.withColumn("label", F.expr("IF(label = 1, 40, `the.noise` - 5)"))
     classes = observed_classes(rows, "label")
@@ -87,6 +95,12 @@ def test_classes_need_not_be_consecutive(table):
     assert tree.score(rows).where("prediction = label").count() == 400
 
 
+def test_a_threshold_needs_probabilities(table):
+    classifier = fit_classifier(table, PREDICTORS, LinearSVC(maxIter=1))
+    with pytest.raises(ValueError, match="probabilities"):
+        classifier.score(table, threshold=0.3)
+
+
 def test_training_needs_rows(table):
     with pytest.raises(ValueError, match="no complete, labelled rows"):
         fit_classifier(table.where("id < 0"), PREDICTORS, estimators.logistic())

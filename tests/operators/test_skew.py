@@ -52,6 +52,16 @@ def test_a_salted_lookup_is_whole_and_even(spark, lopsided, match_nulls):
     assert np.bincount([row.task for row in rows]).max() < ROWS / 4
 
 
+@pytest.mark.parametrize(("partitions", "payment"), [(1, "id"), (64, "0L")])
+@pytest.mark.usefixtures("no_broadcast", "fixed_partitions")
+def test_one_key_is_spread_from_a_single_partition_or_as_copies(spark, partitions, payment):
+    numbered = spark.range(0, ROWS, 1, partitions)
+    rows = numbered.selectExpr(f"{payment} AS payment", f"id div {ROWS} AS key")
+    joined = skew.lookup(rows, small_frame(spark, [(0, "a")], "key bigint, name string"), ["key"])
+    loads = dict(joined.groupBy(F.spark_partition_id()).agg(F.count("name")).collect())
+    assert sum(loads.values()) == ROWS and max(loads.values()) < ROWS / 3
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals(lopsided, no_broadcast, descending):
     totals = ordering.running_totals(lopsided, "x", {"n": "count(*)"}, ["key"], descending)
