@@ -30,8 +30,9 @@ Features = Predictors | FeatureEncoding | None
 BINARY = (0, 1)
 # A label with more values than this is taken for a mistake, such as an id.
 MAX_CLASSES = 10_000
-# With fewer rows than this, a task of an iterative fit costs more to schedule than to run.
-ROWS_PER_TASK = 25_000
+# A smaller task of a fit costs more to schedule than to run, and a larger one is hard to cache.
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 2_000_000
 # A logistic model is written out as arithmetic if it has no more predictors than this.
 _MAX_TERMS = 100
 
@@ -235,10 +236,14 @@ def fit_classifier(
 
 
 def _spread(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Deal a small training set evenly to the few tasks it needs; leave a large one as it is."""
+    """Deal the rows evenly to one wave of tasks, as each pass of a fit waits for the slowest.
+
+    A larger set takes many waves, which even out without a shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(n_rows / ROWS_PER_TASK)
-    return rows if tasks > 4 * cores else rows.repartition(min(tasks, cores))
+    if n_rows > cores * MAX_ROWS_PER_TASK:
+        return rows
+    return rows.repartition(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores))
 
 
 def _settings(stage: Estimator | Model, **values: str) -> dict:

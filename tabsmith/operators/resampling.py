@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
 from tabsmith.functions.draws import random_bits, unit_interval
+from tabsmith.operators.splitting import SEED
 
 # The number of an extra subsample that takes every row.
 _EVERYTHING = -1
@@ -25,7 +26,7 @@ class Subsamples:
     key: Sequence[str]
     fraction: float = 0.1
     replicates: int = 50
-    seed: int = 2021
+    seed: int = SEED
 
     def __post_init__(self) -> None:
         if not 0 < self.fraction <= 1 or self.replicates < 1:

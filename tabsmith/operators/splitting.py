@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabsmith.functions import sql
 from tabsmith.functions.draws import uniform
 
+# The default seed of every split, fold, subsample, permutation and model.
 SEED = 2021
 
 

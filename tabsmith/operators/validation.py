@@ -155,7 +155,10 @@ def cross_validate(
     seed: int = SEED,
     label: str = "label",
 ) -> CrossValidation:
-    """Deal the labelled, complete rows into folds by key, and fit encoding and model for each."""
+    """Deal the labelled, complete rows into folds by key, and fit encoding and model for each.
+
+    Every fold reads ``df`` again, so ``materialize`` it first if it is more than a scan.
+    """
     rows = assign_folds(labelled_rows(df, label).where(predictors.complete), key, folds, seed)
     pairs = fold_pairs(rows, folds)
     fits = [partial(fit_classifier, pair.train, predictors, estimator, label) for pair in pairs]

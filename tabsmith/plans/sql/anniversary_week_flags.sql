@@ -1,6 +1,6 @@
 -- In which of the five weeks before the payer's next birthday each payment was made.
 WITH birthdays AS (
-    SELECT payments.*, segment, tenure_months, birthdate,
+    SELECT payments.*, birthdate,
            (birthdate + to_years(year(datestamp) - year(birthdate)))::DATE AS this_year,
            (birthdate + to_years(year(datestamp) - year(birthdate) + 1))::DATE AS next_year
     FROM payments LEFT JOIN parties USING (prty_id)

@@ -1,6 +1,6 @@
 -- Spending and label rate per segment and week before the payer's birthday.
 WITH birthdays AS (
-    SELECT payments.*, segment, tenure_months, birthdate,
+    SELECT payments.*, segment, birthdate,
            (birthdate + to_years(year(datestamp) - year(birthdate)))::DATE AS this_year,
            (birthdate + to_years(year(datestamp) - year(birthdate) + 1))::DATE AS next_year
     FROM payments LEFT JOIN parties USING (prty_id)

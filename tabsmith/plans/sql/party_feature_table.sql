@@ -1,6 +1,6 @@
 -- Payment features rolled up to one row per party.
 WITH birthdays AS (
-    SELECT payments.*, segment, tenure_months, birthdate,
+    SELECT payments.*, birthdate,
            (birthdate + to_years(year(datestamp) - year(birthdate)))::DATE AS this_year,
            (birthdate + to_years(year(datestamp) - year(birthdate) + 1))::DATE AS next_year
     FROM payments LEFT JOIN parties USING (prty_id)

@@ -78,7 +78,7 @@ def test_arithmetic_scoring_equals_the_models_own(table):
 
 
 def test_a_forest_is_the_same_when_a_partition_comes_back_in_another_order(spark, monkeypatch):
-    monkeypatch.setattr("tabsmith.operators.classifier.ROWS_PER_TASK", 1)
+    monkeypatch.setattr("tabsmith.operators.classifier.MAX_ROWS_PER_TASK", 1)
     rows = spark.range(0, 400, 1, 2).selectExpr("id", "pmod(hash(id), 2) AS label")
     first, second = (
         fit_classifier(train, Predictors(["id"]), estimators.random_forest(trees=3)).score(rows)
