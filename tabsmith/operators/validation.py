@@ -133,17 +133,19 @@ class CrossValidation:
         scored = materialize(self.scores().select(sql.name(self.label), "probability"))
         return best_f1_threshold(scored, self.label, "probability").first().threshold
 
-    def report(self, threshold: float | None = None) -> DataFrame:
-        """``metric, per_fold, mean, stddev`` for F1 and both areas; the population deviation."""
-        metrics = "stack(3, 'f1', f1, 'roc_auc', roc_auc, 'pr_auc', pr_auc) AS (metric, value)"
-        by_fold = "map_from_entries(collect_list(struct(fold, value)))"
-        in_order = f"transform(sequence(0, {len(self.pairs) - 1}), k -> {by_fold}[k])"
-        return (
-            self.fold_metrics(threshold)
-            .selectExpr("fold", metrics)
-            .groupBy("metric")
-            .agg(*sql.named(per_fold=in_order, mean="avg(value)", stddev="stddev_pop(value)"))
-        )
+
+def across_folds(fold_metrics: DataFrame) -> DataFrame:
+    """From a scorecard per ``fold``: ``metric, per_fold, mean, stddev`` of F1 and both areas.
+
+    The deviation is the population form.
+    """
+    metrics = "stack(3, 'f1', f1, 'roc_auc', roc_auc, 'pr_auc', pr_auc) AS (metric, value)"
+    per_fold = "map_from_entries(sort_array(collect_list(struct(fold, value))))"
+    return (
+        fold_metrics.selectExpr("fold", metrics)
+        .groupBy("metric")
+        .agg(*sql.named(per_fold=per_fold, mean="avg(value)", stddev="stddev_pop(value)"))
+    )
 
 
 def cross_validate(

@@ -11,6 +11,7 @@ from tabsmith.functions import sql
 from tabsmith.operators import estimators, metrics, validation
 from tabsmith.operators.classifier import Classifier, fit_classifier, observed_classes
 from tabsmith.operators.cleaning import Cleaner
+from tabsmith.operators.curves import scorecard
 from tabsmith.operators.encoding import Predictors
 from tabsmith.operators.importance import coefficient_importance
 from tabsmith.operators.splitting import assign_split, split_sides
@@ -24,6 +25,7 @@ from tabsmith.plans.bank import (
     with_party,
 )
 from tabsmith.plans.outputs import deliver, job_folder, report, store
+from tabsmith.sources.storage import materialize
 from tabsmith.sources.tables import read_table
 from tabsmith.sources.versions import Table
 
@@ -116,9 +118,10 @@ def _holdout_scores(
         payments_by_period(spark, data_dir), PAYMENT_PREDICTORS, estimator, name, threshold
     )
     deliver(spark, output_dir, classifier=evaluation.classifier)
-    report(spark, output_dir, metrics=evaluation.metrics())
-    decisions = ["prediction"] if threshold is None else ["prediction", "predicted"]
-    return evaluation.predictions.select("payment_id", "label", "probability", *decisions)
+    columns = ["payment_id", "label", "probability", "prediction", "predicted"]
+    scores = materialize(evaluation.predictions.select(*columns))
+    report(spark, output_dir, metrics=scorecard(scores, "label", "probability", "predicted"))
+    return scores.drop("predicted") if threshold is None else scores
 
 
 def compare_classifiers(
@@ -156,8 +159,11 @@ def out_of_fold_scores(
     folds = validation.cross_validate(
         payments, PAYMENT_PREDICTORS, estimators.logistic(), PAYMENT_KEY
     )
-    report(spark, output_dir, metrics=folds.report())
-    return folds.scores().select("payment_id", "label", "fold", "probability")
+    columns = ["payment_id", "label", "fold", "probability", "prediction"]
+    scores = materialize(folds.scores().select(*columns))
+    per_fold = scorecard(scores, score="probability", by=["fold"])
+    report(spark, output_dir, metrics=validation.across_folds(per_fold))
+    return scores.drop("prediction")
 
 
 def tuned_threshold_evaluation(

@@ -11,7 +11,7 @@ from tests import made_up_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(cores=8, settings={"spark.driver.memory": "6g"})
+    session = get_session(cores=8, settings={"spark.driver.memory": "3g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

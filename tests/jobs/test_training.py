@@ -114,7 +114,7 @@ def test_out_of_fold_scores(spark, varied_bank, tmp_path):
         f1_scores.append(brute_force.rates(own.label, own.probability > 0.5)["f1"])
     report = {row.metric: row for row in Table(spark, tmp_path / "metrics").read().collect()}
     assert set(report) == {"f1", "roc_auc", "pr_auc"}
-    assert report["f1"].per_fold == pytest.approx(f1_scores)
+    assert report["f1"].per_fold == pytest.approx(dict(enumerate(f1_scores)))
     assert report["f1"][2:] == pytest.approx((np.mean(f1_scores), np.std(f1_scores)))
 
 

@@ -95,6 +95,14 @@ def test_classes_need_not_be_consecutive(table):
     assert tree.score(rows).where("prediction = label").count() == 400
 
 
+def test_a_model_learns_from_more_levels_than_are_listed(spark):
+    rows = spark.range(36_000).selectExpr("string(id % 12000) AS shop", "id % 2 AS label")
+    classifier = fit_classifier(rows, Predictors(categorical=["shop"]), estimators.logistic(1e-7))
+    [(_, baseline, permuted)] = importance.permutation_scores(classifier, rows).collect()
+    assert classifier.encoding.size == 11_999
+    assert (baseline, permuted) == pytest.approx((1, 0.5), abs=0.02)
+
+
 def test_a_threshold_needs_probabilities(table):
     classifier = fit_classifier(table, PREDICTORS, LinearSVC(maxIter=1))
     with pytest.raises(ValueError, match="probabilities"):
@@ -117,6 +125,7 @@ def test_names_stay_aligned_with_a_sparse_coefficient_matrix(table):
 
 def test_shuffling_noise_changes_nothing_and_shuffling_the_signal_halves_f1(table):
     folds = cross_validate(table, PREDICTORS, estimators.decision_tree(), ["id"])
+    assert sorted(folds.fold_metrics().select("fold", "f1").collect()) == [(0, 1), (1, 1), (2, 1)]
     signal, noise = importance.cv_permutation_importance(folds, threshold=0.9).collect()
     assert noise == ("the.noise", 1, 0, 3, 2)
     assert signal.importance_mean == pytest.approx(2, abs=0.25)
