@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model, classification
-from pyspark.ml.classification import LogisticRegressionModel, OneVsRestModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, OneVsRestModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -181,8 +181,13 @@ class TrainingSet:
 
     def fit(self, estimator: Estimator) -> Classifier:
         """Train one classifier."""
+        examples = self.examples
+        is_logistic = isinstance(estimator, LogisticRegression)
+        if is_logistic and len(self.classes) <= 2 and estimator.getFamily() != "multinomial":
+            # Told of two classes by the label's metadata, this fit takes a constant 0 for a 1.
+            examples = examples.selectExpr("features", "label + 0 AS label")
         settings = _settings(estimator, featuresCol="features", labelCol="label")
-        model = estimator.fit(self.examples, settings)
+        model = estimator.fit(examples, settings)
         return Classifier(self.encoding, model, self.classes, self.n_rows)
 
     def restricted(self, predictors: Predictors) -> "TrainingSet":

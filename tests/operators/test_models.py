@@ -103,6 +103,14 @@ def test_a_model_learns_from_more_levels_than_are_listed(spark):
     assert (baseline, permuted) == pytest.approx((1, 0.5), abs=0.02)
 
 
+@pytest.mark.parametrize("label", [0, 1])
+@pytest.mark.parametrize("name", ["logistic", "multinomial", "one_vs_rest"])
+def test_a_constant_label_is_what_gets_predicted(table, name, label):
+    rows = table.withColumn("label", F.lit(label))
+    scored = fit_classifier(rows, PREDICTORS, ESTIMATORS[name]()).score(rows)
+    assert {row.prediction for row in scored.collect()} == {label}
+
+
 def test_a_threshold_needs_probabilities(table):
     classifier = fit_classifier(table, PREDICTORS, LinearSVC(maxIter=1))
     with pytest.raises(ValueError, match="probabilities"):
