@@ -34,6 +34,12 @@ def odd_bank(tmp_path_factory):
     return made_up_tables.write(tmp_path_factory.mktemp("odd"), made_up_tables.odd_rows())
 
 
+@pytest.fixture(scope="session")
+def extreme_bank(tmp_path_factory):
+    """Small tables with many categories, and numbers of extreme sizes."""
+    return made_up_tables.write(tmp_path_factory.mktemp("extreme"), made_up_tables.extreme_rows())
+
+
 @pytest.fixture(scope="session")
 def constant_bank(tmp_path_factory):
     """Tables in which every column is constant or missing."""

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, run_sql
 
 SQL = catalog.equivalent_sql()
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
-# A session as it might be on a cluster: nothing is small enough to broadcast.
+# Nothing is small enough to broadcast, and settings that must not matter are changed.
 UNUSUAL_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.ansi.enabled": "false",
@@ -21,6 +21,7 @@ CASES = {
     "supplied": ("bank", {}),
     "odd": ("odd_bank", {}),
     "odd-salted": ("odd_bank", UNUSUAL_SESSION),
+    "extreme": ("extreme_bank", {}),
     "constant": ("constant_bank", {}),
     "empty": ("empty_bank", {}),
 }

@@ -167,6 +167,31 @@ def odd_rows() -> dict[str, list[dict]]:
     }
 
 
+def extreme_rows() -> dict[str, list[dict]]:
+    """The odd rows with many categories and models, and with huge and tiny numbers."""
+    tables = odd_rows()
+
+    def times(value, factor):
+        return None if value is None else value * factor
+
+    return tables | {
+        "payments": [
+            row
+            | {
+                "channel": f"channel {row['payment_id'] ** 2 % 211}",
+                "fee": times(row["fee"], 1e-120),
+                "distance_km": times(row["distance_km"], 1e120),
+            }
+            for row in tables["payments"]
+        ],
+        "parties": [row | {"segment": str(row["prty_id"] % 90)} for row in tables["parties"]],
+        "offer_scores": [
+            row | {"model_identifier": f"model {row['score_id'] % 150}"}
+            for row in tables["offer_scores"]
+        ],
+    }
+
+
 def constant_rows() -> dict[str, list[dict]]:
     """Copies of a single row, so that nothing has any spread."""
     day, moment = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1)
