@@ -13,7 +13,15 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StructField,
+    StructType,
+)
 
 
 def name(column: str) -> str:
@@ -91,3 +99,23 @@ def is_missing(field: StructField) -> str:
     if isinstance(field.dataType, (DoubleType, FloatType)):
         return f"({column} IS NULL OR isnan({column}))"
     return f"({column} IS NULL)"
+
+
+def comparable(field: StructField) -> str:
+    """The value in a form that can be hashed and sorted: every map becomes its sorted entries."""
+    return _without_maps(name(field.name), field.dataType)
+
+
+def _without_maps(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return f"sort_array({_without_maps(f'map_entries({value})', ArrayType(entry))})"
+    if isinstance(data_type, ArrayType):
+        element = _without_maps("_element", data_type.elementType)
+        return value if element == "_element" else f"transform({value}, _element -> {element})"
+    if isinstance(data_type, StructType):
+        fields = {f"{value}.{name(field.name)}": field.dataType for field in data_type}
+        converted = [_without_maps(*field) for field in fields.items()]
+        if converted != list(fields):
+            return f"IF({value} IS NULL, NULL, struct({', '.join(converted)}))"
+    return value

@@ -15,6 +15,8 @@ MIN_HOT_ROWS = 20_000
 _COUNTED_SHARE = 0.02
 # Salts are hashed to tasks, so it takes many per task to load them evenly.
 _MIN_SALTS = 512
+# The copies of one row that a single task numbers.
+COPIES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,25 @@ def lookup(
     return joined.drop(*keys, "_row_salt", "_table_salt")
 
 
+def number_copies(df: DataFrame, output: str) -> DataFrame:
+    """Add a number from 0 that tells identical rows apart, so that they can be placed separately.
+
+    They are counted, which needs no task to receive them all, and then written out again. A row
+    with very many copies is written out by many tasks.
+    """
+    counted = df.groupBy(*sql.names(df.columns)).agg(*sql.named(_last="count(*) - 1"))
+    first_copies = counted.selectExpr("*", "0L AS _first")
+    further_copies = (
+        counted.where(f"_last >= {COPIES_PER_TASK}")
+        .selectExpr("*", f"explode(sequence({COPIES_PER_TASK}L, _last, {COPIES_PER_TASK})) _first")
+        .repartition(parallelism(df.sparkSession))
+    )
+    copies = f"sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _last))"
+    return first_copies.union(further_copies).selectExpr(
+        "* EXCEPT (_first, _last)", f"explode({copies}) AS {sql.name(output)}"
+    )
+
+
 def _salt_source(rows: DataFrame, on: Sequence[str]) -> str:
     """A hash that varies among a key's rows but, unlike ``rand()``, not with their order.
 

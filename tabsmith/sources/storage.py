@@ -29,19 +29,33 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "tabsmith", *parts])
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that all executors share, and that goes when the application ends."""
+    folder = shared_folder(spark, "scratch", uuid.uuid4().hex)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table, which lasts until the application ends.
 
     Unlike a cache, the table survives lost executors, and it tells the optimizer its true size.
     """
     spark = df.sparkSession
-    folder = shared_folder(spark, "scratch", uuid.uuid4().hex)
+    folder = f"{scratch_folder(spark)}/table"
     df.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file that lasts until the application ends, and return where it is."""
+    location = f"{scratch_folder(spark)}/{name}"
+    _write_file(spark, location, content)
+    return location
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` while the block runs. A cache that the caller already holds is left alone."""
@@ -68,12 +82,7 @@ def small_frame(
 
 def write_document(spark: SparkSession, location: str, document: Any) -> None:
     """Write a new JSON file on any file system that Spark can reach."""
-    file_system, path = _locate(spark, location)
-    stream = file_system.create(path, False)
-    try:
-        stream.write(json.dumps(document).encode())
-    finally:
-        stream.close()
+    _write_file(spark, location, json.dumps(document).encode())
 
 
 def read_document(spark: SparkSession, location: str) -> Any:
@@ -86,6 +95,14 @@ def read_document(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full URI."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        file_system.mkdirs(path)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -107,6 +124,15 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getFileCount() - marked
 
 
+def _write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
