@@ -26,9 +26,9 @@ from tabsmith.operators.skew import lookup
 # For each measure, how far below and above the median is always accepted; None sets no limit.
 MARGINS = MappingProxyType(
     {
-        "chars_per_token": (0.5, 1.0),
+        "chars_per_token": (0.2, 1.0),
         "byte_share": (None, 0.05),
-        "token_entropy": (2.0, None),
+        "token_entropy": (1.2, None),
     }
 )
 
@@ -101,7 +101,8 @@ class Bands:
         """Accept the median plus or minus so many interquartile ranges, or the margin if wider.
 
         All rows that pass the base rules count, but equal measures only once, so that a text with
-        many copies cannot draw a band around itself. Groups under ``min_texts`` get no band.
+        many copies cannot draw a band around itself. Groups under ``min_texts`` get no band. That
+        of a whole script has to suit languages that were hardly seen, and is twice as wide.
         """
         texts = measured.where("NOT base_failed").select("script", "lang", *margins).distinct()
         values = ", ".join(
@@ -113,8 +114,8 @@ class Bands:
         quartiles = {f"q{q}": f"min(IF(4 * through >= {q} * total, value, NULL))" for q in (1, 2, 3)}
         reach = f"{sql.number(spreads)} * (q3 - q1)"
         band = f"""named_struct(
-            'low', q2 - IF(below < {reach}, {reach}, below),
-            'high', q2 + IF(above < {reach}, {reach}, above))"""
+            'low', q2 - IF(below < {reach}, {reach}, below) * IF(lang IS NULL, 2, 1),
+            'high', q2 + IF(above < {reach}, {reach}, above) * IF(lang IS NULL, 2, 1))"""
         table = (
             texts.withColumn("lang", F.expr("explode(array_distinct(array(lang, NULL)))"))
             .selectExpr("*", f"stack({len(margins)}, {values}) AS (measure, value, below, above)")

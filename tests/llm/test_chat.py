@@ -4,6 +4,7 @@ import random
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tabsmith.llm.chat import Message, Template, as_events, format_conversations, unescape
 from tabsmith.llm.corpus import SCHEMAS
@@ -73,7 +74,8 @@ def test_nulls_ties_and_repeated_rows_are_all_turns(spark):
         (None, 0, "assistant", ""),
     ]
     events = as_events(small_frame(spark, turns, SCHEMAS["conversations"]))
-    assert conversations(made_up.with_clashes(events, "section", "formatted")) == {
+    extras = {name: F.lit("mine") for name in ("section", "part", "n_turns", "formatted")}
+    assert conversations(events.withColumns(extras)) == {
         1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],
         None: [("assistant", "")],
     }
