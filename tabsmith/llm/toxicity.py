@@ -5,11 +5,11 @@ logistic model scores each sentence, and the document's score is their noisy-or:
 probability that all are harmless. Fitting that score to the labels teaches the sentence model.
 
 A sentence's features are its terms (runs of letters and digits, in lower case) and their first few
-bytes, which lets a stem be learned from some of its forms. Weights are never negative, so that no
-amount of harmless text can hide an insult.
+bytes, which lets a stem be learned from some of its forms. Weights are never negative, and a
+sentence without any scores 0, so no amount of harmless text can hide an insult or add up to one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -23,27 +23,30 @@ from pyspark.sql import functions as F
 from tabsmith.functions.draws import random_bits
 from tabsmith.llm.corpus import settle, text_or_empty
 from tabsmith.llm.words import FIRST_BYTES, Spans, Texts, bounds_of, mix, octets, owners, places, sums
-from tabsmith.llm.workers import Columns, text_slices, with_computed
+from tabsmith.llm.workers import Columns, runs_of, text_slices, with_computed
 from tabsmith.operators.splitting import SEED
 from tabsmith.sources.storage import read_document, write_document
 
 _PREFIX_BYTES = range(4, 9)
-# A feature is a candidate if toxic texts use it this often, and at this many times the others' rate.
-_MIN_USES = 3
+# A feature is a candidate if so many toxic texts use it, at this many times the others' rate.
+_MIN_TEXTS = 3
 _MIN_RATIO = 2
-# The share of documents that training assumes to be labelled toxic for no reason in their text.
-_LEAK = 1e-3
+# A sentence's log-odds are this plus the weights of its features.
+_PRIOR_LOG_ODDS = -8.0
+# The share of a toxic text's sentences that each step hides. Without that, an insult that always
+# comes with another would never have to be learned.
+_HIDDEN = 0.3
+_MIN_LEAK = 0.005
 _SCORES = """
     score double, predicted int, offending array<struct<start: int, end: int, score: double>>"""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are the ``bias`` plus the ``weights`` of its hashed ``features``."""
+    """The hashed ``features`` that speak against a sentence, and their ``weights``."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
     @classmethod
     def fit(
@@ -52,21 +55,22 @@ class ToxicityModel:
         labels: DataFrame,
         max_documents: int = 20_000,
         max_bytes: int = 32_000_000,
-        penalty: float = 0.1,
-        steps: int = 200,
+        penalty: float = 0.05,
+        steps: int = 300,
         seed: int = SEED,
     ) -> "ToxicityModel":
         """Learn from the documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
         Training uses a seeded sample of at most ``max_documents`` whole texts with ``max_bytes``
         in all. Equal texts count once, as toxic if any of their labels says so. ``penalty`` is the
-        cost of a unit of weight, in nats. Without a toxic example, every score is near 0.
+        cost in nats of a unit of weight, and is higher for features that may be telling by chance.
+        Without examples of both kinds, every score is 0.
         """
         sample = _labelled_sample(docs, labels, max_documents, max_bytes, seed)
         toxic = sample["toxic"].to_numpy().astype(bool)
-        if not toxic.any():
-            return cls(np.zeros(0, np.uint64), np.zeros(0), -40.0)
-        return _train(sample["text"].combine_chunks(), toxic, penalty, steps)
+        if toxic.all() or not toxic.any():
+            return cls(np.zeros(0, np.uint64), np.zeros(0))
+        return _train(sample["text"].combine_chunks(), toxic, penalty, steps, seed)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, ``predicted`` (1 from a score of 0.5) and the ``offending`` sentences.
@@ -79,19 +83,18 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the model to a new JSON file."""
-        weights = list(zip(self.features.tolist(), self.weights.tolist()))
-        write_document(spark, location, {"bias": self.bias, "weights": weights})
+        write_document(spark, location, list(zip(self.features.tolist(), self.weights.tolist())))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
         """Read what ``save`` wrote."""
-        stored = read_document(spark, location)
-        weights = dict(stored["weights"])
-        return cls(np.array([*weights], np.uint64), np.array([*weights.values()]), stored["bias"])
+        weights = dict(read_document(spark, location))
+        return cls(np.array([*weights], np.uint64), np.array([*weights.values()]))
 
     def _score(self, texts: pa.Array) -> Columns:
         bags = _Terms.of(texts).bags(self.features)
-        hazards = np.logaddexp(0, bags.log_odds(self.weights, self.bias))
+        evidence = np.bincount(bags.sentence, self.weights[bags.feature], bags.bounds[-1])
+        hazards = _hazards(evidence)
         sentence_scores, scores = -np.expm1(-hazards), -np.expm1(-sums(hazards, bags.bounds))
 
         text = owners(np.diff(bags.bounds))
@@ -122,9 +125,6 @@ class _Bags(NamedTuple):
             bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
         )
 
-    def log_odds(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        return bias + np.bincount(self.sentence, weights[self.feature], self.bounds[-1])
-
 
 class _Terms(NamedTuple):
     """Each use of a ``term`` in a ``sentence``, and a row of ``features`` per term, 0 for none."""
@@ -153,15 +153,11 @@ class _Terms(NamedTuple):
         feature = found[found >= 0][places(counts, firsts)]
         return _Bags(np.repeat(self.sentence, counts), feature, self.bounds)
 
-    def uses(self, toxic: np.ndarray) -> pa.Table:
-        """How often toxic and ``harmless`` texts use each ``feature``, not yet added up."""
-        in_toxic = np.repeat(toxic, np.diff(self.bounds))[self.sentence]
-        term, _ = np.nonzero(self.features)
-        counts = {
-            name: np.bincount(self.term[chosen], minlength=len(self.features))[term]
-            for name, chosen in (("toxic", in_toxic), ("harmless", ~in_toxic))
-        }
-        return pa.table({"feature": self.features[self.features > 0], **counts})
+    def by_text(self) -> np.ndarray:
+        """Every feature, once for each text that has it."""
+        text = owners(np.diff(self.bounds))[self.sentence]
+        found = [np.unique(self.features[self.term[uses]]) for uses in runs_of(text)]
+        return np.concatenate([np.zeros(0, np.uint64), *found])
 
 
 def _valid_text() -> Column:
@@ -227,38 +223,66 @@ def _labelled_sample(
     return sample.sort_by("draw")
 
 
-def _candidates(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The features that toxic texts favour. Others could not gain a positive weight of any size."""
-    totals = []
-    for rows in text_slices(texts):
-        uses = pa.concat_tables([*totals, _Terms.of(texts[rows]).uses(toxic[rows])])
-        added = uses.group_by("feature", False).aggregate([("toxic", "sum"), ("harmless", "sum")])
-        totals = [added.rename_columns(uses.column_names)]
-    feature, in_toxic, in_harmless = (column.to_numpy() for column in totals[0].columns)
-    favoured = in_toxic * in_harmless.sum() >= _MIN_RATIO * in_harmless * in_toxic.sum()
-    return np.sort(feature[favoured & (in_toxic >= _MIN_USES)])
+def _sliced_terms(texts: pa.Array) -> Iterator[_Terms]:
+    return (_Terms.of(texts[rows]) for rows in text_slices(texts))
 
 
-def _train(texts: pa.Array, toxic: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
-    """Minimize the documents' log loss plus the penalty, by Adam steps that stop at weight 0."""
-    features = _candidates(texts, toxic)
-    bags = _Bags.joined([_Terms.of(texts[rows]).bags(features) for rows in text_slices(texts)])
-    text = owners(np.diff(bags.bounds))
+def _candidates(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic texts favour, and the doubt about each.
+
+    The doubt is above 1 if chance alone would make one of so many features look as telling.
+    """
+    found = np.concatenate([terms.by_text() for terms in _sliced_terms(texts.filter(toxic))])
+    features, n_texts = np.unique(found[found > 0], return_counts=True)
+    features, n_texts = features[n_texts >= _MIN_TEXTS], n_texts[n_texts >= _MIN_TEXTS]
+
+    def count(chosen: np.ndarray) -> tuple[np.ndarray, int]:
+        uses, n_terms = np.full(len(features), 1e-9), 1
+        for terms in _sliced_terms(texts.filter(chosen)):
+            uses += np.bincount(terms.bags(features).feature, minlength=len(features))
+            n_terms += len(terms.term)
+        return uses, n_terms
+
+    (in_toxic, toxic_terms), (in_harmless, harmless_terms) = count(toxic), count(~toxic)
+    shares = np.array([in_toxic, in_harmless]) / (in_toxic + in_harmless)
+    expected = np.array([[toxic_terms], [harmless_terms]]) / (toxic_terms + harmless_terms)
+    # A likelihood-ratio test in which each toxic text counts once, however often it has the feature.
+    surprise = n_texts / shares[0] * (shares * np.log(shares / expected)).sum(axis=0)
+    favoured = in_toxic / toxic_terms >= _MIN_RATIO * in_harmless / harmless_terms
+    return features[favoured], np.log1p(len(features)) / surprise[favoured]
 
-    # The last parameter is the bias.
-    parameters = np.append(np.zeros(len(features)), -6.0)
-    momentum, scale = np.zeros((2, len(parameters)))
+
+def _train(
+    texts: pa.Array, toxic: np.ndarray, penalty: float, steps: int, seed: int
+) -> ToxicityModel:
+    """Minimize the documents' log loss plus the penalty, by Adam steps that stop at weight 0."""
+    features, doubt = _candidates(texts, toxic)
+    costs = penalty * (1 + doubt) ** 2
+    bags = _Bags.joined([terms.bags(features) for terms in _sliced_terms(texts)])
+    featured, sentence = np.unique(bags.sentence, return_inverse=True)
+    text = owners(np.diff(bags.bounds))[featured]
+    generator = np.random.default_rng(seed)
+
+    # The leak is the hazard of being labelled toxic for no reason that the text shows. It starts
+    # at its floor, and is fitted only once the features have had their chance.
+    leak = _MIN_LEAK
+    weights, momentum, scale = np.zeros((3, len(features)))
     for step in range(steps):
-        log_odds = bags.log_odds(parameters[:-1], parameters[-1])
-        hazards = np.logaddexp(0, log_odds)
-        total = np.minimum(sums(hazards, bags.bounds) + _LEAK, 50)
-        slopes = np.where(toxic, -1 / np.expm1(total), 1)[text] * -np.expm1(-hazards)
-        of_weights = np.bincount(bags.feature, slopes[bags.sentence], len(features)) + penalty
-        gradient = np.append(of_weights, slopes.sum())
+        shown = ~toxic[text] | (generator.random(len(text)) >= _HIDDEN)
+        evidence = np.bincount(sentence, weights[bags.feature], len(text))
+        total = np.minimum(np.bincount(text, shown * _hazards(evidence), len(toxic)) + leak, 50)
+        of_total = np.where(toxic, -1 / np.expm1(total), 1)
+        of_evidence = of_total[text] * shown / (1 + np.exp(-_PRIOR_LOG_ODDS - evidence))
+        gradient = np.bincount(bags.feature, of_evidence[sentence], len(features)) + costs
         momentum += 0.2 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
         # The constant keeps rare features slow, so that those which explain many texts win first.
-        parameters -= (1 - step / steps) * momentum / (np.sqrt(scale) + 1)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    used = parameters[:-1] > 0
-    return ToxicityModel(features[used], parameters[:-1][used], float(parameters[-1]))
+        weights = np.maximum(weights - (1 - step / steps) * momentum / (np.sqrt(scale) + 0.5), 0)
+        if 4 * step > steps:
+            leak = max(np.sum(leak / -np.expm1(-total[toxic])) / len(toxic), _MIN_LEAK)
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
+
+
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """``-log(1 - score)`` of sentences, which adds up under a noisy-or. It is 0 without evidence."""
+    return np.logaddexp(0, _PRIOR_LOG_ODDS + evidence) - np.logaddexp(0, _PRIOR_LOG_ODDS)

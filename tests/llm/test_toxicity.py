@@ -22,7 +22,7 @@ def labels_of(spark, toxic: list[int | None]):
 
 
 def parameters(model: ToxicityModel) -> tuple:
-    return model.features.tolist(), model.weights.tolist(), model.bias
+    return model.features.tolist(), model.weights.tolist()
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +57,10 @@ def test_offending_sentences_are_located_in_texts_of_any_length(spark, model):
 
 
 def test_a_document_is_the_noisy_or_of_its_sentences(spark, model):
-    weak = ToxicityModel(model.features, model.weights / 20, -1.0)
-    docs = made_up.documents(spark, ["An grulk.", "Er on!", "An grulk. Er on!"])
+    weak = ToxicityModel(model.features, model.weights / 2)
+    docs = made_up.documents(spark, ["An grulk.", "Er zorvish!", "An grulk. Er zorvish! On ti."])
     first, second, both = (row.score for row in sorted(weak.score(docs).collect()))
-    assert both == pytest.approx(1 - (1 - first) * (1 - second)) and first > second
+    assert both == pytest.approx(1 - (1 - first) * (1 - second)) and 0.05 < first < both < 0.95
 
 
 def test_odd_rows_are_all_scored(spark, model):
