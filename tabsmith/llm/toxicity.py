@@ -20,9 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.functions.draws import random_bits
+from tabsmith.functions.draws import random_bits, uniform
 from tabsmith.llm.corpus import settle, text_or_empty
-from tabsmith.llm.words import FIRST_BYTES, Spans, Texts, bounds_of, mix, octets, owners, places, sums
+from tabsmith.llm.words import (
+    FIRST_BYTES,
+    Spans,
+    Texts,
+    bounds_of,
+    mix,
+    octets,
+    owners,
+    places,
+    sums,
+)
 from tabsmith.llm.workers import Columns, runs_of, text_slices, with_computed
 from tabsmith.operators.splitting import SEED
 from tabsmith.sources.storage import read_document, write_document
@@ -55,7 +65,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_documents: int = 20_000,
         max_bytes: int = 32_000_000,
-        penalty: float = 0.05,
+        penalty: float = 0.04,
         steps: int = 300,
         seed: int = SEED,
     ) -> "ToxicityModel":
@@ -106,11 +116,12 @@ class ToxicityModel:
             bounds_of(sums(offends, bags.bounds)).astype(np.int32),
             pa.StructArray.from_arrays(located, ["start", "end", "score"]),
         )
-        return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32), "offending": offending}
+        predicted = (scores >= 0.5).astype(np.int32)
+        return {"score": scores, "predicted": predicted, "offending": offending}
 
 
 class _Bags(NamedTuple):
-    """Each use of a known ``feature`` in a ``sentence``, and each text's ``bounds`` in sentences."""
+    """Each use of a known ``feature`` in a ``sentence``, and the texts' ``bounds`` in sentences."""
 
     sentence: np.ndarray
     feature: np.ndarray
@@ -198,15 +209,16 @@ def _code_point_spans(view: Texts, chosen: np.ndarray) -> list[np.ndarray]:
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, seed: int
 ) -> pa.Table:
-    chosen = (
+    known = settle(
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where("toxic IN (0, 1)")
         .join(docs.select("doc_id"), "doc_id", "semi")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(random_bits(seed, "labels", "doc_id"))
-        .limit(max_documents)
     )
+    # The filter leaves about twice the limit, so that the task which applies it gets no more.
+    draw, share = uniform(seed, "labels", "doc_id"), 2 * max_documents / max(known.count(), 1)
+    chosen = known.where(draw < share).orderBy(draw).limit(max_documents)
     texts = settle(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -230,7 +242,7 @@ def _sliced_terms(texts: pa.Array) -> Iterator[_Terms]:
 def _candidates(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic texts favour, and the doubt about each.
 
-    The doubt is above 1 if chance alone would make one of so many features look as telling.
+    The doubt is above 1 if, one time in 20, chance would make one of so many features as telling.
     """
     found = np.concatenate([terms.by_text() for terms in _sliced_terms(texts.filter(toxic))])
     features, n_texts = np.unique(found[found > 0], return_counts=True)
@@ -246,10 +258,10 @@ def _candidates(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndar
     (in_toxic, toxic_terms), (in_harmless, harmless_terms) = count(toxic), count(~toxic)
     shares = np.array([in_toxic, in_harmless]) / (in_toxic + in_harmless)
     expected = np.array([[toxic_terms], [harmless_terms]]) / (toxic_terms + harmless_terms)
-    # A likelihood-ratio test in which each toxic text counts once, however often it has the feature.
+    # A likelihood-ratio test in which a toxic text counts once, however often it has the feature.
     surprise = n_texts / shares[0] * (shares * np.log(shares / expected)).sum(axis=0)
     favoured = in_toxic / toxic_terms >= _MIN_RATIO * in_harmless / harmless_terms
-    return features[favoured], np.log1p(len(features)) / surprise[favoured]
+    return features[favoured], np.log1p(20 * len(features)) / surprise[favoured]
 
 
 def _train(
@@ -263,17 +275,23 @@ def _train(
     text = owners(np.diff(bags.bounds))[featured]
     generator = np.random.default_rng(seed)
 
+    def differentiate(shown: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+        """The loss's gradient, and each text's total hazard, when only some sentences are shown."""
+        evidence = np.bincount(sentence, weights[bags.feature], len(text))
+        total = np.minimum(np.bincount(text, shown * _hazards(evidence), len(toxic)) + leak, 50)
+        of_total = np.where(toxic, -1 / np.expm1(total), 1)
+        of_evidence = of_total[text] * shown / (1 + np.exp(-_PRIOR_LOG_ODDS - evidence))
+        return np.bincount(bags.feature, of_evidence[sentence], len(features)), total
+
     # The leak is the hazard of being labelled toxic for no reason that the text shows. It starts
     # at its floor, and is fitted only once the features have had their chance.
     leak = _MIN_LEAK
     weights, momentum, scale = np.zeros((3, len(features)))
     for step in range(steps):
-        shown = ~toxic[text] | (generator.random(len(text)) >= _HIDDEN)
-        evidence = np.bincount(sentence, weights[bags.feature], len(text))
-        total = np.minimum(np.bincount(text, shown * _hazards(evidence), len(toxic)) + leak, 50)
-        of_total = np.where(toxic, -1 / np.expm1(total), 1)
-        of_evidence = of_total[text] * shown / (1 + np.exp(-_PRIOR_LOG_ODDS - evidence))
-        gradient = np.bincount(bags.feature, of_evidence[sentence], len(features)) + costs
+        thinned, _ = differentiate(~toxic[text] | (generator.random(len(text)) >= _HIDDEN))
+        whole, total = differentiate(True)
+        # A doubtful feature gains only from texts that nothing else explains.
+        gradient = np.where(doubt < 1, thinned, whole) + costs
         momentum += 0.2 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
         # The constant keeps rare features slow, so that those which explain many texts win first.
@@ -284,5 +302,5 @@ def _train(
 
 
 def _hazards(evidence: np.ndarray) -> np.ndarray:
-    """``-log(1 - score)`` of sentences, which adds up under a noisy-or. It is 0 without evidence."""
+    """``-log(1 - score)`` of sentences, which adds up under a noisy-or; 0 without evidence."""
     return np.logaddexp(0, _PRIOR_LOG_ODDS + evidence) - np.logaddexp(0, _PRIOR_LOG_ODDS)

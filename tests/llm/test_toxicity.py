@@ -52,7 +52,7 @@ def test_offending_sentences_are_located_in_texts_of_any_length(spark, model):
     ]
     rows = sorted(model.score(made_up.documents(spark, texts)).collect())
     assert [row.predicted for row in rows] == [0, 1, 1, 1]
-    sentences = [[row.text[span.start : span.end].strip() for span in row.offending] for row in rows]
+    sentences = [[row.text[start:end].strip() for start, end, _ in row.offending] for row in rows]
     assert sentences == [[], ["An “GRULK” ti!", "zorvling"], ["Ti plaxhead."], [texts[3]]]
 
 
