@@ -3,25 +3,28 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tabsmith import catalog
 from tabsmith.session import get_session
 from tabsmith.sources.versions import Table
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """List the jobs, or run one, store its results if asked to, and show the first rows."""
-    options = _parser().parse_args(arguments)
+    jobs = jobs or catalog.jobs()
+    options = _parser(jobs).parse_args(arguments)
     if options.command == "list":
-        for name, job in catalog.jobs().items():
+        for name, job in jobs.items():
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabsmith").setLevel(logging.INFO)
     spark = get_session(options.cores)
-    job = catalog.jobs()[options.job]
+    job = jobs[options.job]
     has_outputs = "output_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, **({"output_dir": options.output} if has_outputs else {}))
     if options.output:
@@ -29,12 +32,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabsmith", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="a folder for the result, fitted objects and reports")
     run.add_argument("--cores", type=int, help="run locally on this many cores")
