@@ -118,7 +118,8 @@ def format_conversations(
     """
     if min(section_turns, part_chars) < 1:
         raise ValueError("section_turns and part_chars must be positive")
-    order = [*map(F.asc_nulls_last, ("turn", "seq")), F.array_position(F.lit(list(KINDS)), F.col("kind"))]
+    kind = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    order = F.asc_nulls_last("turn"), F.asc_nulls_last("seq"), kind
     log = (
         events.where(F.col("kind").isin(*KINDS))
         .select(

@@ -35,7 +35,10 @@ class BottomK:
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
         """Add to every row its ``sketch``, that as a ``fingerprint``, and about ``n_shingles``."""
-        derived = {"fingerprint": to_fingerprint("sketch"), "n_shingles": self.distinct_count("sketch")}
+        derived = {
+            "fingerprint": to_fingerprint("sketch"),
+            "n_shingles": self.distinct_count("sketch"),
+        }
         return docs.withColumn("sketch", self.sketch("text")).withColumns(derived)
 
     def sketch(self, text: Column | str) -> Column:
@@ -44,13 +47,16 @@ class BottomK:
         def of_words(words: Column) -> Column:
             last = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
 
+            def shingle_hash(start: Column) -> Column:
+                return F.xxhash64(F.slice(words, start, self.shingle_words))
+
             def add_part(sketch: Column, first: Column) -> Column:
                 starts = F.sequence(first, F.least(first + self.part_shingles - 1, last))
-                hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, self.shingle_words)))
-                return self.merge(sketch, hashes)
+                return self.merge(sketch, F.transform(starts, shingle_hash))
 
             firsts = F.sequence(F.lit(1), last, F.lit(self.part_shingles))
-            return F.when(F.size(words) > 0, F.aggregate(firsts, _empty(), add_part)).otherwise(_empty())
+            merged = F.aggregate(firsts, _empty(), add_part)
+            return F.when(F.size(words) > 0, merged).otherwise(_empty())
 
         return _once(F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0), of_words)
 
@@ -75,12 +81,12 @@ class BottomK:
         return unwrap(merged, ["sketch"])
 
     def distinct_count(self, sketch: Column | str) -> Column:
-        """An unbiased estimate of the number of distinct shingles, with error ``1 / sqrt(k - 2)``."""
+        """An unbiased estimate of the distinct shingles, with relative error ``(k-2)**-0.5``."""
         share_below = (self._horizon(sketch).cast("double") + 2.0**63 + 1) / 2.0**64
         return F.when(F.size(sketch) < self.k, F.size(sketch)).otherwise((self.k - 1) / share_below)
 
     def resemblance(self, a: Column | str, b: Column | str) -> Column:
-        """An estimate of the shared shingles over all shingles of two texts; 1 if both are blank."""
+        """An estimate of two texts' shared shingles over all of theirs; 1 if both are blank."""
         shared, in_a, in_b = self._overlap(a, b)
         return _once(shared, lambda n: F.coalesce(F.try_divide(n, in_a + in_b - n), F.lit(1.0)))
 

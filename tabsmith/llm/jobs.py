@@ -3,11 +3,15 @@
 Vocabulary files are read from ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``.
 """
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.llm import mixing, packing, quality, repeats, sharding
+from tabsmith.llm import chat, mixing, packing, quality, repeats, sharding
 from tabsmith.llm.corpus import read_corpus, settle, text_or_empty, word_count
+from tabsmith.llm.fingerprints import BottomK
 from tabsmith.llm.minhash import MinHash
 from tabsmith.llm.near_duplicates import near_duplicates
 from tabsmith.llm.token_files import TokenFiles
@@ -124,6 +128,42 @@ def packed_sequences(
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and estimate how many distinct five-word shingles it has."""
+    sketched = BottomK().fingerprint(read_corpus(spark, data_dir))
+    return sketched.select("doc_id", "fingerprint", "n_shingles")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation with turn markers, and mark the text that the loss covers."""
+    return chat.format_conversations(chat.as_events(read_corpus(spark, data_dir, "conversations")))
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs above."""
+    listed = (
+        repeated_passages,
+        token_files,
+        shuffled_shards,
+        fertility_quality,
+        near_duplicate_groups,
+        toxicity_scores,
+        source_mix,
+        packed_sequences,
+        document_fingerprints,
+        formatted_conversations,
+    )
+    return {job.__name__: job for job in listed}
+
+
+def equivalent_sql() -> dict[str, str]:
+    """By job, plain DuckDB SQL that gives the same rows from a view named ``documents``."""
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for file in sorted((files("tabsmith.llm") / "sql").iterdir(), key=lambda file: file.name)
+    }
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the toxicity model on four fifths of the labels, and hold out the rest to evaluate it."""
     return ToxicityModel.fit(docs, labels.where(~_held_out()))

@@ -63,7 +63,8 @@ class MinHash:
         widths = np.minimum(words.counts, self.shingle_words)
         counts = np.where(widths > 0, words.counts - widths + 1, 0)
         firsts = places(counts, words.bounds[:-1])
-        hashes = window_hashes(view.hashes(words.starts, words.ends), firsts, np.repeat(widths, counts))
+        word_hashes = view.hashes(words.starts, words.ends)
+        hashes = window_hashes(word_hashes, firsts, np.repeat(widths, counts))
 
         bounds = bounds_of(counts)
         for start, end in pairwise(bounds.tolist()):

@@ -74,7 +74,8 @@ def pack(
         .repartition("hand")
         .sortWithinPartitions("hand", "draw", "doc_id", "copy")
     )
-    return map_batches(dealt, partial(_pack_hands, vocabulary, end_id, capacity, max_slack), _PIECES)
+    pack_hands = partial(_pack_hands, vocabulary, end_id, capacity, max_slack)
+    return map_batches(dealt, pack_hands, _PIECES)
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -157,7 +158,8 @@ def _pack_hands(
             if rows and number % math.ceil(SLICE_BYTES / capacity) == 0:
                 yield dict(zip(names, zip(*rows)))
                 rows = []
+            sequence_id = hand << _SEQUENCE_BITS | number
             offsets = accumulate((len(piece.ids) for piece in sequence), initial=0)
             for (*origin, ids), offset in zip(sequence, offsets):
-                rows.append((*origin, ids.tobytes(), len(ids), hand << _SEQUENCE_BITS | number, offset))
+                rows.append((*origin, ids.tobytes(), len(ids), sequence_id, offset))
         yield dict(zip(names, zip(*rows)))

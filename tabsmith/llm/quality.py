@@ -84,7 +84,7 @@ def measure(
 class Bands:
     """The accepted values, as a ``table`` of ``script, lang, bands``.
 
-    ``bands`` maps each measure to its ``low`` and ``high`` limit. The row with a null ``lang`` is for
+    ``bands`` maps each measure to its ``low`` and ``high`` limit. A row with a null ``lang`` is for
     the script as a whole.
     """
 
@@ -111,7 +111,9 @@ class Bands:
         )
         group = "script", "lang", "measure", "below", "above"
         peers = f"PARTITION BY {', '.join(group)}"
-        quartiles = {f"q{q}": f"min(IF(4 * through >= {q} * total, value, NULL))" for q in (1, 2, 3)}
+        quartiles = {
+            f"q{q}": f"min(IF(4 * through >= {q} * total, value, NULL))" for q in (1, 2, 3)
+        }
         reach = f"{sql.number(spreads)} * (q3 - q1)"
         band = f"""named_struct(
             'low', q2 - IF(below < {reach}, {reach}, below) * IF(lang IS NULL, 2, 1),
@@ -159,15 +161,15 @@ def _measure(vocabularies: Sequence[Vocabulary], texts: pa.Array) -> Columns:
     view = Texts.of(texts)
     words = view.numbered(view.in_word())
     starts, ends, bounds = words.spans
-    byte_counts = np.bincount(owners(np.diff(view.offsets)) << 8 | view.data, minlength=len(view) << 8)
-    byte_counts = byte_counts.reshape(-1, 256)
+    text_and_byte = owners(np.diff(view.offsets)) << 8 | view.data
+    byte_counts = np.bincount(text_and_byte, minlength=len(view) << 8).reshape(-1, 256)
     word_chars = sums(ends - starts, bounds) - byte_counts[:, 0x80:0xC0].sum(axis=1)
     fertility = [_fertility(vocabulary.encoder, words, word_chars) for vocabulary in vocabularies]
     return {
         "n_words": words.spans.counts,
         "word_chars": word_chars,
         "n_symbols": byte_counts[:, list(_SYMBOLS)].sum(axis=1),
-        "n_dup_lines": [_duplicate_lines(text) for text in texts.cast(pa.large_binary()).to_pylist()],
+        "n_dup_lines": list(map(_duplicate_lines, texts.cast(pa.large_binary()).to_pylist())),
         "n_repeat_words": _repeated_words(words),
         "script": _main_scripts(byte_counts),
         **dict(zip(MARGINS, np.mean(fertility, axis=0))),

@@ -32,6 +32,7 @@ from tabsmith.operators.skew import parallelism
 from tabsmith.sources.storage import list_names, make_folder, read_document, write_document
 
 _MANIFEST = "manifest.json"
+_FRAMES = "doc_id bigint, frame binary, size bigint, checksum bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
@@ -81,7 +82,7 @@ class TokenFiles:
 
         compress = partial(_compress, vocabulary, end_id, id_bytes, level)
         frames = (
-            map_batches(texts, compress, "doc_id bigint, frame binary, size bigint, checksum bigint")
+            map_batches(texts, compress, _FRAMES)
             .withColumn("file", IdRanges.fit(texts, n_files).of(F.col("doc_id")))
             .repartition("file")
             .sortWithinPartitions("file", "doc_id", "checksum")
@@ -156,17 +157,23 @@ class _OpenFile:
     def documents(self, frames: np.ndarray) -> Iterator[Columns]:
         for rows in runs_of(np.cumsum(self.n_tokens[frames]) // SLICE_BYTES):
             chosen = frames[rows]
-            contents = (self.reader.content(index) for index in chosen.tolist())
             yield {
                 "doc_id": self.doc_ids[chosen],
                 "start": self.starts[chosen],
                 "n_tokens": self.n_tokens[chosen],
-                "ids": [np.frombuffer(ids, self.id_type).astype("<u4").tobytes() for ids in contents],
+                "ids": [self._ids(frame) for frame in chosen.tolist()],
             }
 
+    def _ids(self, frame: int) -> bytes:
+        return np.frombuffer(self.reader.content(frame), self.id_type).astype("<u4").tobytes()
+
 
 def _compress(
-    vocabulary: Vocabulary, end_id: int, id_bytes: int, level: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary,
+    end_id: int,
+    id_bytes: int,
+    level: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     compressor = zstandard.ZstdCompressor(level)
     for batch in sliced(batches):
@@ -175,7 +182,9 @@ def _compress(
         yield {"doc_id": batch["doc_id"], **dict(zip(Frame._fields, zip(*frames)))}
 
 
-def _write_files(folder: str, id_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _write_files(
+    folder: str, id_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     file_system, path = FileSystem.from_uri(folder)
     for number, runs in groupby(keyed_runs(batches, "file"), itemgetter(0)):
         name = f"tokens-{number:05d}-{uuid.uuid4().hex}.zst"

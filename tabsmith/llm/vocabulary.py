@@ -191,7 +191,7 @@ def _load_ranks(content: bytes) -> Encoder:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     is_byte = np.zeros(max(ranks.values()) + 1, bool)
-    is_byte[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
+    is_byte[list(ranks.values())] = [t.decode(errors="ignore").encode() != t for t in ranks]
     encoding = tiktoken.Encoding(
         "ranks", pat_str=_RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )

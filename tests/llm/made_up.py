@@ -35,7 +35,8 @@ WORKING_NAMES = """
 def prose(rng: random.Random, n_words: int) -> str:
     """Sentences of random words."""
     words = ("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(n_words))
-    return "".join(word + rng.choices([" ", ". ", ".\n"], [12, 1, 0.3])[0] for word in words).strip()
+    spaced = (word + rng.choices([" ", ". ", ".\n"], [12, 1, 0.3])[0] for word in words)
+    return "".join(spaced).strip()
 
 
 def edited(rng: random.Random, text: str, n_edits: int) -> str:
@@ -51,7 +52,9 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def documents(spark, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
+def documents(
+    spark, texts: Iterable[str | None], ids: Iterable[int | None] | None = None
+) -> DataFrame:
     """A table of documents in three partitions, with ids from 0 unless they are given."""
     texts = list(texts)
     rows = [

@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tabsmith.llm import jobs
 from tabsmith.llm.chat import Message, Template, as_events, format_conversations, unescape
 from tabsmith.llm.corpus import SCHEMAS
 from tabsmith.sources.storage import small_frame
@@ -36,7 +37,9 @@ def test_no_text_or_role_can_forge_a_marker(messages):
 def test_the_template_and_its_loss():
     messages = [Message("user", "a\\b"), Message("assistant", "<|x|>")]
     formatted, [(start, end)] = Template(train_on_end=True).render(messages)
-    assert formatted == "<|im_start|>user\na\\b<|im_end|>\n<|im_start|>assistant\n<\\|x|><|im_end|>\n"
+    assert formatted == (
+        "<|im_start|>user\na\\b<|im_end|>\n<|im_start|>assistant\n<\\|x|><|im_end|>\n"
+    )
     assert formatted[start:end] == "<\\|x|><|im_end|>"
 
 
@@ -92,3 +95,10 @@ def test_a_huge_conversation_is_split_without_losing_a_turn(spark):
 
 def test_an_empty_log_has_no_conversations(spark):
     assert conversations(small_frame(spark, [], EVENTS)) == {}
+
+
+def test_the_job_renders_every_turn(spark, corpus):
+    rows = sorted(jobs.formatted_conversations(spark, corpus).collect())
+    turns = sorted(tuple(turn.values()) for turn in made_up.supplied(corpus, "conversations"))
+    parsed = [(row.conv_id, *message) for row in rows for message in Template.parse(row.formatted)]
+    assert parsed == [(conv_id, role, text) for conv_id, _, role, text in turns]

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tabsmith.llm import jobs
 from tabsmith.llm.fingerprints import BottomK, from_fingerprint
 from tabsmith.sources.storage import small_frame
 from tests.llm import made_up
@@ -19,7 +20,8 @@ def estimates(spark, bottom_k: BottomK, pairs: list[tuple]) -> list[tuple]:
     """For each pair of texts: resemblance, containment, and the first one's distinct shingles."""
     texts = small_frame(spark, pairs, "a string, b string")
     sketches = texts.select(bottom_k.sketch("a").alias("a"), bottom_k.sketch("b").alias("b"))
-    found = bottom_k.resemblance("a", "b"), bottom_k.containment("a", "b"), bottom_k.distinct_count("a")
+    overlaps = bottom_k.resemblance("a", "b"), bottom_k.containment("a", "b")
+    found = *overlaps, bottom_k.distinct_count("a")
     return [tuple(row) for row in sketches.select(*found).collect()]
 
 
@@ -53,7 +55,8 @@ def test_blank_texts_resemble_only_each_other(spark):
 
 def test_merged_parts_give_the_sketch_of_the_whole(spark):
     rng = random.Random(3)
-    docs = made_up.documents(spark, [*made_up.ODD_TEXTS, *(made_up.prose(rng, 90) for _ in range(9))] * 2)
+    texts = [*made_up.ODD_TEXTS, *(made_up.prose(rng, 90) for _ in range(9))]
+    docs = made_up.documents(spark, texts * 2)
     docs = docs.withColumn("source", F.expr("IF(text = '', 'blank', nullif(source, 'source0'))"))
     bottom_k = BottomK(k=16, part_shingles=7)
     sketched = bottom_k.fingerprint(docs).withColumn("all", BottomK(k=10_000).sketch("text"))
@@ -82,3 +85,11 @@ def test_fingerprints_follow_the_text_and_can_be_read_back(spark):
 def test_an_empty_table_stays_empty(spark):
     sketched = BottomK().fingerprint(made_up.documents(spark, []))
     assert sketched.collect() == BottomK().merge_by(sketched, ["source"]).collect() == []
+
+
+def test_the_job_counts_shingles_without_bias(spark, corpus):
+    found = {row.doc_id: row for row in jobs.document_fingerprints(spark, corpus).collect()}
+    counts = {doc["doc_id"]: len(shingles(doc["text"])) for doc in made_up.supplied(corpus)}
+    assert all(found[i].n_shingles == pytest.approx(n, rel=0.45) for i, n in counts.items())
+    total = sum(row.n_shingles for row in found.values())
+    assert total == pytest.approx(sum(counts.values()), rel=0.02)

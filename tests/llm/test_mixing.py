@@ -28,7 +28,12 @@ def weights_of(spark, weights: dict):
 
 @pytest.mark.parametrize(
     "budget, expected",
-    [(16, [10, 4, 2, 0, 0]), (80, [20, 40, 20, 0, 0]), (200, [20, 60, 120, 0, 0]), (9999, [20, 60, 2000, 0, 0])],
+    [
+        (16, [10, 4, 2, 0, 0]),
+        (80, [20, 40, 20, 0, 0]),
+        (200, [20, 60, 120, 0, 0]),
+        (9999, [20, 60, 2000, 0, 0]),
+    ],
 )
 def test_excess_flows_on_until_no_source_is_above_its_cap(spark, budget, expected):
     sources = [(10, 5), (30, 2), (1000, 1), (0, 5), (50, 0)]
@@ -94,6 +99,7 @@ def test_the_job_comes_within_half_a_document_of_each_target(spark, corpus):
 
     for source, target in brute_force_targets(sizes, weights, 1.5 * sizes.total()).items():
         rows = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
+        [reported] = {(row.source_size, row.target) for row in rows}
+        assert reported == (sizes[source], pytest.approx(target))
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
         assert max(row.copies for row in rows) <= min(2, min(row.copies for row in rows) + 1)

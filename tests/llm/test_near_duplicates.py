@@ -66,7 +66,7 @@ def test_components_of_chains_stars_and_random_links(spark):
     ]
     expected = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(small_frame(spark, links, "a bigint, b bigint")).collect()
-    assert sorted(map(tuple, found)) == sorted(item for item in expected.items() if item[0] != item[1])
+    assert sorted(found) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 @pytest.mark.parametrize("width", [2, 5])

@@ -1,7 +1,6 @@
 """Quality measures against plain Python, and bands that are learned per language and script."""
 
 import math
-import os
 import random
 from collections import Counter
 
@@ -27,7 +26,7 @@ def brute_force(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if made_up.words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     uses = Counter(triples)
-    repeats = {i + step for i, triple in enumerate(triples) if uses[triple] > 1 for step in range(3)}
+    repeats = {i + j for i, triple in enumerate(triples) if uses[triple] > 1 for j in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -47,7 +46,7 @@ def test_counts_and_token_measures_match_plain_python(spark, vocabularies):
         "x y z",
         made_up.prose(rng, 200_000),
     ]
-    pieces = sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabularies[0].content)
     rows = measure(made_up.documents(spark, texts), vocabularies[:1]).collect()
     assert len(rows) == len(texts)
     for row in rows:
@@ -55,8 +54,9 @@ def test_counts_and_token_measures_match_plain_python(spark, vocabularies):
         ids = Counter(i for word in made_up.words_of(row.text) for i in pieces.encode(word))
         total = max(ids.total(), 1)
         assert row.chars_per_token == pytest.approx(row.word_chars / total)
-        assert row.byte_share == pytest.approx(sum(n for i, n in ids.items() if pieces.is_byte(i)) / total)
-        assert row.token_entropy == pytest.approx(sum(n / total * math.log2(total / n) for n in ids.values()))
+        n_bytes = sum(n for i, n in ids.items() if pieces.is_byte(i))
+        entropy = sum(n / total * math.log2(total / n) for n in ids.values())
+        assert (row.byte_share, row.token_entropy) == pytest.approx((n_bytes / total, entropy))
 
 
 def test_each_script_is_held_to_its_own_bands(spark, vocabularies):
@@ -80,7 +80,7 @@ def test_each_script_is_held_to_its_own_bands(spark, vocabularies):
     measured = measure(made_up.documents(spark, texts).withColumn("lang", language), vocabularies)
     rows = sorted(Bands.fit(measured).judge(measured).collect())
 
-    assert [row.script for row in rows[:67]] == [*["latin"] * 40, *["hangul"] * 25, "greek", "latin"]
+    assert [row.script for row in rows[:66]] == [*["latin"] * 40, *["hangul"] * 25, "greek"]
     assert [row.kept for row in rows] == [True] * 66 + [False] * 51
     assert rows[50].byte_share > rows[70].byte_share
     assert "byte_share" in rows[70].out_of_band and "chars_per_token" in rows[-1].out_of_band

@@ -70,7 +70,8 @@ def test_copies_passages_and_periodic_texts_match_brute_force(spark, min_bytes,
 def test_matches_need_the_full_length_within_one_document(spark):
     text = "".join(f"{number:04d}" for number in range(50))
     found = removed(spark, {1: text[:60], 2: text[60:], 3: text, 4: text[:99], 2**62: text[:100]})
-    assert [spans for spans, _ in map(found.get, sorted(found))] == [[], [], [(60, 200)], [], [(0, 100)]]
+    spans = [found[doc_id][0] for doc_id in sorted(found)]
+    assert spans == [[], [], [(60, 200)], [], [(0, 100)]]
 
 
 def test_very_long_texts_are_searched_to_their_end(spark):

@@ -37,7 +37,7 @@ def test_the_matrix_has_exact_totals_and_the_right_spread(unit):
 
 
 def test_shard_and_slot_are_independent_of_the_id_and_the_layout(spark):
-    docs = spark.range(20_003).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', string(id)) AS text")
+    docs = spark.range(20_003).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', string(id)) text")
     rows = sorted(assign_shards(docs, 5).collect())
     assert_exact_and_gapless(rows, 5)
     cells = Counter((row.doc_id * 10 // 20_003, row.shard, row.slot * 4 // 4001) for row in rows)
@@ -67,7 +67,7 @@ def test_the_job_writes_every_document_and_runs_no_python(spark, corpus, tmp_pat
     result = jobs.shuffled_shards(spark, corpus)
     rows = sorted(result.collect())
     assert_exact_and_gapless(rows, 40)
-    texts = sorted((doc["doc_id"], (doc["text"] or "").encode()) for doc in made_up.supplied(corpus))
+    texts = sorted((d["doc_id"], (d["text"] or "").encode()) for d in made_up.supplied(corpus))
     assert [row[:4] for row in rows] == [(i, len(t) + 16, zlib.crc32(t), "rows") for i, t in texts]
     assert sorted(jobs.shuffled_shards(spark, corpus, str(tmp_path)).collect()) == rows
     plan = result._jdf.queryExecution().executedPlan().toString()
