@@ -101,6 +101,22 @@ def is_missing(field: StructField) -> str:
     return f"({column} IS NULL)"
 
 
+def count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many of an ascending array's ``length`` elements at most are ``value`` or less."""
+    steps = array(str(1 << bit) for bit in reversed(range(max(length.bit_length(), 1))))
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
+
+    return F.aggregate(F.expr(steps), F.lit(0), advance)
+
+
+def require_unused(columns: Iterable[str], outputs: Iterable[str]) -> None:
+    """Refuse to add output columns that would overwrite some of the caller's."""
+    if taken := {column.lower() for column in columns} & {output.lower() for output in outputs}:
+        raise ValueError(f"the table already has {sorted(taken)}; rename them, or pass a prefix")
+
+
 def comparable(field: StructField) -> str:
     """The value in a form that can be hashed and sorted: every map becomes its sorted entries."""
     return _without_maps(name(field.name), field.dataType)

@@ -1,6 +1,5 @@
 """Correlations among features and with the label, and screening features by them."""
 
-import statistics
 from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
@@ -47,9 +46,7 @@ def correlation_array(df: DataFrame, columns: Sequence[str], method: str) -> np.
     if method == "spearman":
         rows = centred_ranks(complete, rows.columns)
     elif method == "pearson":
-        # Measured from one of its own typical values, a column loses no precision to a large
-        # offset, and a constant one becomes exactly 0. The choice does not affect the result.
-        origins = [statistics.median_low(values) for values in zip(*complete.head(9))] or origins
+        origins = _centres(complete)
     else:
         raise ValueError(f"method must be 'pearson' or 'spearman', not {method!r}")
 
@@ -63,6 +60,16 @@ def correlation_array(df: DataFrame, columns: Sequence[str], method: str) -> np.
     return matrix
 
 
+def _centres(rows: DataFrame) -> list[float]:
+    """Each column's mean, kept within its values.
+
+    Measured from there, a column loses no precision to a large offset or to outliers, wherever in
+    the table they lie, and a constant one becomes exactly 0.
+    """
+    centres = (f"coalesce(greatest(min({x}), least(max({x}), avg({x}))), 0D)" for x in rows.columns)
+    return rows.selectExpr(sql.array(centres)).collect()[0][0]
+
+
 def _products_in_sql(rows: DataFrame, origins: Sequence[float]) -> np.ndarray:
     """The sum, over the complete rows, of the outer product of (1, row - origins) with itself."""
     terms = ["1D", *(f"({x} - {sql.number(origin)})" for x, origin in zip(rows.columns, origins))]

@@ -6,11 +6,10 @@ work: any cuts give the same result.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +30,24 @@ _ROW_BITS = 33
 
 def range_cuts(df: DataFrame, column: str) -> list[float]:
     """Evenly spaced quantiles of a finite double column. A frequent value comes several times."""
-    tasks = parallelism(df.sparkSession)
-    ranges = min(max(4 * tasks, _MIN_RANGES), _MAX_RANGES)
+    return _column_cuts(df.selectExpr("0 AS _position", f"{sql.name(column)} AS _value"), 1)[0]
+
+
+def _column_cuts(values: DataFrame, n_columns: int) -> list[list[float]]:
+    """``range_cuts`` of each of some stacked columns."""
+    tasks = parallelism(values.sparkSession)
+    ranges = min(max(4 * tasks // n_columns, _MIN_RANGES), _MAX_RANGES)
     size = 4 * ranges
-    summary = sql.named(n="count(*)", sketch=f"kll_sketch_agg_double({sql.name(column)}, {size})")
-    rows = df.coalesce(4 * tasks)
+    summary = sql.named(sketch=f"kll_sketch_agg_double(_value, {size})")
+    rows = values.coalesce(4 * tasks)
     if 4 * tasks > _SKETCHES_PER_TASK:
         neighbours = f"spark_partition_id() div {_SKETCHES_PER_TASK} AS _neighbours"
-        rows = rows.selectExpr("*", neighbours).groupBy("_neighbours").agg(*summary)
-        summary = sql.named(n="sum(n)", sketch=f"kll_merge_agg_double(sketch, {size})")
+        rows = rows.selectExpr("*", neighbours).groupBy("_position", "_neighbours").agg(*summary)
+        summary = sql.named(sketch=f"kll_merge_agg_double(sketch, {size})")
     shares = sql.constant([index / ranges for index in range(1, ranges)], "array<double>")
-    quantiles = F.when(F.expr("n > 0"), F.kll_sketch_get_quantile_double("sketch", shares))
-    [(cuts,)] = rows.agg(*summary).select(quantiles).collect()
-    return cuts or [0.0]
+    quantiles = F.kll_sketch_get_quantile_double("sketch", shares)
+    cuts = dict(rows.groupBy("_position").agg(*summary).select("_position", quantiles).collect())
+    return [cuts.get(position, [0.0]) for position in range(n_columns)]
 
 
 def with_range(df: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
@@ -105,70 +109,69 @@ def running_totals(
 
 
 def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace finite columns with their ranks minus the mean rank; ties share their average."""
-    values = [sql.as_double(column) for column in columns]
-    rows = df.select(*sql.names(columns))
-    cells = _RankCells.fit(stack(rows, values), len(columns))
-    # Sorted first, a row gets the same id again when its task is retried.
-    identified = rows.sortWithinPartitions(*sql.names(columns)).withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
+    """Replace finite columns with their ranks minus the mean rank; ties share their average.
+
+    Every cut is a cell of its own, and so is every stretch between two. A cell with one distinct
+    value gets its rank from the counts alone, which covers all frequent values and all columns with
+    few. Only the other values are sorted, while one record per row carries the rest.
+    """
+    values = [f"{sql.as_double(column)} + 0D" for column in columns]
+    edges = [
+        sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+        for cuts in _column_cuts(stack(df, values), len(columns))
+    ]
+    width = max(map(len, edges)) + 1
+
+    def cell(value: Column, position: Column) -> Column:
+        own = F.get(sql.constant(edges, "array<array<double>>"), position)
+        return position * width + sql.count_up_to(own, width, value)
+
+    rows = df.selectExpr(f"{sql.double_array(values)} AS _values")
+    cells = F.transform("_values", cell).alias("_cells")
+    offsets, shared = _cell_ranks(rows.select("_values", cells), len(columns), width)
+
+    to_sort = "transform(_cells, (cell, i) -> struct(i AS _position, bigint(cell) AS _cell))"
+    carrier = "struct(-1 AS _position, -1 - _row AS _cell)"
     in_cell = "PARTITION BY _cell ORDER BY _value"
+    local = F.expr(f"(rank() OVER ({in_cell}) + count(*) OVER ({in_cell})) / 2")
     ranked = (
-        cells.assign(stack(identified, values, keep=["_row"]))
-        .selectExpr("*", f"(rank() OVER ({in_cell}) + count(*) OVER ({in_cell})) / 2 AS local")
-        .join(cells.offsets(stack(rows, values)), "_cell", "left")
-        .selectExpr("_row", "_position", "offset + coalesce(shared, local) AS rank")
+        # Sorted first, a row gets the same id again when its task is retried.
+        rows.sortWithinPartitions("_values")
+        .select("_values", cells, F.monotonically_increasing_id().alias("_row"))
+        .withColumn("_known", F.transform("_cells", lambda number: F.get(shared, number)))
+        .selectExpr(
+            "*",
+            f"inline(array_append(filter({to_sort}, (_, i) -> _known[i] IS NULL), {carrier}))",
+        )
+        .selectExpr(
+            *("_row", "_position", "_cell"),
+            "get(_values, _position) AS _value",
+            "IF(_position < 0, _known, NULL) AS _known",
+        )
+        .select("*", (F.get(offsets, F.expr("int(greatest(_cell, -1))")) + local).alias("rank"))
     )
     ranks = {
-        column: f"max(IF(_position = {position}, rank, NULL))"
+        column: f"max(IF(_position = {position}, rank, _known[{position}]))"
         for position, column in enumerate(columns)
     }
     # A task holds about one rank of any row, so aggregating before this shuffle only widens it.
     return ranked.repartition("_row").groupBy("_row").agg(*sql.named(**ranks)).drop("_row")
 
 
-@dataclass(frozen=True)
-class _RankCells:
-    """The pieces in which stacked values are ranked: one per column, range and salt.
-
-    A value that is frequent enough to overload a task gets a range to itself, with one salt for
-    each range that it would fill. Its rank follows from the counts alone. Other ranges have a
-    single salt.
-    """
-
-    edges: Sequence[float]
-    salts: Column
-    cell: str
-
-    @classmethod
-    def fit(cls, values: DataFrame, n_columns: int) -> "_RankCells":
-        cuts = Counter(range_cuts(values, "_value"))
-        just_above = (math.nextafter(cut, math.inf) for cut, times in cuts.items() if times > 1)
-        edges = sorted({*cuts, *just_above})
-        salts = sql.constant([1, *(cuts.get(edge, 1) for edge in edges)], "array<int>")
-        cell = f"(bigint(_range) * {n_columns} + _position) * {_MAX_RANGES} + _salt AS _cell"
-        return cls(edges, F.get(salts, "_range"), cell)
-
-    def assign(self, values: DataFrame) -> DataFrame:
-        """Add each value's ``_cell``."""
-        salted = with_range(values, "_value", self.edges).withColumn(
-            "_salt", F.pmod("_row", self.salts)
-        )
-        return salted.selectExpr(*values.columns, self.cell)
-
-    def offsets(self, values: DataFrame) -> DataFrame:
-        """Per ``_cell``: the ``offset`` of its ranks, and the ``shared`` rank if it is salted."""
-        in_column = "PARTITION BY _position"
-        below = f"sum(n) OVER ({in_column} ORDER BY _range) - n"
-        return (
-            with_range(values, "_value", self.edges)
-            .groupBy("_position", "_range")
-            .agg(*sql.named(n="count(*)"), self.salts.alias("salts"))
-            .selectExpr("*", f"{below} - (sum(n) OVER ({in_column}) + 1) / 2 AS offset")
-            .selectExpr("*", "explode(sequence(0, salts - 1)) AS _salt")
-            .selectExpr(self.cell, "offset", "IF(salts > 1, (n + 1) / 2, NULL) AS shared")
-        )
+def _cell_ranks(rows: DataFrame, n_columns: int, width: int) -> tuple[Column, Column]:
+    """Arrays by cell: the centred rank just below it, and the rank that all its values share."""
+    tallies = (
+        rows.selectExpr("inline(arrays_zip(_cells, _values))")
+        .groupBy("_cells")
+        .agg(*sql.named(n="count(*)", single="min(_values) = max(_values)"))
+        .toArrow()
+    )
+    counts, single = np.zeros((2, n_columns, width))
+    found = tallies["_cells"].to_numpy()
+    counts.flat[found], single.flat[found] = tallies["n"].to_numpy(), tallies["single"].to_numpy()
+    offsets = counts.cumsum(axis=1) - counts - (counts[0].sum() + 1) / 2
+    shared = np.where(single, offsets + (counts + 1) / 2, None)
+    return tuple(sql.constant(of.ravel().tolist(), "array<double>") for of in (offsets, shared))
 
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], output: str) -> DataFrame:

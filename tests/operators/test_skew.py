@@ -115,7 +115,7 @@ def test_correlations_ignore_an_offset_and_a_constant(lopsided, monkeypatch, met
 
 
 def test_many_copies_of_a_row_are_permuted_separately(spark, monkeypatch):
-    monkeypatch.setattr(permutation, "COPIES_PER_TASK", 250)
+    monkeypatch.setattr(skew, "COPIES_PER_TASK", 250)
     table = spark.range(3003).selectExpr("IF(id % 3 = 0, 0, id) AS own", "nullif(own, 1) AS moved")
     permuted = permutation.permute_columns(table, ["moved"], shuffles=2).collect()
     for column in ("own", "moved"):
@@ -128,3 +128,22 @@ def test_many_copies_of_a_row_are_permuted_separately(spark, monkeypatch):
 
     reordered = table.repartition(5).sortWithinPartitions(F.desc("own"))
     assert_same_rows(permutation.permute_columns(reordered, ["moved"], 2).collect(), permuted)
+
+
+def test_map_columns_pass_through_a_permutation(spark):
+    tags = "IF(id % 2 = 0, map('a', id, 'b', 1), map('b', 1, 'a', id))"
+    table = spark.range(50).selectExpr("id", f"{tags} AS tags", "array(struct(tags)) AS nested")
+    rows = permutation.permute_columns(table, ["tags"], shuffles=1).collect()
+    assert sorted(row.tags["a"] for row in rows) == list(range(50))
+    assert all(row.nested[0].tags == {"a": row.id, "b": 1} != row.tags for row in rows)
+
+
+@pytest.mark.parametrize("first_sentinel", [0, 1_999_995])
+def test_pearson_is_precise_wherever_sentinel_values_lie(spark, first_sentinel):
+    is_sentinel = f"id BETWEEN {first_sentinel} AND {first_sentinel + 4}"
+    table = spark.range(0, 2_000_000, 1, 2).selectExpr(
+        f"IF({is_sentinel}, -99999.9D, hash(id) / 2e7) AS x", "x + hash(id, 1) / 7e6 AS y"
+    )
+    expected = np.corrcoef([column.to_numpy() for column in table.toArrow().columns])
+    found = correlation.correlation_array(table, ["x", "y"], "pearson")
+    assert found == pytest.approx(expected, abs=1e-10)
