@@ -1,6 +1,6 @@
 """The definitions that the bank's jobs share: keys, predictors, periods and derived inputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tabsmith.functions.dates import anniversary_week_flags
 from tabsmith.functions.scores import positive_score
@@ -56,12 +56,18 @@ def with_party(rows: DataFrame, data_dir: str, *columns: str) -> DataFrame:
     return lookup(rows, parties, PARTY_KEY)
 
 
-def with_payment_features(payments: DataFrame) -> DataFrame:
-    """Add ``digit_ratio``, ``punct_ratio`` and ``flags`` to payments with the payer's birthdate."""
-    return payments.withColumns(
-        {
-            "digit_ratio": digit_ratio("memo"),
-            "punct_ratio": punctuation_ratio("memo"),
-            "flags": anniversary_week_flags("datestamp", "birthdate", BIRTHDAY_WEEKS[-1]),
-        }
-    )
+def with_text_ratios(payments: DataFrame) -> DataFrame:
+    """Replace ``memo`` with ``digit_ratio`` and ``punct_ratio``, so that no shuffle carries it."""
+    ratios = {"digit_ratio": digit_ratio("memo"), "punct_ratio": punctuation_ratio("memo")}
+    return payments.withColumns(ratios).drop("memo")
+
+
+def birthday_flags() -> Column:
+    """One flag for each of the weeks from ``datestamp`` to the birthday of ``birthdate``."""
+    return anniversary_week_flags("datestamp", "birthdate", BIRTHDAY_WEEKS[-1])
+
+
+def with_payment_features(payments: DataFrame, data_dir: str, *party_columns: str) -> DataFrame:
+    """Add both text ratios, the birthday ``flags`` and any further columns of the payer."""
+    enriched = with_party(with_text_ratios(payments), data_dir, "birthdate", *party_columns)
+    return enriched.withColumn("flags", birthday_flags())

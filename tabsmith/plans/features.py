@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions import dates, sql, text
 from tabsmith.operators import vectors
-from tabsmith.plans.bank import BIRTHDAY_WEEKS, with_party, with_payment_features
+from tabsmith.plans.bank import (
+    BIRTHDAY_WEEKS,
+    birthday_flags,
+    with_party,
+    with_payment_features,
+    with_text_ratios,
+)
 from tabsmith.plans.outputs import job_folder
 from tabsmith.sources.tables import read_table
 from tabsmith.sources.versions import Table
@@ -45,8 +51,7 @@ def payment_feature_table(
     """
     output_dir = output_dir or job_folder(spark, "payment_feature_table", data_dir)
     payments = read_table(spark, data_dir, "payments")
-    enriched = with_party(payments, data_dir, "segment", "tenure_months", "birthdate")
-    features = with_payment_features(enriched).selectExpr(
+    features = with_payment_features(payments, data_dir, "segment", "tenure_months").selectExpr(
         "payment_id",
         "datestamp",
         "amount",
@@ -61,30 +66,29 @@ def payment_feature_table(
 
 
 def party_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll payment features up to one row per customer, those without payments included."""
-    payments = with_party(read_table(spark, data_dir, "payments"), data_dir, "birthdate")
-    weeks = {f"week_{week}": f"sum(flags[{week}])" for week in BIRTHDAY_WEEKS}
-    means = {
-        "mean_amount": f"avg({sql.finite('amount')})",
-        "mean_digit_ratio": "avg(digit_ratio)",
-        "mean_punct_ratio": "avg(punct_ratio)",
+    """Roll payment features up to one row per customer, those without payments included.
+
+    Payments are first added up per payer and day, which leaves even the busiest payer few rows.
+    """
+    measures = "amount", "digit_ratio", "punct_ratio"
+    totals = {
+        f"{total}_{name}": f"{total}({sql.finite(name)})"
+        for name in measures
+        for total in ("sum", "count")
     }
-    totals = (
-        with_payment_features(payments)
-        .groupBy("prty_id")
-        .agg(*sql.named(n_payments="count(*)", **means, **weeks))
+    daily = (
+        with_text_ratios(read_table(spark, data_dir, "payments"))
+        .groupBy("prty_id", "datestamp")
+        .agg(*sql.named(n="count(*)", **totals))
     )
-    week_counts = ", ".join(f"coalesce({week}, 0)" for week in weeks)
+    means = {f"mean_{name}": f"try_divide(sum(sum_{name}), sum(count_{name}))" for name in measures}
+    week_counts = sql.array(f"coalesce(sum(n * flags[{week}]), 0)" for week in BIRTHDAY_WEEKS)
     return (
         read_table(spark, data_dir, "parties")
-        .join(totals, "prty_id", "left")
-        .selectExpr(
-            "prty_id",
-            "label",
-            "coalesce(n_payments, 0) AS n_payments",
-            *means,
-            f"array({week_counts}) AS week_counts",
-        )
+        .join(daily, "prty_id", "left")
+        .withColumn("flags", birthday_flags())
+        .groupBy("prty_id", "label")
+        .agg(*sql.named(n_payments="coalesce(sum(n), 0)", **means, week_counts=week_counts))
     )
 
 
@@ -93,11 +97,14 @@ def birthday_week_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Week 5 stands for all further weeks.
     """
-    payments = with_party(read_table(spark, data_dir, "payments"), data_dir, "segment", "birthdate")
+    dated = read_table(spark, data_dir, "payments").where(
+        "prty_id IS NOT NULL AND datestamp IS NOT NULL"
+    )
+    payments = with_party(dated, data_dir, "segment", "birthdate")
     further = F.lit(len(BIRTHDAY_WEEKS))
     weeks = F.least(dates.weeks_to_anniversary("datestamp", "birthdate"), further)
     return (
-        payments.where("datestamp IS NOT NULL AND birthdate IS NOT NULL")
+        payments.where("birthdate IS NOT NULL")
         .groupBy("segment", weeks.alias("weeks_before"))
         .agg(
             *sql.named(

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -13,19 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabsmith.functions import sql
+
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A path of this library's under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that unset; it then gets a temporary folder.
+    Only a local session may leave that unset; it then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabsmith-"))
-        root = context.getCheckpointDir()
+        root = _local_folder(spark)
     return "/".join([root.rstrip("/"), "tabsmith", *parts])
 
 
@@ -38,15 +40,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table, which lasts until the application ends.
 
-    Unlike a cache, the table survives lost executors, and it tells the optimizer its true size.
+    Unlike a cache, the table survives lost executors, and it tells the optimizer its true size. A
+    filter on the columns ``partition_by`` reads only the files that it needs.
     """
     spark = df.sparkSession
     folder = f"{scratch_folder(spark)}/table"
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    return stored.select(*sql.names(df.columns)) if partition_by else stored
 
 
 def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
@@ -117,6 +121,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isFile()
 
 
+def file_stamp(spark: SparkSession, location: str) -> list[int]:
+    """A file's length and modification time, which tell whether it has changed."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return [status.getLen(), status.getModificationTime()]
+
+
 def count_files(spark: SparkSession, folder: str) -> int:
     """How many files a folder and its subfolders hold, leaving out a job's success marker."""
     file_system, path = _locate(spark, folder)
@@ -124,6 +135,14 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getFileCount() - marked
 
 
+@cache
+def _local_folder(spark: SparkSession) -> str:
+    folder = f"file:{tempfile.mkdtemp(prefix='tabsmith-')}"
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _write_file(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, False)

@@ -2,7 +2,8 @@
 
 Each write goes to a new subfolder and counts once its name is recorded under ``_commits``. So a
 failed write is never seen, a reader of the previous version is never disturbed, and a micro-batch
-that runs twice counts once. Removing superseded subfolders is left to the storage's retention.
+that runs twice counts once. An old subfolder can still hold live rows, so never expire them by age:
+only those that ``superseded`` lists may be removed.
 """
 
 import time
@@ -64,6 +65,15 @@ class VersionedFolder:
             current[commit.number] = commit
         return list(current.values())
 
+    def superseded(self) -> list[str]:
+        """The committed subfolders that neither a reader nor a restarted stream needs any more."""
+        live = self.commits()
+        # The last micro-batch may run again, on the content as it was before.
+        needed = {*live, *(self.commits(before=live[-1].number) if live else ())}
+        committed = set(list_names(self.spark, f"{self.path}/_commits"))
+        present = (f"{self.path}/{n}" for n in list_names(self.spark, self.path) if n in committed)
+        return sorted(set(present) - {commit.folder for commit in needed})
+
     def latest(self) -> str | None:
         """The subfolder of the last commit, if there is one."""
         commits = self.commits()

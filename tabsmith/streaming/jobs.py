@@ -67,7 +67,7 @@ def stream_payment_features(
     columns = ["payment_id", "prty_id", "datestamp", "memo"]
 
     def featurize(batch: DataFrame) -> DataFrame:
-        features = with_payment_features(with_party(batch, data_dir, "birthdate"))
+        features = with_payment_features(batch, data_dir)
         return features.select("payment_id", "digit_ratio", "punct_ratio", "flags")
 
     payments = stream_table(spark, data_dir, "payments", output_dir, columns)

@@ -6,21 +6,26 @@ function works off all input that has arrived, and returns the table.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabsmith.functions import sql
-from tabsmith.sources.storage import small_frame
+from tabsmith.sources.storage import cached, small_frame
 from tabsmith.sources.versions import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _CORES_PER_STATE_STORE = 4
+_STORES = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _SESSION_SETTING = threading.Lock()
 
 
@@ -31,7 +36,10 @@ def upsert_groups(groups: DataFrame, key: Sequence[str], output_dir: str) -> Dat
     group, which suits groups such as days.
     """
     table = Table(groups.sparkSession, f"{output_dir}/table")
-    with _few_state_stores(groups.sparkSession):
+    # Rows are aggregated before they reach the state, and each store writes files in every
+    # micro-batch, so there are few of them.
+    stores = max(2, groups.sparkSession.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE)
+    with _state_settings(groups.sparkSession, {_STORES: stores}):
         query = _start(groups, "update", partial(table.upsert, key=key), output_dir)
     return _finish(query, table, groups)
 
@@ -51,21 +59,20 @@ def append_new_keys(
 ) -> DataFrame:
     """``append_rows`` for the first delivery of each non-null key, however late its copies come.
 
-    The table itself remembers the keys, so no streaming state grows with the data. Only its key
-    column is read, and only where the files' statistics overlap the micro-batch's range of keys.
+    The keys are kept in Spark's RocksDB state store, on disk and without a watermark. A micro-batch
+    looks up its own keys and checkpoints the new ones, so its work does not grow with the history.
+    Copies are removed before ``transform`` sees them.
     """
-    table = Table(stream.sparkSession, f"{output_dir}/table")
-    column = F.col(sql.name(key))
+    spark = stream.sparkSession
+    table = Table(spark, f"{output_dir}/table")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch).dropDuplicates([key])
-        if table.commits(before=batch_id):
-            [(low, high)] = batch.select(F.min(column), F.max(column)).collect()
-            stored = table.read(before=batch_id).where(column.between(low, high))
-            rows = rows.join(stored, key, "left_anti")
-        table.append(rows, batch_id)
+        with cached(batch):
+            table.append(transform(batch), batch_id)
 
-    return _finish(_start(stream, "append", write, output_dir), table, stream, transform)
+    with _state_settings(spark, {_STORES: spark.sparkContext.defaultParallelism, **_STATE_ON_DISK}):
+        query = _start(stream.dropDuplicates([key]), "append", write, output_dir)
+    return _finish(query, table, stream, transform)
 
 
 def _start(
@@ -95,18 +102,17 @@ def _finish(
 
 
 @contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """Size the state of a query that starts within the block for its groups, not for its input.
-
-    Rows are aggregated before they reach the state, and each store writes files in every
-    micro-batch. A query takes their number from the session once, when it first starts.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    stores = max(2, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE)
+def _state_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Settings for a query that starts within the block, which takes them from the session once."""
     with _SESSION_SETTING:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, stores)
+        usual = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(setting, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.sources.storage import count_files, is_file
+from tabsmith.sources.storage import count_files, file_stamp, is_file, read_document, write_document
 from tabsmith.sources.tables import read_table, table_path
 from tabsmith.sources.versions import VersionedFolder
 
@@ -23,18 +23,32 @@ def stream_table(
 
     A folder is read in place, and files that arrive in it later are picked up. A single file could
     only be one micro-batch, so its rows are first laid out, once, as several under ``output_dir``.
+    If that file changes later, which of its rows are new cannot be told, and resuming is refused.
     """
     rows = read_table(spark, data_dir, table).select(*columns)
     folder = table_path(data_dir, table)
     if is_file(spark, folder):
-        landing = VersionedFolder(spark, f"{output_dir}/landing")
-        folder = landing.latest() or landing.commit(lambda new: _lay_out(rows, new))
+        folder = _landed(rows, folder, VersionedFolder(spark, f"{output_dir}/landing"))
     per_batch = min(math.ceil(max(count_files(spark, folder), 1) / BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(folder).select(*rows.columns)
 
 
-def _lay_out(rows: DataFrame, folder: str) -> None:
-    per_file = min(math.ceil(rows.count() / (2 * BATCHES)), _MAX_ROWS_PER_FILE)
-    rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+def _landed(rows: DataFrame, file: str, landing: VersionedFolder) -> str:
+    """The folder in which the rows of a single file lie as several."""
+    spark = rows.sparkSession
+    stamp = file_stamp(spark, file)
+
+    def lay_out(folder: str) -> None:
+        per_file = min(math.ceil(rows.count() / (2 * BATCHES)), _MAX_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(f"{folder}/rows")
+        write_document(spark, f"{folder}/source.json", stamp)
+
+    folder = landing.latest() or landing.commit(lay_out)
+    if read_document(spark, f"{folder}/source.json") != stamp:
+        raise RuntimeError(
+            f"{file} has changed since this stream started; use a new output folder,"
+            " or make the table a folder to which files are added"
+        )
+    return f"{folder}/rows"

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tabsmith import catalog
+from tabsmith.operators import skew
+from tabsmith.plans.bank import with_payment_features
+from tabsmith.sources.tables import read_table
 
 
 def final_plan(spark, data_dir, job):
@@ -41,3 +44,19 @@ def test_running_totals_and_their_offsets_share_one_scan(spark, small_bank, no_b
 @pytest.mark.parametrize("job", ["party_feature_table", "impute_party_mean", "index_categories"])
 def test_nothing_that_grows_with_the_data_is_forced_to_broadcast(spark, bank, no_broadcast, job):
     assert "Broadcast" not in final_plan(spark, bank, job)
+
+
+def test_no_shuffle_carries_the_memo(spark, small_bank, no_broadcast, capsys):
+    payments = read_table(spark, small_bank, "payments")
+    with_payment_features(payments, small_bank).explain("formatted")
+    catalog.jobs()["party_feature_table"](spark, small_bank).explain("formatted")
+    plans = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+    assert len(shuffled) >= 4 and not any("memo" in columns for columns in shuffled)
+    assert plans.count("parties.parquet") == 2
+
+
+def test_a_salted_join_leaves_the_date_filter_in_the_scan(spark, bank, no_broadcast, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    plan = final_plan(spark, bank, "birthday_week_spend")
+    assert "_row_salt" in plan and re.search(r"PushedFilters: \[.*IsNotNull\(datestamp", plan)

@@ -3,6 +3,7 @@
 import shutil
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tabsmith import catalog
 from tabsmith.plans.bank import PAYMENT_PREDICTORS
 from tabsmith.sources.versions import Table, VersionedFolder
-from tabsmith.streaming import jobs
+from tabsmith.streaming import jobs, sinks
 from tests import brute_force, made_up_tables
 from tests.compare import assert_same_rows, read_pandas, run_sql
 
@@ -102,3 +103,36 @@ def test_a_copy_in_a_later_run_is_not_scored_again(spark, arriving, tmp_path):
 def test_a_stream_with_nothing_to_read_has_an_empty_result(spark, arriving, tmp_path):
     result = jobs.stream_payment_features(spark, arriving[0], str(tmp_path / "out"))
     assert result.isEmpty() and "flags" in result.columns
+
+
+def test_a_very_old_copy_costs_one_lookup_and_is_not_transformed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    (tmp_path / "in").mkdir()
+    queries, transformed = [], []
+
+    def run(batches, transform):
+        for name, keys in batches.items():
+            pq.write_table(pa.table({"key": keys}), tmp_path / "in" / f"{name}.parquet")
+        reader = spark.readStream.schema("key bigint").option("maxFilesPerTrigger", 1)
+        return sinks.append_new_keys(reader.parquet(f"{tmp_path}/in"), transform, "key", tmp_path)
+
+    def watch(batch):
+        queries.extend(spark.streams.active)
+        transformed.extend(row.key for row in batch.collect())
+        return batch
+
+    run({n: range(100 * n, 100 * n + 100) for n in range(30)}, lambda batch: batch)
+    stored = run({"late": [0, 3000, 3000]}, watch)
+    assert sorted(row.key for row in stored.collect()) == list(range(3001))
+    assert transformed == [3000]
+    [state] = queries[0].lastProgress.stateOperators
+    assert state.numRowsTotal == 3001 and state.customMetrics["rocksdbGetCount"] < 10
+
+
+def test_a_single_file_that_changed_is_not_silently_ignored(spark, tmp_path):
+    rows = made_up_tables.odd_rows()["payments"]
+    data_dir = made_up_tables.write(tmp_path, {"payments": rows[:2]})
+    jobs.stream_payment_features(spark, data_dir, f"{tmp_path}/out")
+    made_up_tables.write(tmp_path, {"payments": rows[:20]})
+    with pytest.raises(RuntimeError, match="has changed"):
+        jobs.stream_payment_features(spark, data_dir, f"{tmp_path}/out")

@@ -75,3 +75,13 @@ def test_upserts_keep_the_last_row_per_key_across_compaction(spark, tmp_path, mo
         expected.update(batches[batch_id])
         assert_same_rows(Table(spark, tmp_path).read().collect(), expected.items())
         assert len(table.commits()) <= 2
+
+
+def test_only_folders_that_nothing_needs_are_listed_as_superseded(spark, tmp_path):
+    appended, replaced = Table(spark, tmp_path / "appended"), Table(spark, tmp_path / "replaced")
+    folders = []
+    for number in range(3):
+        appended.append(pairs(spark, ("a", number)), number)
+        replaced.replace(pairs(spark, ("a", number)))
+        folders.append(replaced.latest())
+    assert (appended.superseded(), replaced.superseded()) == ([], folders[:1])
