@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsmith.operators import density, resampling
 from tabsmith.operators.classifier import labelled_rows
+from tabsmith.operators.skew import number_copies
 from tabsmith.plans.bank import PAYMENT_KEY, scored_offers
 from tabsmith.plans.outputs import report
 from tabsmith.sources.tables import ACTIVITY_MEASURES, read_table
@@ -12,9 +13,13 @@ _SUBSAMPLES = resampling.Subsamples(PAYMENT_KEY, fraction=0.1, replicates=50)
 
 
 def resample_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how stable the mean device trust is, by its value in 50 seeded 10% subsamples."""
-    payments = read_table(spark, data_dir, "payments")
-    return resampling.resample_means(payments, "device_trust", _SUBSAMPLES)
+    """Show how stable the mean device trust is, by its value in 50 seeded 10% subsamples.
+
+    Copies of a payment are numbered first, so that each is drawn independently.
+    """
+    payments = read_table(spark, data_dir, "payments").select(*PAYMENT_KEY, "device_trust")
+    subsamples = resampling.Subsamples([*PAYMENT_KEY, "copy"])
+    return resampling.resample_means(number_copies(payments, "copy"), "device_trust", subsamples)
 
 
 def mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
