@@ -16,6 +16,7 @@ from tabsmith.plans import (
     importance,
     profiling,
     sampling,
+    studies,
     training,
 )
 from tabsmith.streaming import jobs as streaming
@@ -29,6 +30,7 @@ _MODULES = (
     encoding,
     sampling,
     training,
+    studies,
     evaluation,
     importance,
     streaming,

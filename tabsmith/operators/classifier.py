@@ -21,6 +21,7 @@ from tabsmith.operators.encoding import (
     Predictors,
     nominal_metadata,
 )
+from tabsmith.operators.skew import number_copies
 from tabsmith.sources.storage import cached, read_document, write_document
 
 # Where a model's features come from: predictors to fit a standardizing encoding for, an encoding
@@ -28,10 +29,9 @@ from tabsmith.sources.storage import cached, read_document, write_document
 Features = Predictors | FeatureEncoding | None
 
 BINARY = (0, 1)
-# A label with more values than this is taken for a mistake, such as an id.
-MAX_CLASSES = 10_000
-# A smaller task of a fit costs more to schedule than to run, and a larger one is hard to cache.
-MIN_ROWS_PER_TASK = 25_000
+# A fit's tasks grow in number and in size alike. A second one starts after this many rows.
+FIRST_TASK_ROWS = 6_250
+# A larger task would be hard to cache.
 MAX_ROWS_PER_TASK = 2_000_000
 # A logistic model is written out as arithmetic if it has no more predictors than this.
 _MAX_TERMS = 100
@@ -55,46 +55,73 @@ class Classifier:
         """Whether the model has probabilities, and not only margins."""
         return self.model.hasParam("probabilityCol")
 
-    def score(self, df: DataFrame, threshold: float | None = None) -> DataFrame:
+    def positive_class(self, chosen: int | None = None) -> int:
+        """The class that scores and rates speak of: the chosen one, or else the second."""
+        if chosen is None:
+            return self.classes[min(1, len(self.classes) - 1)]
+        if chosen not in self.classes:
+            raise ValueError(f"{chosen} is not one of the model's classes {list(self.classes)}")
+        return chosen
+
+    def score(
+        self,
+        df: DataFrame,
+        threshold: float | None = None,
+        positive: int | None = None,
+        prefix: str = "",
+    ) -> DataFrame:
         """Add ``margin``, ``probability``, ``prediction`` and ``predicted`` to every row.
 
-        The first two are the raw score and the probability of the second class, 1 in a binary
-        model; the probability is null if the model gives none. ``prediction`` is the model's own
-        decision. ``predicted`` is the same, or, given a threshold, whether the probability reaches
-        it. All four are null for a row with an incomplete predictor.
+        The first two are the raw score and the probability of the class ``positive``, by default
+        the second; the probability is null if the model gives none. ``prediction`` is the model's
+        own decision. ``predicted`` is the same, or, given a threshold, the positive class if the
+        probability reaches it and else the other. All four are null for a row with an incomplete
+        predictor. ``prefix`` goes before their names, for a table that has such columns of its own.
         """
         if threshold is not None and not (self.gives_probability and len(self.classes) == 2):
             raise ValueError("a threshold needs a binary model with probabilities")
+        place = list(self.classes).index(self.positive_class(positive))
         if isinstance(self.model, OneVsRestModel):
-            scored = self._score_each_class(df)
+            scored = self._score_each_class(df, place)
         else:
-            scored = self._score_with(self.model, df)
-        prediction = F.get(F.lit(list(self.classes)), "_class")
-        predicted = prediction if threshold is None else decide("probability", threshold)
-        return scored.withColumns({"prediction": prediction, "predicted": predicted}).drop("_class")
+            scored = self._score_with(self.model, df, place)
 
-    def _score_each_class(self, df: DataFrame) -> DataFrame:
+        classes, decided = F.lit(list(self.classes)), F.col("_class")
+        if threshold is not None:
+            decided = (decide("_probability", threshold) == place).cast("int")
+        outputs = {
+            f"{prefix}margin": F.col("_margin"),
+            f"{prefix}probability": F.col("_probability"),
+            f"{prefix}prediction": F.get(classes, "_class"),
+            f"{prefix}predicted": F.get(classes, decided),
+        }
+        sql.require_unused(df.columns, outputs)
+        named = (output.alias(name) for name, output in outputs.items())
+        return scored.select(*sql.names(df.columns), *named)
+
+    def _score_each_class(self, df: DataFrame, place: int) -> DataFrame:
         """Let the highest margin win. Spark's own one-vs-rest scoring would run in Python."""
         margins = [f"_margin_{number}" for number in range(len(self.model.models))]
         for margin, model in zip(margins, self.model.models):
-            df = self._score_with(model, df).withColumnRenamed("margin", margin)
+            scored = self._score_with(model, df, 1)
+            df = scored.selectExpr(*sql.names(df.columns), f"_margin AS {margin}")
         listed = sql.double_array(margins)
-        outputs = {
-            "margin": F.expr(f"get({listed}, 1)"),
-            "probability": F.expr("double(NULL)"),
-            "_class": F.expr(f"int(array_position({listed}, array_max({listed}))) - 1"),
-        }
-        return df.withColumns(outputs).drop(*margins)
+        return df.selectExpr(
+            "*",
+            f"get({listed}, {place}) AS _margin",
+            "double(NULL) AS _probability",
+            f"int(array_position({listed}, array_max({listed}))) - 1 AS _class",
+        )
 
-    def _score_with(self, model: Model, df: DataFrame) -> DataFrame:
-        """Add one model's ``margin``, ``probability`` and the number of its ``_class``."""
+    def _score_with(self, model: Model, df: DataFrame, place: int) -> DataFrame:
+        """Add a model's ``_margin`` and ``_probability`` for one class, and its own ``_class``."""
         if self.encoding and _is_short_formula(model, self.encoding):
-            return self._score_logistic(model, df)
-        kept = sql.names(c for c in df.columns if c not in ("margin", "probability", "_class"))
+            return self._score_logistic(model, df, place)
         if self.encoding:
             # Models reject null vectors, so incomplete rows are scored as zeros and then blanked.
             zeros = array_to_vector(F.expr(f"array_repeat(0D, {self.encoding.size})"))
-            rows = self.encoding.transform(df).withColumn("_input", F.coalesce("features", zeros))
+            rows = self.encoding.with_vector(df, "_input")
+            rows = rows.withColumn("_input", F.coalesce("_input", zeros))
             known = F.expr(self.encoding.predictors.complete)
         else:
             rows, known = df.withColumn("_input", F.col("features")), F.lit(True)
@@ -108,25 +135,27 @@ class Classifier:
         )
         probability = F.lit(None).cast("double")
         if model.hasParam("probabilityCol"):
-            probability = F.get(vector_to_array(F.col("_probabilities")), 1)
+            probability = F.get(vector_to_array(F.col("_probabilities")), place)
         return model.transform(rows, settings).select(
-            *kept,
-            F.when(known, F.get(vector_to_array(F.col("_raw")), 1)).alias("margin"),
-            F.when(known, probability).alias("probability"),
+            *sql.names(df.columns),
+            F.when(known, F.get(vector_to_array(F.col("_raw")), place)).alias("_margin"),
+            F.when(known, probability).alias("_probability"),
             F.when(known, F.col("_decision").cast("int")).alias("_class"),
         )
 
-    def _score_logistic(self, model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
+    def _score_logistic(
+        self, model: LogisticRegressionModel, df: DataFrame, place: int
+    ) -> DataFrame:
         """Score by plain arithmetic, several times faster than building a vector for each row."""
-        rows = self.encoding.with_dot_product(df, model.coefficients.toArray(), "margin")
-        margin = f"margin + {sql.number(model.intercept)}"
-        probability = f"1 / (1 + exp(-({margin})))"
-        outputs = {
-            "margin": margin,
-            "probability": probability,
-            "_class": f"int({probability} > {sql.number(model.getThreshold())})",
-        }
-        return rows.withColumns({name: F.expr(output) for name, output in outputs.items()})
+        rows = self.encoding.with_dot_product(df, model.coefficients.toArray(), "_dot")
+        margin = f"(_dot + {sql.number(model.intercept)})"
+        own = margin if place else f"(-{margin})"
+        return rows.selectExpr(
+            "*",
+            f"{own} AS _margin",
+            f"1 / (1 + exp(-{own})) AS _probability",
+            f"int(1 / (1 + exp(-{margin})) > {sql.number(model.getThreshold())}) AS _class",
+        )
 
     def save(self, folder: str) -> None:
         """Write the model and its encoding to a new folder."""
@@ -153,18 +182,24 @@ class Classifier:
         )
 
 
-def observed_classes(df: DataFrame, label: str) -> list[int]:
-    """The distinct non-null values of an integer label, ascending."""
-    found = df.select(sql.name(label)).dropna().distinct().head(MAX_CLASSES + 1)
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"{label!r} has over {MAX_CLASSES} values, too many for a class label")
+def observed_classes(df: DataFrame, label: str, limit: int | None = None) -> list[int]:
+    """The distinct non-null values of an integer label, ascending.
+
+    A ``limit`` guards against a column that is no class label at all, such as an id.
+    """
+    values = df.select(sql.name(label)).dropna().distinct()
+    found = values.collect() if limit is None else values.head(limit + 1)
+    if limit is not None and len(found) > limit:
+        raise ValueError(f"{label!r} has over {limit} values, too many for a class label")
     return sorted(int(value) for (value,) in found)
 
 
 def labelled_rows(
-    df: DataFrame, label: str = "label", classes: Sequence[int] = BINARY
+    df: DataFrame, label: str = "label", classes: Sequence[int] | None = BINARY
 ) -> DataFrame:
-    """The rows whose label is one of the classes."""
+    """The rows whose label is one of the classes; with None, all that have a label."""
+    if classes is None:
+        return df.where(f"NOT {sql.is_missing(df.schema[label])}")
     column = sql.name(label)
     value = f"int({column})" if df.schema[label].dataType.typeName() == "boolean" else column
     return df.where(f"{value} IN ({', '.join(map(str, classes)) or 'NULL'})")
@@ -201,25 +236,31 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    train: DataFrame, features: Features, label: str = "label", classes: Sequence[int] = BINARY
+    train: DataFrame,
+    features: Features,
+    label: str = "label",
+    classes: Sequence[int] | None = BINARY,
+    n_rows: int | None = None,
 ) -> Iterator[TrainingSet]:
     """Encode the complete rows with one of the ``classes``, and cache them while the block runs.
 
     MLlib runs its input's plan several times, shuffles included, before it caches anything itself.
+    A caller who knows the number of those rows saves the job that counts them.
     """
-    rows = labelled_rows(train, label, classes)
-    encoding = FeatureEncoder(features).fit(rows) if isinstance(features, Predictors) else features
+    rows, encoding = labelled_rows(train, label, classes), features
+    if isinstance(features, Predictors):
+        encoding = FeatureEncoder(features).fit(rows)
+        n_rows = encoding.n_rows
     if encoding:
         rows = rows.where(encoding.predictors.complete)
-    just_counted = isinstance(features, Predictors) and features.numerical
-    n_rows = encoding.scaling.stats[0].n_rows if just_counted else rows.count()
+        encoding = FeatureEncoding(encoding.predictors, encoding.scaling.rounded(), encoding.levels)
+    n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no complete, labelled rows to train on")
+    classes = observed_classes(rows, label) if classes is None else classes
 
-    # Bagging and boosting know a row by its place, so a partition that is lost and computed again
-    # must come back in the same order.
     inputs = encoding.predictors.names if encoding else ["features"]
-    rows = _spread(rows, n_rows).sortWithinPartitions(F.xxhash64(*sql.names([*inputs, label])))
+    rows = _laid_out(rows.select(*sql.names([*inputs, label])), n_rows)
     number = F.expr(f"double(array_position({sql.numbers(classes)}, {sql.as_double(label)}) - 1)")
     examples = (encoding.transform(rows) if encoding else rows).select(
         "features", number.alias("label", metadata=nominal_metadata(max(len(classes), 2)))
@@ -233,22 +274,23 @@ def fit_classifier(
     features: Features,
     estimator: Estimator,
     label: str = "label",
-    classes: Sequence[int] = BINARY,
+    classes: Sequence[int] | None = BINARY,
+    n_rows: int | None = None,
 ) -> Classifier:
-    """Train on the rows that are complete and have one of the ``classes`` as their label."""
-    with training_set(train, features, label, classes) as examples:
+    """Train on the complete rows whose label is one of the ``classes``; with None, on any label."""
+    with training_set(train, features, label, classes, n_rows) as examples:
         return examples.fit(estimator)
 
 
-def _spread(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Deal the rows evenly to one wave of tasks, as each pass of a fit waits for the slowest.
+def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Give each row a task, and a place in it, that follow from the rows alone.
 
-    A larger set takes many waves, which even out without a shuffle.
+    Bagging and the sampling of split points know a row by its place. So a seeded model is the same
+    whatever the files, the cores or the retries. Copies of a row are placed independently.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows > cores * MAX_ROWS_PER_TASK:
-        return rows
-    return rows.repartition(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores))
+    tasks = math.ceil(max(math.sqrt(n_rows / FIRST_TASK_ROWS), n_rows / MAX_ROWS_PER_TASK))
+    place = F.xxhash64(*sql.names(rows.columns), "_copy")
+    return number_copies(rows, "_copy").repartition(tasks, place).sortWithinPartitions(place)
 
 
 def _settings(stage: Estimator | Model, **values: str) -> dict:

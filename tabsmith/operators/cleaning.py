@@ -5,7 +5,7 @@ never influence the statistics they are cleaned with.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +79,14 @@ class GroupMeans:
 
 @dataclass(frozen=True)
 class Cleaner:
-    """Clamping followed by filling, frozen from a history of rows."""
+    """Clamping followed by filling, frozen from a history of rows.
+
+    ``fallbacks`` has the values for those columns that are filled even if their group has no mean.
+    """
 
     cut_points: CutPoints
     group_means: GroupMeans
+    fallbacks: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -92,20 +96,32 @@ class Cleaner:
         by: Sequence[str],
         tail: float = 0.005,
         rel_error: float = 1e-4,
+        fill_all: bool = False,
     ) -> "Cleaner":
-        """Learn the cut points, then the group means of the finite values after clamping."""
+        """Learn the cut points, then the group means of the finite values after clamping.
+
+        With ``fill_all``, a group without a mean takes that of all groups, or else 0.
+        """
         cut_points = CutPoints.fit(history, columns, tail, rel_error)
         finite = history.withColumns({column: F.expr(sql.finite(column)) for column in columns})
-        return cls(cut_points, GroupMeans.fit(cut_points.clamp(finite), columns, by))
+        clamped = cut_points.clamp(finite)
+        overall = (f"coalesce(avg({column}), 0D)" for column in sql.names(columns))
+        fallbacks = dict(zip(columns, clamped.selectExpr(*overall).first())) if fill_all else {}
+        return cls(cut_points, GroupMeans.fit(clamped, columns, by), fallbacks)
 
     def clean(self, df: DataFrame) -> DataFrame:
         """Clamp and fill."""
-        return self.group_means.fill(self.cut_points.clamp(df))
+        rest = {name: F.coalesce(sql.name(name), F.lit(v)) for name, v in self.fallbacks.items()}
+        return self.group_means.fill(self.cut_points.clamp(df)).withColumns(rest)
 
     def save(self, folder: str) -> None:
         """Write the cleaner to a new folder."""
         means = self.group_means
-        document = {"by": list(means.by), "cut_points": self.cut_points.columns}
+        document = {
+            "by": list(means.by),
+            "cut_points": self.cut_points.columns,
+            "fallbacks": self.fallbacks,
+        }
         write_document(means.table.sparkSession, f"{folder}/cleaner.json", document)
         means.table.write.parquet(f"{folder}/group_means")
 
@@ -116,7 +132,8 @@ class Cleaner:
         document = read_document(spark, f"{folder}/cleaner.json")
         columns = {column: tuple(found) for column, found in document["cut_points"].items()}
         means = spark.read.parquet(f"{folder}/group_means")
-        return cls(CutPoints(columns), GroupMeans(document["by"], list(columns), means))
+        group_means = GroupMeans(document["by"], list(columns), means)
+        return cls(CutPoints(columns), group_means, document.get("fallbacks", {}))
 
 
 def winsorize(

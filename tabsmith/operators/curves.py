@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
-from tabsmith.operators.metrics import OUTCOMES, RATES, outcome_counts, scored_rows, with_rates
+from tabsmith.operators.metrics import OUTCOMES, RATES, outcome_counts, scored_rows
 from tabsmith.operators.ordering import running_totals
 from tabsmith.operators.skew import lookup
 from tabsmith.sources.storage import materialize
@@ -66,17 +66,22 @@ def scorecard(
     score: str = "score",
     prediction: str = "prediction",
     by: Sequence[str] = (),
+    correct: str | None = None,
 ) -> DataFrame:
     """The full evaluation per group: the areas from the score, the rest from the 0/1 prediction.
 
-    Returns ``by, n, tp, fp, fn, tn, roc_auc, pr_auc, precision, recall, f1, accuracy``.
+    Returns ``by, n, tp, fp, fn, tn, roc_auc, pr_auc, precision, recall, f1, accuracy``. Where 0
+    stands for several classes, the boolean column ``correct`` says which rows count as accurate.
     """
-    decided = df.where(f"{sql.as_double(prediction)} IN (0, 1)")
-    rows = scored_rows(decided, label, score, [*by, prediction])
+    agree = f"{sql.as_double(label)} = {sql.as_double(prediction)}"
+    decided = df.where(f"{sql.as_double(prediction)} IN (0, 1)").selectExpr(
+        "*", f"{sql.name(correct) if correct else agree} AS _correct"
+    )
+    rows = scored_rows(decided, label, score, [*by, prediction, "_correct"])
     counts = outcome_counts("_label", prediction)
     totals = dict(zip(OUTCOMES, ("sum(tp)", "sum(fp)", "sum(pos - tp)", "sum(neg - fp)")))
-    return with_rates(
-        _steps(rows, by, tp=counts["tp"], fp=counts["fp"])
+    return (
+        _steps(rows, by, tp=counts["tp"], fp=counts["fp"], correct="count_if(_correct)")
         .groupBy(*sql.names(by))
         .agg(
             *sql.named(
@@ -84,8 +89,11 @@ def scorecard(
                 **{outcome: f"coalesce({total}, 0)" for outcome, total in totals.items()},
                 roc_auc=_AREAS["roc_auc"],
                 pr_auc=_AREAS["pr_auc"],
+                _correct="sum(correct)",
             )
         )
+        .select("*", *sql.named(**RATES, accuracy="try_divide(_correct, n)"))
+        .drop("_correct")
     )
 
 

@@ -6,27 +6,26 @@ unchanged, and each categorical one's dummies. A category that the fit did not s
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from itertools import accumulate, chain
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
 from tabsmith.operators.categories import MAX_LISTED, Levels, fit_levels
-from tabsmith.operators.concurrency import side_by_side
-from tabsmith.operators.reshape import name_at
 from tabsmith.operators.scaling import Scaling
 from tabsmith.operators.splitting import SEED, TrainTest, assign_split, split_sides
-from tabsmith.operators.statistics import ColumnStats
-from tabsmith.sources.storage import read_document, write_document
+from tabsmith.operators.statistics import ColumnStats, describe_columns
+from tabsmith.operators.tallies import Tallies
+from tabsmith.sources.storage import read_document, small_frame, write_document
 
 # Vectors of up to this many slots are dense, longer ones sparse.
 MAX_DENSE = 64
+SLOTS = "slot int, feature string"
 
 
 @dataclass(frozen=True)
@@ -68,23 +67,48 @@ class FeatureEncoder(Estimator):
         self.predictors = predictors
         self.scaling = scaling
 
+    def fit_per_fold(self, dataset: DataFrame, folds: int) -> list["FeatureEncoding"]:
+        """For each ``fold`` of the rows, the encoding of all the others, from one shared scan."""
+        return self._fit_without(dataset, "fold", range(folds))
+
     def _fit(self, dataset: DataFrame) -> "FeatureEncoding":
-        rows = dataset.where(self.predictors.complete)
-        scaling, levels = side_by_side(
-            dataset.sparkSession,
-            [
-                partial(Scaling.fit, rows, self.predictors.numerical, self.scaling),
-                partial(fit_levels, rows, self.predictors.categorical),
-            ],
-        )
-        return FeatureEncoding(self.predictors, scaling, levels)
+        return self._fit_without(dataset, "0", [-1])[0]
 
+    def _fit_without(
+        self, dataset: DataFrame, part: str, left_out: Iterable[int]
+    ) -> list["FeatureEncoding"]:
+        """One encoding for each value of the SQL ``part``, from the rows that have another."""
+        predictors = self.predictors
+        rows = dataset.where(predictors.complete)
+        tallies = Tallies.collect(rows, predictors.numerical, predictors.categorical, part)
+
+        def fit(number: int) -> FeatureEncoding:
+            if tallies is None:
+                kept = rows.where(f"{part} != {number}")
+                n_rows, stats = None, describe_columns(kept, predictors.numerical)
+                levels = fit_levels(kept, predictors.categorical)
+            else:
+                n_rows, stats, levels = tallies.without(number)
+            return FeatureEncoding(predictors, Scaling(self.scaling, stats), levels, n_rows)
+
+        return [fit(number) for number in left_out]
 
-class FeatureEncoding(Model, MLWritable):
-    """A fitted encoding. ``transform`` adds the vector ``features``, null for an incomplete row."""
 
-    def __init__(self, predictors: Predictors, scaling: Scaling, levels: Sequence[Levels]):
+class FeatureEncoding(Model, MLWritable):
+    """A fitted encoding. ``transform`` adds the vector ``features``, null for an incomplete row.
+
+    ``n_rows`` is the number of rows that it was fitted on, if the fit happened to count them.
+    """
+
+    def __init__(
+        self,
+        predictors: Predictors,
+        scaling: Scaling,
+        levels: Sequence[Levels],
+        n_rows: int | None = None,
+    ):
         super().__init__()
+        self.n_rows = n_rows
         self.predictors = predictors
         self.scaling = scaling
         self.levels = levels
@@ -96,10 +120,15 @@ class FeatureEncoding(Model, MLWritable):
         """The number of slots."""
         return len(self._numbers) + sum(levels.dummies for levels in self.levels)
 
-    def slot_names(self) -> list[str]:
-        """Each slot's predictor, or ``column=level`` for a dummy."""
-        dummies = [f"{of.column}={level}" for of in self.levels for level in of.to_list()[:-1]]
-        return [*self.predictors.numerical, *self.predictors.binary, *dummies]
+    def slots(self, spark: SparkSession) -> DataFrame:
+        """``slot, feature``: each slot's predictor, or ``column=level`` for a dummy."""
+        numbers = [*self.predictors.numerical, *self.predictors.binary]
+        named = small_frame(spark, enumerate(numbers), SLOTS)
+        for start, levels in zip(self._starts(), self.levels):
+            dummies = levels.to_frame(spark).where(f"index < {levels.dummies}")
+            name = F.concat(F.lit(f"{levels.column}="), "level")
+            named = named.union(dummies.select(F.col("index") + start, name))
+        return named
 
     def slot_predictors(self) -> list[str]:
         """The predictor behind each slot."""
@@ -112,15 +141,18 @@ class FeatureEncoding(Model, MLWritable):
         levels = [levels for levels in self.levels if levels.column in predictors.categorical]
         return FeatureEncoding(predictors, Scaling(self.scaling.method, stats), levels)
 
-    def with_array(self, df: DataFrame) -> DataFrame:
-        """Add ``features`` as a plain array, and a ``status`` of 'ok', 'unseen' or 'incomplete'."""
+    def with_array(self, df: DataFrame, prefix: str = "") -> DataFrame:
+        """Add ``features`` as a plain array, and a ``status`` of 'ok', 'unseen' or 'incomplete'.
+
+        ``prefix`` goes before both names, for a table that has such columns of its own.
+        """
         complete = self.predictors.complete
         unseen = " OR ".join(f"{index} = {of.count}" for index, of in self._indexed.items())
         added = {
             "status": f"IF({complete}, IF({unseen or 'false'}, 'unseen', 'ok'), 'incomplete')",
             "features": f"IF({complete}, {self._dense()}, NULL)",
         }
-        return self._add(df, added)
+        return self._add(df, {prefix + name: value for name, value in added.items()})
 
     def with_sparse(self, df: DataFrame) -> DataFrame:
         """Add ``n_slots`` and the non-zero ``slots`` with their ``weights``; null if incomplete."""
@@ -144,15 +176,19 @@ class FeatureEncoding(Model, MLWritable):
             terms.append(f"coalesce(get({dummy_weights}, {index}), 0D)")
         return self._add(df, {output: f"IF({self.predictors.complete}, {' + '.join(terms)}, NULL)"})
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = self._with_indices(dataset)
+    def with_vector(self, df: DataFrame, output: str) -> DataFrame:
+        """``transform`` into a column of another name."""
+        encoded = self._with_indices(df)
         if self.size <= MAX_DENSE:
             encoded = encoded.withColumn("_vector", array_to_vector(F.expr(self._dense())))
         else:
             encoded = self._with_sparse_vector(encoded)
         features = F.when(F.expr(self.predictors.complete), F.col("_vector"))
-        kept = sql.names(column for column in dataset.columns if column != "features")
-        return encoded.select(*kept, features.alias("features", metadata=self._metadata()))
+        kept = sql.names(column for column in df.columns if column != output)
+        return encoded.select(*kept, features.alias(output, metadata=self._metadata()))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.with_vector(dataset, "features")
 
     def _with_sparse_vector(self, indexed: DataFrame) -> DataFrame:
         coded = {index: levels for index, levels in self._indexed.items() if levels.dummies}
@@ -184,10 +220,12 @@ class FeatureEncoding(Model, MLWritable):
         return f"concat({', '.join([sql.double_array(numbers), *dummies])})"
 
     def _metadata(self) -> dict:
-        """Spark ML's description of the slots. It names them unless they are too many to list."""
+        """Spark ML's description of the slots. Only ``slots`` names them at every size."""
         described: dict = {"num_attrs": self.size}
-        if self.size <= MAX_LISTED:
-            slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.slot_names())]
+        if self.size < MAX_LISTED:
+            dummies = [f"{of.column}={level}" for of in self.levels for level in of.values[:-1]]
+            names = [*self.predictors.numerical, *self.predictors.binary, *dummies]
+            slots = [{"idx": slot, "name": name} for slot, name in enumerate(names)]
             kinds = {"numeric": slots[: len(self._numbers)], "binary": slots[len(self._numbers) :]}
             described["attrs"] = {kind: found for kind, found in kinds.items() if found}
         return {"ml_attr": described}
@@ -202,6 +240,7 @@ class FeatureEncoding(Model, MLWritable):
         return df
 
     def _add(self, df: DataFrame, expressions: dict[str, str]) -> DataFrame:
+        sql.require_unused(df.columns, expressions)
         added = {name: F.expr(expression) for name, expression in expressions.items()}
         return self._with_indices(df).withColumns(added).drop(*self._indexed)
 
@@ -247,10 +286,10 @@ class _EncodingWriter(MLWriter):
 
 @dataclass(frozen=True)
 class FeaturizedSplit:
-    """The complete ``rows`` with their ``split``, and the encoding that the training side gave."""
+    """The ``rows`` with their ``split``, and the encoding that the training side gave."""
 
     rows: DataFrame
-    encoding: FeatureEncoding
+    encoding: Model
 
     def sides(self) -> TrainTest:
         """The training set and the test set, each with its ``features``."""
@@ -259,37 +298,20 @@ class FeaturizedSplit:
 
 def split_and_featurize(
     df: DataFrame,
-    encoder: FeatureEncoder,
+    encoder: Estimator,
     key: Sequence[str],
     weights: tuple[float, float] = (0.8, 0.2),
     seed: int = SEED,
 ) -> FeaturizedSplit:
-    """Split the complete rows by key, and fit the encoding on the training side alone."""
-    rows = assign_split(df.where(encoder.predictors.complete), key, weights, seed)
+    """Split rows by key, and fit any estimator or ``Pipeline`` on the training side alone.
+
+    A ``FeatureEncoder`` can make nothing of an incomplete row, so with one those are left out.
+    """
+    usable = df.where(encoder.predictors.complete) if isinstance(encoder, FeatureEncoder) else df
+    rows = assign_split(usable, key, weights, seed)
     return FeaturizedSplit(rows, encoder.fit(split_sides(rows).train))
 
 
 def nominal_metadata(count: int) -> dict:
     """Metadata that tells Spark ML the values are 0 to ``count - 1``, and spares it a scan."""
     return {"ml_attr": {"type": "nominal", "num_vals": count}}
-
-
-def slot_names(df: DataFrame, column: str = "features") -> list[str]:
-    """The names in a vector column's metadata, in slot order, whichever stage assembled it."""
-    described = df.schema[column].metadata.get("ml_attr", {})
-    if "num_attrs" not in described:
-        raise ValueError(f"column {column!r} carries no description of its slots")
-    slots = (slot for kind in described.get("attrs", {}).values() for slot in kind)
-    named = {slot["idx"]: slot["name"] for slot in slots if "name" in slot}
-    return [named.get(slot, f"{column}_{slot}") for slot in range(described["num_attrs"])]
-
-
-def named_features(df: DataFrame, keep: Sequence[str], column: str = "features") -> DataFrame:
-    """``keep, slot, feature, value`` for every slot of every vector, zeros included."""
-    vector = F.col(sql.name(column))
-    values = F.posexplode(F.when(vector.isNotNull(), vector_to_array(vector)))
-    return (
-        df.select(*sql.names(keep), values.alias("slot", "value"))
-        .withColumn("feature", name_at(slot_names(df, column), "slot"))
-        .select(*sql.names(keep), "slot", "feature", "value")
-    )

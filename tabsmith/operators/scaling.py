@@ -1,7 +1,8 @@
 """Standardizing and range-scaling numeric columns."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,27 @@ class Scaling:
     method: str
     stats: Sequence[ColumnStats]
 
+    def __post_init__(self) -> None:
+        if self.method not in _CONSTANT:
+            raise ValueError(f"method must be 'standard' or 'minmax', not {self.method!r}")
+
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], method: str = "standard") -> "Scaling":
         """Learn all columns in one scan."""
-        if method not in _CONSTANT:
-            raise ValueError(f"method must be 'standard' or 'minmax', not {method!r}")
         return cls(method, describe_columns(df, columns))
 
+    def rounded(self) -> "Scaling":
+        """The same to nine digits of each deviation, free of the order in which rows were added."""
+
+        def steady(stats: ColumnStats) -> ColumnStats:
+            if not 0 < (stats.stddev or 0) < math.inf:
+                return stats
+            digits = 8 - math.floor(math.log10(stats.stddev))
+            mean, stddev = round(stats.mean, digits), round(stats.stddev, digits)
+            return replace(stats, mean=mean, stddev=stddev)
+
+        return Scaling(self.method, [steady(stats) for stats in self.stats])
+
     @property
     def expressions(self) -> dict[str, str]:
         """The SQL of each scaled column."""

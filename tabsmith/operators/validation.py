@@ -1,8 +1,15 @@
-"""Evaluating classifiers on rows that they never saw: by holdout and by cross-validation."""
+"""Evaluating classifiers on rows that they never saw: by holdout and by cross-validation.
 
-from collections.abc import Mapping, Sequence
+A label may have any number of classes. Naming ``classes`` leaves out the rows with another label,
+and saves the job that finds them. Precision, recall, F1 and both curve areas are those of the class
+``positive``, by default the second, against all others. Accuracy is over all classes.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from typing import TypeVar
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -12,34 +19,49 @@ from tabsmith.functions import sql
 from tabsmith.operators.classifier import (
     Classifier,
     Features,
+    TrainingSet,
     fit_classifier,
     labelled_rows,
+    observed_classes,
     training_set,
 )
 from tabsmith.operators.concurrency import side_by_side
 from tabsmith.operators.curves import best_f1_threshold, scorecard
-from tabsmith.operators.encoding import Predictors
+from tabsmith.operators.encoding import FeatureEncoder, FeatureEncoding, Predictors
 from tabsmith.operators.splitting import SEED, TrainTest, assign_folds, fold_pairs
 from tabsmith.sources.storage import materialize, small_frame
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A named binary ``classifier`` and its ``predictions`` for the usable test rows."""
+    """A named ``classifier`` and its ``predictions`` for the usable test rows."""
 
     name: str
     classifier: Classifier
     predictions: DataFrame
     label: str = "label"
+    positive: int | None = None
 
     def metrics(self, score: str | None = None) -> DataFrame:
         """One row: ``model_name`` and the columns of ``curves.scorecard``.
 
         The areas rank rows by ``score``: 'probability' if the model has one, else 'margin'.
         """
-        score = score or _ranking_column(self.classifier)
-        card = _scorecard(self.predictions, self.label, score)
-        return card.select(F.lit(self.name).alias("model_name"), "*")
+        return _scorecard(self.outcomes(score)).select(F.lit(self.name).alias("model_name"), "*")
+
+    def outcomes(self, score: str | None = None) -> DataFrame:
+        """The ``score``, whether ``label`` and ``predicted`` are positive, and ``correct``."""
+        score = score or ("probability" if self.classifier.gives_probability else "margin")
+        positive = self.classifier.positive_class(self.positive)
+        label = sql.as_double(self.label)
+        return self.predictions.selectExpr(
+            f"{sql.name(score)} AS score",
+            f"{label} = {positive} AS label",
+            f"predicted = {positive} AS predicted",
+            f"{label} = predicted AS correct",
+        )
 
 
 def evaluate(
@@ -48,12 +70,15 @@ def evaluate(
     name: str,
     threshold: float | None = None,
     label: str = "label",
+    classes: Sequence[int] | None = None,
+    positive: int | None = None,
 ) -> Evaluation:
     """Score a test set. Without a ``threshold``, the model's own decision counts."""
-    rows = labelled_rows(test, label)
+    rows = labelled_rows(test, label, classes)
     if classifier.encoding:
         rows = rows.where(classifier.encoding.predictors.complete)
-    return Evaluation(name, classifier, classifier.score(rows, threshold), label)
+    predictions = classifier.score(rows, threshold, positive)
+    return Evaluation(name, classifier, predictions, label, positive)
 
 
 def train_and_evaluate(
@@ -63,10 +88,12 @@ def train_and_evaluate(
     name: str,
     threshold: float | None = None,
     label: str = "label",
+    classes: Sequence[int] | None = None,
+    positive: int | None = None,
 ) -> Evaluation:
-    """Fit a binary classifier on the training set, and ``evaluate`` it on the test set."""
-    classifier = fit_classifier(data.train, features, estimator, label)
-    return evaluate(classifier, data.test, name, threshold, label)
+    """Fit a classifier on the training set, and ``evaluate`` it on the test set."""
+    classifier = fit_classifier(data.train, features, estimator, label, classes)
+    return evaluate(classifier, data.test, name, threshold, label, classes, positive)
 
 
 def train_candidates(
@@ -75,30 +102,22 @@ def train_candidates(
     estimators: Mapping[str, Estimator],
     threshold: float | None = None,
     label: str = "label",
+    classes: Sequence[int] | None = None,
+    positive: int | None = None,
 ) -> list[Evaluation]:
     """``train_and_evaluate`` several named classifiers side by side, on rows encoded once."""
-    with training_set(data.train, features, label) as examples:
+    with training_set(data.train, features, label, classes) as examples:
         fits = [partial(examples.fit, estimator) for estimator in estimators.values()]
         classifiers = side_by_side(data.train.sparkSession, fits)
     return [
-        evaluate(classifier, data.test, name, threshold, label)
+        evaluate(classifier, data.test, name, threshold, label, classes, positive)
         for name, classifier in zip(estimators, classifiers)
     ]
 
 
 def leaderboard(evaluations: Sequence[Evaluation]) -> DataFrame:
     """Every model's metrics from a single plan, with a ``rank`` by ROC area and then by name."""
-    predictions = (
-        evaluation.predictions.select(
-            F.lit(evaluation.name).alias("model_name"),
-            *sql.named(
-                label=sql.as_double(evaluation.label), score=_ranking_column(evaluation.classifier)
-            ),
-            "predicted",
-        )
-        for evaluation in evaluations
-    )
-    cards = _scorecard(reduce(DataFrame.union, predictions), "label", "score", by=["model_name"])
+    cards = _scorecards({evaluation.name: evaluation for evaluation in evaluations}, "model_name")
     best_first = sorted(cards.collect(), key=lambda card: (-(card.roc_auc or 0), card.model_name))
     return small_frame(
         cards.sparkSession,
@@ -107,31 +126,86 @@ def leaderboard(evaluations: Sequence[Evaluation]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Folds:
+    """The stored ``rows`` with their ``fold``, and for each fold the encoding of all the others."""
+
+    rows: DataFrame
+    encodings: Sequence[FeatureEncoding]
+    label: str
+    classes: Sequence[int]
+
+    @classmethod
+    def deal(
+        cls,
+        df: DataFrame,
+        predictors: Predictors,
+        key: Sequence[str],
+        folds: int = 3,
+        seed: int = SEED,
+        label: str = "label",
+        classes: Sequence[int] | None = None,
+    ) -> "Folds":
+        """Deal the labelled, complete rows into folds by key, reading ``df`` only once.
+
+        Their key, predictors and label are stored by fold, so that each side reads only its files.
+        """
+        usable = labelled_rows(df, label, classes).where(predictors.complete)
+        narrow = usable.select(*sql.names(dict.fromkeys([*key, *predictors.names, label])))
+        rows = materialize(assign_folds(narrow, key, folds, seed), partition_by=["fold"])
+        classes = observed_classes(rows, label) if classes is None else classes
+        return cls(rows, FeatureEncoder(predictors).fit_per_fold(rows, folds), label, classes)
+
+    @cached_property
+    def pairs(self) -> list[TrainTest]:
+        """Each fold's training and test rows."""
+        return fold_pairs(self.rows, len(self.encodings))
+
+    def n_test(self, fold: int) -> int | None:
+        """The number of a fold's own rows, if the encodings' counts tell it."""
+        n_train = [encoding.n_rows for encoding in self.encodings]
+        return None if None in n_train else sum(n_train) // (len(n_train) - 1) - n_train[fold]
+
+    def training_set(self, fold: int) -> AbstractContextManager[TrainingSet]:
+        """The encoded rows of all other folds."""
+        train, encoding = self.pairs[fold].train, self.encodings[fold]
+        return training_set(train, encoding, self.label, self.classes, encoding.n_rows)
+
+    def each(self, step: Callable[[int], T]) -> list[T]:
+        """Run a step for the number of every fold, side by side."""
+        steps = [partial(step, fold) for fold in range(len(self.pairs))]
+        return side_by_side(self.rows.sparkSession, steps)
+
+
 @dataclass(frozen=True)
 class CrossValidation:
-    """For each fold, its training and test rows and the classifier that never saw the latter."""
+    """The ``folds``, and for each the classifier that never saw it."""
 
-    pairs: Sequence[TrainTest]
+    folds: Folds
     classifiers: Sequence[Classifier]
-    label: str = "label"
 
-    def scores(self, threshold: float | None = None) -> DataFrame:
-        """Every row with its ``fold``, scored by that fold's classifier."""
-        scored = (
-            classifier.score(pair.test, threshold)
-            for pair, classifier in zip(self.pairs, self.classifiers)
-        )
-        return reduce(DataFrame.union, scored)
+    def scores(self, threshold: float | None = None, positive: int | None = None) -> DataFrame:
+        """Every row's key, predictors, label and ``fold``, scored by that fold's classifier."""
+        evaluations = self._evaluations(threshold, positive)
+        return reduce(DataFrame.union, (evaluation.predictions for evaluation in evaluations))
 
-    def fold_metrics(self, threshold: float | None = None) -> DataFrame:
+    def fold_metrics(
+        self, threshold: float | None = None, positive: int | None = None
+    ) -> DataFrame:
         """``curves.scorecard`` per ``fold``."""
-        score = _ranking_column(self.classifiers[0])
-        return _scorecard(self.scores(threshold), self.label, score, by=["fold"])
+        return _scorecards(dict(enumerate(self._evaluations(threshold, positive))), "fold")
 
-    def best_threshold(self) -> float:
+    def best_threshold(self, positive: int | None = None) -> float:
         """The probability threshold with the highest F1 over all out-of-fold scores."""
-        scored = materialize(self.scores().select(sql.name(self.label), "probability"))
-        return best_f1_threshold(scored, self.label, "probability").first().threshold
+        outcomes = (fold.outcomes("probability") for fold in self._evaluations(None, positive))
+        scored = materialize(reduce(DataFrame.union, outcomes).select("label", "score"))
+        return best_f1_threshold(scored).first().threshold
+
+    def _evaluations(self, threshold: float | None, positive: int | None) -> list[Evaluation]:
+        return [
+            evaluate(classifier, pair.test, "fold", threshold, self.folds.label, positive=positive)
+            for pair, classifier in zip(self.folds.pairs, self.classifiers)
+        ]
 
 
 def across_folds(fold_metrics: DataFrame) -> DataFrame:
@@ -156,22 +230,23 @@ def cross_validate(
     folds: int = 3,
     seed: int = SEED,
     label: str = "label",
+    classes: Sequence[int] | None = None,
 ) -> CrossValidation:
-    """Deal the labelled, complete rows into folds by key, and fit encoding and model for each.
+    """``Folds.deal`` the rows, and fit an encoding and a model for each fold on the others."""
+    dealt = Folds.deal(df, predictors, key, folds, seed, label, classes)
 
-    Every fold reads ``df`` again, so ``materialize`` it first if it is more than a scan.
-    """
-    rows = assign_folds(labelled_rows(df, label).where(predictors.complete), key, folds, seed)
-    pairs = fold_pairs(rows, folds)
-    fits = [partial(fit_classifier, pair.train, predictors, estimator, label) for pair in pairs]
-    return CrossValidation(pairs, side_by_side(df.sparkSession, fits), label)
+    def fit(fold: int) -> Classifier:
+        with dealt.training_set(fold) as examples:
+            return examples.fit(estimator)
 
+    return CrossValidation(dealt, dealt.each(fit))
 
-def _scorecard(predictions: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The scorecard reads its input twice, so the few columns it needs are scored only once."""
-    scored = materialize(predictions.select(*sql.names([*by, label, score, "predicted"])))
-    return scorecard(scored, label, score, "predicted", by)
 
+def _scorecards(evaluations: Mapping[str | int, Evaluation], by: str) -> DataFrame:
+    outcomes = (of.outcomes().withColumn(by, F.lit(name)) for name, of in evaluations.items())
+    return _scorecard(reduce(DataFrame.union, outcomes), [by])
 
-def _ranking_column(classifier: Classifier) -> str:
-    return "probability" if classifier.gives_probability else "margin"
+
+def _scorecard(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The scorecard reads its input twice, so the few columns it needs are scored only once."""
+    return scorecard(materialize(outcomes), "label", "score", "predicted", by, correct="correct")

@@ -1,10 +1,14 @@
 """Jobs that scale numbers, code categories and assemble both into feature vectors."""
 
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsmith.operators import categories, encoding
+from tabsmith.operators import categories, encoding, slots
 from tabsmith.operators.encoding import FeatureEncoder, FeatureEncoding, Predictors
 from tabsmith.operators.scaling import Scaling
+from tabsmith.operators.splitting import split_sides
+from tabsmith.operators.steps import DummyCoder, MeanFiller
 from tabsmith.plans.bank import (
     HISTORY,
     LATER_OR_UNDATED,
@@ -22,6 +26,7 @@ _MERCHANT_PREDICTORS = Predictors(
     binary=("is_abroad", "is_recurring"),
     categorical=("channel", "category_code"),
 )
+_PROFILE_PREDICTORS = Predictors(PARTY_PREDICTORS.numerical, categorical=("segment",))
 
 
 def index_categories(
@@ -93,8 +98,8 @@ def assemble_features(
 def named_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every slot of each complete party's feature vector under a readable name."""
     parties = read_table(spark, data_dir, "parties").where(PARTY_PREDICTORS.complete)
-    featurized = FeatureEncoder(PARTY_PREDICTORS).fit(parties).transform(parties)
-    return encoding.named_features(featurized, keep=PARTY_KEY)
+    fitted = FeatureEncoder(PARTY_PREDICTORS).fit(parties)
+    return slots.named_features(fitted.transform(parties), fitted.slots(spark), keep=PARTY_KEY)
 
 
 def split_and_featurize(
@@ -110,6 +115,43 @@ def split_and_featurize(
     return split.encoding.with_array(split.rows).select("payment_id", "split", "label", "features")
 
 
+def split_with_custom_steps(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pipeline: Estimator | None = None,
+    predictors: Predictors = _PROFILE_PREDICTORS,
+) -> DataFrame:
+    """Split the parties 80/20, prepare both sides by steps fitted on one, and name every slot.
+
+    ``pipeline`` is any unfitted chain that makes ``features`` from the predictors. By default it
+    fills numbers with their mean, scales them to their range, and puts dummies in front. Delivers
+    the training set, the test set and the fitted steps.
+    """
+    parties = read_table(spark, data_dir, "parties")
+    pipeline = pipeline or _fill_and_scale(predictors)
+    split = encoding.split_and_featurize(parties, pipeline, PARTY_KEY)
+    prepared = split.encoding.transform(split.rows)
+    deliver(spark, output_dir, steps=split.encoding, **split_sides(prepared)._asdict())
+    names = slots.recover_slots(prepared, predictors)
+    return slots.named_features(prepared, names, keep=[*PARTY_KEY, "split"])
+
+
+def _fill_and_scale(predictors: Predictors) -> Pipeline:
+    filled = {name: f"filled_{name}" for name in predictors.numerical}
+    dummies = {name: f"one_hot_{name}" for name in predictors.categorical}
+    parts = [*dummies.values(), "scaled", *predictors.binary]
+    return Pipeline(
+        stages=[
+            MeanFiller(filled),
+            VectorAssembler(inputCols=list(filled.values()), outputCol="numbers"),
+            MinMaxScaler(inputCol="numbers", outputCol="scaled"),
+            *(DummyCoder(*columns) for columns in dummies.items()),
+            VectorAssembler(inputCols=parts, outputCol="features"),
+        ]
+    )
+
+
 def featurize_new_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,11 +5,11 @@ have label 0 or 1 and all predictors.
 """
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tabsmith.functions import sql
 from tabsmith.operators import estimators, metrics, validation
-from tabsmith.operators.classifier import Classifier, fit_classifier, observed_classes
+from tabsmith.operators.classifier import BINARY, Classifier, fit_classifier
 from tabsmith.operators.cleaning import Cleaner
 from tabsmith.operators.curves import scorecard
 from tabsmith.operators.encoding import Predictors
@@ -48,6 +48,7 @@ def train_and_evaluate(
         estimator or estimators.logistic(),
         name,
         threshold,
+        classes=BINARY,
     )
     deliver(spark, output_dir, classifier=evaluation.classifier, predictions=evaluation.predictions)
     return evaluation.metrics().selectExpr(
@@ -114,8 +115,9 @@ def _holdout_scores(
     name: str,
     threshold: float | None = None,
 ) -> DataFrame:
+    periods = payments_by_period(spark, data_dir)
     evaluation = validation.train_and_evaluate(
-        payments_by_period(spark, data_dir), PAYMENT_PREDICTORS, estimator, name, threshold
+        periods, PAYMENT_PREDICTORS, estimator, name, threshold, classes=BINARY
     )
     deliver(spark, output_dir, classifier=evaluation.classifier)
     columns = ["payment_id", "label", "probability", "prediction", "predicted"]
@@ -139,7 +141,7 @@ def compare_classifiers(
         "tree": estimators.decision_tree(),
     }
     sides = split_sides(assign_split(read_table(spark, data_dir, "payments"), PAYMENT_KEY))
-    evaluations = validation.train_candidates(sides, PAYMENT_PREDICTORS, candidates)
+    evaluations = validation.train_candidates(sides, PAYMENT_PREDICTORS, candidates, classes=BINARY)
     for evaluation in evaluations:
         folder = output_dir and f"{output_dir}/{evaluation.name}"
         deliver(spark, folder, classifier=evaluation.classifier, predictions=evaluation.predictions)
@@ -157,7 +159,7 @@ def out_of_fold_scores(
     """
     payments = read_table(spark, data_dir, "payments")
     folds = validation.cross_validate(
-        payments, PAYMENT_PREDICTORS, estimators.logistic(), PAYMENT_KEY
+        payments, PAYMENT_PREDICTORS, estimators.logistic(), PAYMENT_KEY, classes=BINARY
     )
     columns = ["payment_id", "label", "fold", "probability", "prediction"]
     scores = materialize(folds.scores().select(*columns))
@@ -176,11 +178,13 @@ def tuned_threshold_evaluation(
     """
     history, later = payments_by_period(spark, data_dir)
     logistic = estimators.logistic()
-    folds = validation.cross_validate(history, PAYMENT_PREDICTORS, logistic, PAYMENT_KEY)
-    threshold = folds.best_threshold()
-    classifier = fit_classifier(history, PAYMENT_PREDICTORS, logistic)
+    validated = validation.cross_validate(
+        history, PAYMENT_PREDICTORS, logistic, PAYMENT_KEY, classes=BINARY
+    )
+    threshold = validated.best_threshold()
+    classifier = fit_classifier(validated.folds.rows, PAYMENT_PREDICTORS, logistic)
     deliver(spark, output_dir, classifier=classifier)
-    evaluation = validation.evaluate(classifier, later, "logistic", threshold)
+    evaluation = validation.evaluate(classifier, later, "logistic", threshold, classes=BINARY)
     decisions = evaluation.predictions.selectExpr(
         "label",
         f"stack(2, 'own', 0.5D, prediction, 'tuned', {sql.number(threshold)}, predicted)"
@@ -216,14 +220,8 @@ def one_vs_rest_predictions(
     """
     parties = read_table(spark, data_dir, "parties").where("plan_class IS NOT NULL")
     parties = assign_split(parties.where(PARTY_PREDICTORS.complete), PARTY_KEY)
-    train = split_sides(parties).train
-    classifier = fit_classifier(
-        train,
-        PARTY_PREDICTORS,
-        estimators.one_vs_rest(estimators.logistic()),
-        label="plan_class",
-        classes=observed_classes(train, "plan_class"),
-    )
+    train, per_plan = split_sides(parties).train, estimators.one_vs_rest(estimators.logistic())
+    classifier = fit_classifier(train, PARTY_PREDICTORS, per_plan, "plan_class", classes=None)
     predictions = classifier.score(parties).select("prty_id", "plan_class", "split", "prediction")
     test = split_sides(predictions).test
     deliver(spark, output_dir, classifier=classifier)
@@ -236,6 +234,39 @@ def one_vs_rest_predictions(
     return predictions
 
 
+def multiclass_train_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    estimator: Estimator | None = None,
+) -> DataFrame:
+    """Train one classifier for all account plans, and report each plan's rates on a holdout.
+
+    It is a multinomial logistic regression unless another is given. Delivers it and its test
+    predictions.
+    """
+    parties = read_table(spark, data_dir, "parties").where("plan_class IS NOT NULL")
+    parties = assign_split(parties.where(PARTY_PREDICTORS.complete), PARTY_KEY)
+    columns = [*PARTY_KEY, *PARTY_PREDICTORS.names, "plan_class", "split"]
+    parties = materialize(parties.select(*columns), partition_by=["split"])
+    estimator = estimator or estimators.logistic(multinomial=True)
+    evaluation = validation.train_and_evaluate(
+        split_sides(parties), PARTY_PREDICTORS, estimator, "plans", label="plan_class"
+    )
+    deliver(spark, output_dir, classifier=evaluation.classifier, predictions=evaluation.predictions)
+
+    sizes = sql.named(n_rows="count(*)", n_train="count_if(split = 'train')")
+    rates = materialize(metrics.class_report(evaluation.predictions, "plan_class"))
+    accuracy = rates.selectExpr("try_divide(sum(tp), sum(tp + fn))").scalar()
+    return (
+        parties.groupBy("plan_class")
+        .agg(*sizes)
+        .join(rates.withColumnRenamed("label", "plan_class"), "plan_class", "left")
+        .withColumn("accuracy", accuracy)
+        .fillna(0)
+    )
+
+
 def sparse_vector_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -261,12 +292,19 @@ def clean_train_and_evaluate(
     predictors = Predictors(("amount", "balance", "device_trust"), ("is_abroad",), ("channel",))
     usable = "label IN (0, 1) AND channel IS NOT NULL AND is_abroad IS NOT NULL"
     payments = read_table(spark, data_dir, "payments")
-    [(n_input, n_usable)] = payments.selectExpr("count(*)", f"count_if({usable})").collect()
+    counted = Observation()
+    payments = payments.observe(counted, *sql.named(all="count(*)", usable=f"count_if({usable})"))
+    narrow = payments.where(usable).select(*PAYMENT_KEY, *predictors.names, "label")
+    rows = materialize(assign_split(narrow, PAYMENT_KEY), partition_by=["split"])
+    n_input, n_usable = counted.get["all"], counted.get["usable"]
 
-    rows = assign_split(payments.where(usable), PAYMENT_KEY)
     cleaner = Cleaner.fit(split_sides(rows).train, predictors.numerical, by=["channel"])
     evaluation = validation.train_and_evaluate(
-        split_sides(cleaner.clean(rows)), predictors, estimators.logistic(), "logistic"
+        split_sides(cleaner.clean(rows)),
+        predictors,
+        estimators.logistic(),
+        "logistic",
+        classes=BINARY,
     )
     classifier = evaluation.classifier
     deliver(
@@ -275,7 +313,7 @@ def clean_train_and_evaluate(
         cleaner=cleaner,
         classifier=classifier,
         predictions=evaluation.predictions,
-        importance=coefficient_importance(classifier.model, classifier.encoding.slot_names()),
+        importance=coefficient_importance(classifier.model, classifier.encoding.slots(spark)),
     )
     row_counts = sql.named(
         n_input=f"{n_input}L",

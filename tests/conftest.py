@@ -22,6 +22,12 @@ def bank():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_bank():
+    """The supplied tables at a scale with over 5,000 usable parties."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def small_bank():
     """The supplied tables at their smallest scale."""
@@ -68,3 +74,22 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def count_scans(spark):
+    """A function that tells how many queries have read a table since the test began."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    def count(table):
+        found = (store.execution(number) for number in range(first, last_query() + 1))
+        plans = [query.get().physicalPlanDescription() for query in found if query.isDefined()]
+        return sum(f"{table}.parquet" in plan for plan in plans)
+
+    first = last_query() + 1
+    return count

@@ -74,6 +74,6 @@ def test_split_and_featurize_fits_on_the_training_side_alone(spark, varied_bank,
     assert np.stack(result.features) == pytest.approx(expected.to_numpy(), abs=1e-8)
 
     stored = FeatureEncoding.load(VersionedFolder(spark, tmp_path / "encoding").latest())
-    assert stored.slot_names() == list(expected.columns)
+    assert sorted(stored.slots(spark).collect()) == list(enumerate(expected.columns))
     assert Table(spark, tmp_path / "train").read().count() == len(train)
     assert Table(spark, tmp_path / "test").read().count() == len(rows) - len(train)

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from tabsmith.operators import estimators
 from tabsmith.operators.classifier import Classifier
+from tabsmith.operators.cleaning import Cleaner
+from tabsmith.operators.splitting import assign_split
 from tabsmith.plans import evaluation, features, training
 from tabsmith.plans.bank import LATER, PARTY_PREDICTORS, PAYMENT_PREDICTORS
 from tabsmith.sources.tables import read_table
 from tabsmith.sources.versions import Table, VersionedFolder
-from tests import brute_force
+from tests import brute_force, made_up_tables
 from tests.compare import assert_same_rows, read_pandas
 
+_SIDES = "plan_class", "prediction"
+
 
 def usable_payments(data_dir):
     payments = read_pandas(data_dir, "payments").sort_values("payment_id")
@@ -26,6 +30,10 @@ def by_id(result, key="payment_id"):
     return result.toPandas().sort_values(key, ignore_index=True)
 
 
+def stored_classifier(spark, folder):
+    return Classifier.load(VersionedFolder(spark, folder / "classifier").latest())
+
+
 def assert_metrics(row, labels, scores, decisions, margin=1e-9):
     expected = brute_force.areas(labels, scores) | brute_force.rates(labels, decisions)
     shared = {name: value for name, value in expected.items() if name in row}
@@ -83,7 +91,7 @@ def test_holdout_scores(spark, bank, tmp_path, job, least_area):
     assert_metrics(report, scored.label, scored.probability, scored.prediction)
     assert least_area <= report.roc_auc <= 0.92
 
-    stored = Classifier.load(VersionedFolder(spark, tmp_path / "classifier").latest())
+    stored = stored_classifier(spark, tmp_path)
     unlabelled = spark.createDataFrame(test[["payment_id", *PAYMENT_PREDICTORS.names]])
     again = by_id(stored.score(unlabelled))
     assert list(again.probability) == list(scored.probability)
@@ -102,9 +110,10 @@ def test_compare_classifiers(spark, bank, tmp_path):
         assert 0.77 <= row.roc_auc <= 0.92
 
 
-def test_out_of_fold_scores(spark, varied_bank, tmp_path):
+def test_out_of_fold_scores(spark, varied_bank, tmp_path, count_scans):
     rows = usable_payments(varied_bank)
     scored = by_id(training.out_of_fold_scores(spark, varied_bank, str(tmp_path)))
+    assert count_scans("payments") == 1
     assert list(scored.payment_id) == list(rows.payment_id)
     f1_scores = []
     for fold, own in scored.groupby("fold"):
@@ -118,7 +127,7 @@ def test_out_of_fold_scores(spark, varied_bank, tmp_path):
     assert report["f1"][2:] == pytest.approx((np.mean(f1_scores), np.std(f1_scores)))
 
 
-def test_a_tuned_threshold_is_nearly_the_best_one_for_later_payments(spark, bank):
+def test_a_tuned_threshold_is_nearly_the_best_one_for_later_payments(spark, bank, count_scans):
     train, test = brute_force.by_period(usable_payments(bank))
     optimal = brute_force.logistic_scorer(train, PAYMENT_PREDICTORS)(test)
 
@@ -128,6 +137,7 @@ def test_a_tuned_threshold_is_nearly_the_best_one_for_later_payments(spark, bank
     own, tuned = sorted(training.tuned_threshold_evaluation(spark, bank).collect())
     assert (own.f1, tuned.f1) == pytest.approx((f1(0.5), f1(tuned.threshold)), abs=0.005)
     assert own.f1 < max(map(f1, np.linspace(0, 1, 101))) - 0.02 < tuned.f1
+    assert count_scans("payments") == 2
 
 
 def test_later_labels_influence_no_score(spark, small_bank, tmp_path):
@@ -177,12 +187,32 @@ def test_one_vs_rest_predictions(spark, varied_bank, tmp_path):
     accuracy = Table(spark, tmp_path / "accuracy").read().first()
     classes = Table(spark, tmp_path / "classes").read().toPandas()
     assert accuracy.n_correct == classes.tp.sum() == (test.plan_class == test.prediction).sum()
+    stored = stored_classifier(spark, tmp_path)
+    again = stored.score(read_table(spark, varied_bank, "parties").where("plan_class IS NOT NULL"))
+    assert len(stored.model.models) == len(scorers)
+    assert list(by_id(again, "prty_id").prediction.dropna()) == list(result.prediction)
 
 
-def test_sparse_vector_classifier(spark, varied_bank):
+@pytest.mark.parametrize("tables", ["large_bank", "odd_bank"])
+def test_multiclass_train_and_evaluate(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    parties = brute_force.complete_rows(read_pandas(data_dir, "parties"), PARTY_PREDICTORS)
+    rows = training.multiclass_train_and_evaluate(spark, data_dir, str(tmp_path)).collect()
+    scored = Table(spark, tmp_path / "predictions").read().toPandas()
+    assert {row.plan_class: row.n_rows for row in rows} == dict(parties.plan_class.value_counts())
+    assert stored_classifier(spark, tmp_path).n_train == sum(row.n_train for row in rows)
+    for row in rows:
+        rates = brute_force.rates(*(scored[side] == row.plan_class for side in _SIDES))
+        rates["accuracy"] = (scored.plan_class == scored.prediction).mean()
+        assert {name: row[name] for name in rates} == pytest.approx(rates)
+        assert row.n_rows == row.n_train + row.tp + row.fn
+        assert tables == "odd_bank" or (0.63 <= row.accuracy <= 0.74 and row.f1 > 0.55)
+
+
+def test_sparse_vector_classifier(spark, varied_bank, tmp_path):
     vectors = by_id(features.unpack_vector(spark, varied_bank), "prty_id").dropna()
     vectors = vectors[vectors.dense.map(lambda slots: np.isfinite(slots).all())]
-    scored = by_id(training.sparse_vector_classifier(spark, varied_bank), "prty_id")
+    scored = by_id(training.sparse_vector_classifier(spark, varied_bank, str(tmp_path)), "prty_id")
     assert list(scored.prty_id) == list(vectors.prty_id)
 
     labels = vectors.prty_id.map(read_pandas(varied_bank, "parties").set_index("prty_id").label)
@@ -191,9 +221,12 @@ def test_sparse_vector_classifier(spark, varied_bank):
     optimal = brute_force.sigmoid(brute_force.with_ones(slots) @ weights)
     np.testing.assert_array_equal(scored.label, labels)
     assert np.abs(scored.probability - optimal).max() <= 0.005
+    delivered = stored_classifier(spark, tmp_path).model
+    margins = slots @ delivered.coefficients.toArray() + delivered.intercept
+    assert list(scored.probability) == pytest.approx(brute_force.sigmoid(margins), abs=1e-5)
 
 
-def test_clean_train_and_evaluate(spark, varied_bank, tmp_path):
+def test_clean_train_and_evaluate(spark, bank, varied_bank, tmp_path, count_scans):
     payments = read_pandas(varied_bank, "payments")
     usable = payments[payments.label.isin([0, 1])].dropna(subset=["channel", "is_abroad"])
     [row] = training.clean_train_and_evaluate(spark, varied_bank, str(tmp_path)).collect()
@@ -205,12 +238,31 @@ def test_clean_train_and_evaluate(spark, varied_bank, tmp_path):
     ids = usable.payment_id.nunique()
     assert abs(scored.payment_id.nunique() / ids - 0.2) <= 2 / math.sqrt(ids)
     assert_metrics(row, scored.label, scored.probability, scored.probability > 0.5)
-    assert 0.75 <= row.roc_auc <= 0.92
+    assert (0.8 if varied_bank == bank else 0.75) <= row.roc_auc <= 0.92
+    assert count_scans("payments") == 1
     ranking = Table(spark, tmp_path / "importance").read()
     assert ranking.where("rank = 1").first().feature == "device_trust"
     assert VersionedFolder(spark, tmp_path / "cleaner").latest()
 
 
+def test_the_cleaner_ignores_test_rows_and_rows_that_stay_incomplete_are_dropped(spark, tmp_path):
+    sides = assign_split(spark.range(200).toDF("payment_id"), ["payment_id"]).collect()
+    payment = {"channel": "web", "balance": 1.0, "device_trust": 0.5, "is_abroad": 0}
+    rows = [
+        payment | {"payment_id": key, "label": key % 2, "amount": 10.0 if side == "train" else 1e6}
+        for key, side in sides
+    ]
+    # This channel has no amount to take a mean of.
+    rows += [row | {"channel": "void", "amount": None, "payment_id": -1} for row in rows[:1]] * 3
+    data_dir = made_up_tables.write(tmp_path, {"payments": rows})
+    [row] = training.clean_train_and_evaluate(spark, data_dir, f"{tmp_path}/out").collect()
+    assert (row.n_usable, row.n_dropped, row.n_train + row.n_test) == (203, 3, 200)
+    cleaner = Cleaner.load(VersionedFolder(spark, f"{tmp_path}/out/cleaner").latest())
+    assert cleaner.cut_points.columns["amount"] == (row.n_train, 10, 10)
+    means = cleaner.group_means.table.select("channel", "amount")
+    assert dict(means.collect()) == {"web": 10, "void": None}
+
+
 def test_approximate_auc(spark, any_bank):
     keys = ["model_identifier", "n_pos", "n_neg"]
     exact = evaluation.roc_auc(spark, any_bank).join(evaluation.pr_auc(spark, any_bank), keys)

@@ -1,5 +1,7 @@
 """Scaling, levels, feature vectors and their names."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -7,8 +9,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 
-from tabsmith.operators import categories, encoding, estimators, vectors
+from tabsmith.operators import categories, encoding, estimators, slots, vectors
 from tabsmith.operators.encoding import FeatureEncoder, FeatureEncoding, Predictors
+from tabsmith.operators.statistics import describe_columns
 from tabsmith.sources.storage import small_frame
 
 SCHEMA = "c string, x double, z double, f boolean"
@@ -20,6 +23,12 @@ def matrix(df):
     return np.array([row.features.toArray() for row in df.collect()])
 
 
+def names_in(slot_table):
+    rows = sorted(slot_table.collect())
+    assert [row.slot for row in rows] == list(range(len(rows)))
+    return [row.feature for row in rows]
+
+
 def test_vectors_equal_those_of_the_stock_spark_stages(spark):
     table = small_frame(spark, ROWS, SCHEMA)
     stock = Pipeline(
@@ -34,8 +43,44 @@ def test_vectors_equal_those_of_the_stock_spark_stages(spark):
     expected = stock.fit(table).transform(table)
     featurized = FeatureEncoder(PREDICTORS).fit(table).transform(table)
     assert matrix(featurized) == pytest.approx(matrix(expected))
-    assert encoding.slot_names(featurized) == ["x", "z", "f", "c=b", "c=a"]
-    assert encoding.slot_names(expected) == ["scaled_0", "scaled_1", "f", "dummy_b", "dummy_a"]
+    for result in (featurized, expected):
+        assert names_in(slots.recover_slots(result, PREDICTORS)) == ["x", "z", "f", "c=b", "c=a"]
+
+
+def test_any_pipeline_is_fitted_on_the_training_side_alone(spark):
+    numbers = VectorAssembler(inputCols=["id"], outputCol="numbers")
+    scaler = StandardScaler(inputCol="numbers", outputCol="features", withMean=True)
+    pipeline = Pipeline(stages=[numbers, scaler])
+    split = encoding.split_and_featurize(spark.range(50), pipeline, ["id"])
+    train, test = map(matrix, split.sides())
+    assert (train.mean(), train.std(ddof=1)) == pytest.approx((0, 1))
+    assert len(train) + len(test) == 50 and abs(test.mean()) > 1e-3
+
+
+def test_slots_without_any_name_are_not_given_invented_ones(spark):
+    table = spark.createDataFrame([(Vectors.dense(1, 2, 3),)], ["features"])
+    with pytest.raises(ValueError, match="no names"):
+        slots.recover_slots(table, PREDICTORS)
+
+
+def test_a_predictor_named_like_an_output_is_never_overwritten(spark):
+    table = small_frame(spark, ROWS, SCHEMA).withColumnRenamed("c", "status")
+    fitted = FeatureEncoder(Predictors(categorical=["status"])).fit(table)
+    with pytest.raises(ValueError, match="status"):
+        fitted.with_array(table)
+    row = fitted.with_array(table, prefix="encoded_").first()
+    assert (row.status, row.encoded_status, row.encoded_features) == ("b", "ok", [1, 0])
+
+
+def test_encodings_per_fold_equal_separate_fits(spark):
+    table = spark.range(90).selectExpr(
+        "int(id % 3) AS fold", "string(id * id % 7 + fold) AS c", "id * id AS x", "7 z", "true f"
+    )
+    for fold, merged in enumerate(FeatureEncoder(PREDICTORS).fit_per_fold(table, 3)):
+        train = table.where(f"fold != {fold}")
+        assert merged.n_rows == 60 and merged.levels == categories.fit_levels(train, ["c"])
+        for found, expected in zip(merged.scaling.stats, describe_columns(train, ["x", "z"])):
+            assert astuple(found)[:-1] == pytest.approx(astuple(expected)[:-1])
 
 
 @pytest.mark.parametrize("counts_as_wide", [False, True])
@@ -70,7 +115,7 @@ def test_every_form_of_the_features_agrees(spark, monkeypatch, counts_as_wide):
 def test_any_role_may_be_empty(spark, predictors, names):
     table = small_frame(spark, ROWS, SCHEMA)
     fitted = FeatureEncoder(predictors).fit(table)
-    assert fitted.slot_names() == names
+    assert names_in(fitted.slots(spark)) == names
     assert matrix(fitted.transform(table)).shape == (4, 1)
     assert {row.n_slots for row in fitted.with_sparse(table).collect()} == {1}
 

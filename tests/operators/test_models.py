@@ -5,11 +5,11 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.sql import functions as F
 
 from tabsmith.operators import estimators, importance
-from tabsmith.operators.classifier import Classifier, fit_classifier, observed_classes
+from tabsmith.operators.classifier import Classifier, fit_classifier, observed_classes, training_set
 from tabsmith.operators.elimination import eliminate_weak_features
 from tabsmith.operators.encoding import FeatureEncoder, Predictors, split_and_featurize
 from tabsmith.operators.importance import ShuffledScores
-from tabsmith.operators.splitting import assign_folds, assign_split, split_sides
+from tabsmith.operators.splitting import TrainTest, assign_folds, assign_split, split_sides
 from tabsmith.operators.validation import cross_validate, train_and_evaluate
 from tests.compare import assert_same_rows
 
@@ -77,14 +77,69 @@ def test_arithmetic_scoring_equals_the_models_own(table):
     )
 
 
-def test_a_forest_is_the_same_when_a_partition_comes_back_in_another_order(spark, monkeypatch):
-    monkeypatch.setattr("tabsmith.operators.classifier.MAX_ROWS_PER_TASK", 1)
-    rows = spark.range(0, 400, 1, 2).selectExpr("id", "pmod(hash(id), 2) AS label")
-    first, second = (
-        fit_classifier(train, Predictors(["id"]), estimators.random_forest(trees=3)).score(rows)
-        for train in (rows, rows.sortWithinPartitions(F.desc("id")).checkpoint())
+@pytest.mark.parametrize("estimator", [estimators.decision_tree, estimators.random_forest])
+def test_a_seeded_model_depends_on_neither_files_nor_cores(spark, monkeypatch, estimator):
+    rows = spark.range(0, 30_000, 1, 2).selectExpr(
+        "hash(id) % 500 AS x", "hash(id, 1) / 3 AS y", "int(x + hash(id, 2) % 900 > 0) AS label"
     )
-    assert first.collect() == second.collect()
+
+    def trained(train):
+        fitted = fit_classifier(train, Predictors(["x", "y"]), estimator(depth=3))
+        return fitted.score(rows).toArrow()
+
+    first = trained(rows)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    try:
+        assert trained(rows.repartition(7).sortWithinPartitions("y").cache()) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.catalog.clearCache()
+
+
+def test_copies_of_one_row_load_the_tasks_of_a_fit_evenly(spark):
+    rows = spark.range(100_000).selectExpr("IF(id % 3 = 0, 0, id) AS x", "x % 2 AS label")
+    with training_set(rows, Predictors(["x"])) as prepared:
+        loads = dict(prepared.examples.groupBy(F.spark_partition_id()).count().collect())
+    assert list(loads.values()) == pytest.approx([25_000] * 4, rel=0.03)
+
+
+def test_a_threshold_decides_between_the_models_own_classes(table):
+    rows = table.withColumn("label", F.col("label") + 1)
+    fitted = fit_classifier(rows, PREDICTORS, estimators.logistic(), classes=[1, 2])
+    for positive in (1, 2):
+        scored = fitted.score(rows, threshold=0.6, positive=positive).collect()
+        assert all(row.predicted == row.label for row in scored)
+        assert all((row.probability > 0.6) == (row.label == positive) for row in scored)
+
+
+@pytest.mark.parametrize("name", ["logistic", "one_vs_rest"])
+def test_a_predictor_named_like_a_score_is_never_overwritten(table, name):
+    rows = table.withColumnRenamed("the signal", "margin")
+    fitted = fit_classifier(rows, Predictors(["margin"]), ESTIMATORS[name]())
+    with pytest.raises(ValueError, match="margin"):
+        fitted.score(rows)
+    scored = fitted.score(rows, prefix="model_")
+    assert scored.where("margin = label AND model_prediction = label").count() == 400
+
+
+def test_a_holdout_and_its_shuffles_keep_every_class(table):
+    # The predictors cannot tell class 30 from class 20, which is three times as frequent.
+    classes = "IF(label = 1, 10, IF(id % 16 < 4, 30, 20))"
+    rows = table.withColumn("label", F.expr(classes))
+    tree = estimators.decision_tree()
+    evaluation = train_and_evaluate(TrainTest(rows, rows), PREDICTORS, tree, "tree", positive=10)
+    card = evaluation.metrics().first()
+    assert evaluation.classifier.classes == [10, 20, 30]
+    assert (card.n, card.tp, card.f1, card.roc_auc, card.accuracy) == (400, 200, 1, 1, 0.875)
+    noise, _ = importance.permutation_scores(evaluation.classifier, rows, positive=20).collect()
+    assert noise[1:] == pytest.approx((6 / 7, 6 / 7))
+
+
+def test_only_the_caller_limits_the_number_of_classes(spark):
+    assert len(observed_classes(spark.range(10_500), "id")) == 10_500
+    with pytest.raises(ValueError, match="over 10 values"):
+        observed_classes(spark.range(11), "id", limit=10)
 
 
 def test_classes_need_not_be_consecutive(table):
@@ -126,7 +181,8 @@ def test_names_stay_aligned_with_a_sparse_coefficient_matrix(table):
     constants = {f"constant_{number}": F.lit(1.0) for number in range(5)}
     predictors = Predictors(["the.noise", *constants, "the signal"])
     lasso = fit_classifier(table.withColumns(constants), predictors, estimators.logistic(0, l1=0.1))
-    ranking = importance.coefficient_importance(lasso.model, lasso.encoding.slot_names()).collect()
+    slots = lasso.encoding.slots(table.sparkSession)
+    ranking = importance.coefficient_importance(lasso.model, slots).collect()
     assert [row.feature for row in ranking] == ["the signal", "the.noise", *constants]
     assert [row.coefficient > 0 for row in ranking] == [True] + [False] * 6
 
