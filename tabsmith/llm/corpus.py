@@ -54,6 +54,14 @@ def settle(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, so that adaptive execution can split a hot key.
+
+    It does that only if both sides come straight from a shuffle, which a final aggregate does not.
+    """
+    return rows.join(totals.hint("rebalance"), on, how)
+
+
 def has_unique_ids(docs: DataFrame) -> bool:
     """Whether every row has a ``doc_id`` of its own. Only that column is read."""
     counts = docs.groupBy("doc_id").agg(F.count("*").alias("n"))

@@ -22,14 +22,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
-from tabsmith.llm.corpus import one_per_id, settle, unwrap, wrap
+from tabsmith.llm.corpus import join_totals, one_per_id, settle, unwrap, wrap
 from tabsmith.llm.suffix_sort import sort_suffixes
-from tabsmith.llm.words import GOLDEN, Texts, bounds_of, mix, octets, owners, places, sums
+from tabsmith.llm.words import (
+    GOLDEN,
+    Texts,
+    bounds_of,
+    mix,
+    octets,
+    owners,
+    places,
+    run_lengths,
+    sums,
+)
 from tabsmith.llm.workers import SLICE_BYTES, Columns, map_batches, sliced, with_computed
 
 # An anchor with this many occurrences is crowded. The result does not depend on it.
@@ -38,7 +49,7 @@ CROWD = 4096
 # Windows that are hashed at a time; their arrays fit in the processor's cache.
 _HASHED_WINDOWS = 1 << 15
 # Segments that are sorted at a time.
-_SORTED_SEGMENTS = 1 << 13
+_SORTED_SEGMENTS = 10_000
 # A row with a segment is still to be decided. One without stands for bytes that are a repeat.
 _ROWS = "bucket bigint, doc_id bigint, start int, length int, crowded boolean, segment binary"
 _BYTES = "binary(row.text)"
@@ -110,8 +121,10 @@ def _shared_anchors(texts: DataFrame, windows: "_Windows", crowd: int) -> DataFr
 
     anchors = map_batches(texts, list_anchors, "anchor bigint, doc_id bigint")
     shared = anchors.groupBy("anchor").agg(*sql.named(n="count(*)")).where("n > 1")
-    lists = {"shared": "collect_set(anchor)", "crowded": f"collect_set(IF(n >= {crowd}, anchor, NULL))"}
-    return anchors.join(shared, "anchor").groupBy("doc_id").agg(*sql.named(**lists))
+    lists = sql.named(
+        shared="collect_set(anchor)", crowded=f"collect_set(IF(n >= {crowd}, anchor, NULL))"
+    )
+    return join_totals(anchors, shared, "anchor").groupBy("doc_id").agg(*lists)
 
 
 @dataclass(frozen=True)
@@ -146,17 +159,15 @@ class _Segments:
     def hashes(self) -> np.ndarray:
         return Texts(self.data, self.at).hashes(self.at, self.at + self.length).view(np.int64)
 
-    def padded(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """A row of ``width`` bytes per segment, ending in zeros, and which bytes are its own."""
-        own = np.arange(width) < self.length[:, None]
-        return sliding_window_view(np.pad(self.data, (0, width)), width)[self.at] * own, own
+    def in_company(self) -> np.ndarray:
+        """Which segments, in bucket order, are not alone in their bucket."""
+        sizes = run_lengths(self.bucket)
+        return np.repeat(sizes > 1, sizes)
 
     def undecided(self) -> Columns:
         """These segments as rows that are still to be sorted."""
-        rows, own = self.padded(self.length.max(initial=1))
-        buffers = map(pa.py_buffer, (bounds_of(self.length).astype(np.int32), rows[own]))
-        segment = pa.Array.from_buffers(pa.binary(), len(self), [None, *buffers])
-        return vars(self) | {"segment": segment}
+        data, ends = self.data.tobytes(), self.at + self.length
+        return vars(self) | {"segment": [data[a:b] for a, b in zip(self.at.tolist(), ends.tolist())]}
 
     def repeated(self) -> Columns:
         """These segments as rows of repeats. Neighbours that touch become one row."""
@@ -232,11 +243,15 @@ def _widen(values: np.ndarray, width: int, wanted: int, combine) -> np.ndarray:
 
 def _cut_segments(windows: _Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The segments of shared anchors, less those that are copies within a slice of documents."""
+
+    def listed(segments: _Segments, lists: pa.Array) -> np.ndarray:
+        return np.asarray(pc.is_in(segments.bucket, lists.flatten()))
+
     for batch in sliced(batches, 2 * SLICE_BYTES):
-        found = windows.segments(batch)
-        found = found[np.isin(found.bucket, batch["shared"].flatten())]
-        found = found[np.lexsort((found.start, found.doc_id, found.bucket))]
-        found = found.changed(crowded=np.isin(found.bucket, batch["crowded"].flatten()))
+        found = windows.segments(batch.sort_by("doc_id"))
+        found = found[listed(found, batch["shared"])]
+        found = found[np.argsort(found.bucket, kind="stable")]
+        found = found.changed(crowded=listed(found, batch["crowded"]))
         for first in range(0, len(found), 4 * _SORTED_SEGMENTS):
             part = found[first : first + 4 * _SORTED_SEGMENTS]
             copies = _whole_copies(part)
@@ -269,11 +284,16 @@ def _sort_buckets(windows: _Windows, batches: Iterable[pa.RecordBatch]) -> Itera
 
 def _whole_copies(segments: _Segments) -> np.ndarray:
     """Sort only the suffixes that begin a segment, to find segments that equal an earlier one."""
-    rows, _ = segments.padded(segments.length.max(initial=8) + 4)
-    # The length tells a segment that ends in zero bytes from a shorter one.
+    copies = segments.in_company()
+    segments = segments[copies]
+    width = segments.length.max(initial=8) + 4
+    rows = sliding_window_view(np.pad(segments.data, (0, width)), width)[segments.at]
+    rows *= sliding_window_view(np.repeat(np.uint8([1, 0]), width), width)[width - segments.length]
+    # Each row is filled up with zeros, so its length must tell it from one that ends in zero bytes.
     rows[:, -4:] = segments.length.astype(">u4").view(np.uint8).reshape(-1, 4)
-    starts = np.arange(len(rows)) * rows.shape[1]
-    return sort_suffixes(rows.ravel(), starts, rows.shape[1], _sizes(segments.bucket)).repeats
+    starts, sizes = np.arange(len(rows)) * width, run_lengths(segments.bucket)
+    copies[np.flatnonzero(copies)] = sort_suffixes(rows.ravel(), starts, width, sizes).repeats
+    return copies
 
 
 def _sort_windows(windows: _Windows, segments: _Segments) -> Iterator[Columns]:
@@ -285,10 +305,10 @@ def _sort_windows(windows: _Windows, segments: _Segments) -> Iterator[Columns]:
 
     segments = segments[~segments.crowded]
     # Within one segment the anchor lies at another place in every window, so none are equal.
-    sizes = _sizes(segments.bucket)
-    segments, sizes = segments[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    segments = segments[segments.in_company()]
     counts = segments.length - windows.length + 1
-    starts, buckets = places(counts, segments.at), sums(counts, bounds_of(sizes))
+    starts = places(counts, segments.at)
+    buckets = sums(counts, bounds_of(run_lengths(segments.bucket)))
     repeats = sort_suffixes(segments.data, starts, windows.length, buckets).repeats
     runs = Texts(repeats, bounds_of(counts)).runs(repeats)
     found = segments[owners(runs.counts)]
@@ -296,11 +316,6 @@ def _sort_windows(windows: _Windows, segments: _Segments) -> Iterator[Columns]:
     yield found.changed(start=start, length=runs.ends - runs.starts + windows.length - 1).repeated()
 
 
-def _sizes(keys: np.ndarray) -> np.ndarray:
-    """The lengths of the runs of equal keys."""
-    return np.diff([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)])
-
-
 def _pieces(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:
     for text, spans in zip(texts.fill_null(b"").to_pylist(), removed.to_pylist()):
         edges = [0, *(edge for span in spans for edge in span.values()), len(text)]

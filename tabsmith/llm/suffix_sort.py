@@ -1,8 +1,9 @@
 """Deep-shallow suffix sorting, after Manzini and Ferragina (Algorithmica, 2004).
 
-Multikey quicksort orders the suffixes by their first few bytes. What is still tied then shares a
-long prefix, on which quicksort would spend a pass every few bytes. A blind trie orders each such
-group with a single full comparison per suffix. Every NumPy step advances all groups at once.
+Suffixes are bucketed by their first two bytes, and multikey quicksort orders each bucket by the
+next few. What is still tied then shares a long prefix, on which quicksort would spend a pass every
+few bytes. A blind trie orders each such group with a single full comparison per suffix. Every
+NumPy step advances all groups at once.
 """
 
 from typing import NamedTuple
@@ -10,10 +11,10 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tabsmith.llm.words import bounds_of, octets, owners, places
+from tabsmith.llm.words import bounds_of, octets, owners, places, run_lengths
 
 # Quicksort hands a group to a trie once it is tied over this many bytes ...
-SHALLOW_DEPTH = 16
+SHALLOW_DEPTH = 10
 # ... and has no more members than this. It keeps splitting larger ones.
 TRIE_SIZE = 48
 
@@ -41,10 +42,13 @@ def sort_suffixes(
 
     ``buckets`` has the sizes of consecutive groups of suffixes, each of which is sorted by itself.
     """
-    result = SuffixArray(np.arange(len(starts)), np.zeros(len(starts), bool))
-    if len(starts):
-        firsts, sizes = _multikey_quicksort(octets(text, ">"), starts, depth, buckets, result)
-        _blind_sort(sliding_window_view(text, depth), starts, firsts, sizes, result)
+    if not len(starts):
+        return SuffixArray(np.arange(0), np.zeros(0, bool))
+    heads = (owners(buckets) << 8 | text[starts]) << 8 | text[starts + 1]
+    result = SuffixArray(np.argsort(heads, kind="stable"), np.zeros(len(starts), bool))
+    sizes = run_lengths(heads[result.order])
+    deep_groups = _multikey_quicksort(octets(text, ">"), starts, depth, sizes, result)
+    _blind_sort(sliding_window_view(text, depth), starts, *deep_groups, result)
     return result
 
 
@@ -53,31 +57,30 @@ def _multikey_quicksort(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Split groups three ways on their next eight bytes. Returns the groups left for the tries."""
     order, tied = result
-    firsts, shared = bounds_of(sizes)[:-1], np.zeros(len(sizes), np.int64)
-    deep_firsts, deep_sizes = [], []
+    firsts, sizes = bounds_of(sizes)[:-1][sizes > 1], sizes[sizes > 1]
+    shared = np.full(len(sizes), 2)
+    deep_groups = [np.zeros((2, 0), np.int64)]
     pivots = np.random.default_rng(0)
     while len(sizes):
-        equal = (shared >= depth) & (sizes > 1)
-        tied[places(sizes[equal] - 1, firsts[equal] + 1)] = True
-        unsorted = (shared < depth) & (sizes > 1)
-        deep = unsorted & (shared >= SHALLOW_DEPTH) & (sizes <= TRIE_SIZE)
-        deep_firsts.append(firsts[deep])
-        deep_sizes.append(sizes[deep])
-        firsts, sizes, shared = (column[unsorted & ~deep] for column in (firsts, sizes, shared))
-
-        group, slots = owners(sizes), places(sizes, firsts)
+        slots, bounds = places(sizes, firsts), bounds_of(sizes)[:-1]
         members = order[slots]
         # The last key overlaps bytes that are known to be equal, rather than run past the depth.
-        key = keys[starts[members] + np.minimum(shared, depth - 8)[group]].astype(np.uint64)
-        pivot = key[bounds_of(sizes)[:-1] + pivots.integers(sizes)][group]
-        part = 3 * group + (key >= pivot) + (key > pivot)
-        counts = np.bincount(part, minlength=3 * len(sizes)).reshape(-1, 3)
-        part_firsts = firsts[:, None] + np.cumsum(counts, axis=1) - counts
-        for side, chosen in enumerate((key < pivot, key == pivot, key > pivot)):
-            order[places(counts[:, side], part_firsts[:, side])] = members[chosen]
-        firsts, sizes = part_firsts.ravel(), counts.ravel()
-        shared = (shared[:, None] + [0, 8, 0]).ravel()
-    return np.concatenate(deep_firsts), np.concatenate(deep_sizes)
+        at = starts[members] + np.repeat(np.minimum(shared, depth - 8), sizes)
+        key = keys[at].astype(np.uint64)
+        pivot = np.repeat(key[bounds + (sizes * pivots.random()).astype(np.int64)], sizes)
+        part = 3 * owners(sizes) + (key >= pivot) + (key > pivot)
+        moved = np.argsort(part, kind="stable")
+        order[slots], part = members[moved], part[moved]
+
+        sizes = run_lengths(part)
+        heads, sizes = bounds_of(sizes)[:-1][sizes > 1], sizes[sizes > 1]
+        firsts, shared = slots[heads], (shared[:, None] + [0, 8, 0]).ravel()[part[heads]]
+        equal = shared >= depth
+        tied[places(sizes[equal] - 1, firsts[equal] + 1)] = True
+        deep = ~equal & (shared >= SHALLOW_DEPTH) & (sizes <= TRIE_SIZE)
+        deep_groups.append([firsts[deep], sizes[deep]])
+        firsts, sizes, shared = (column[~(equal | deep)] for column in (firsts, sizes, shared))
+    return tuple(np.concatenate(deep_groups, axis=1))
 
 
 def _blind_sort(
@@ -114,9 +117,9 @@ class _BlindTries:
         strings, roots = self.first_string[groups] + turn, self.roots[groups]
         no_limit = np.full(len(strings), 8 * self.windows.shape[1])
         leaves = ~self.links[self._descend(strings, roots, no_limit)]
-        difference = self.windows[self.starts[strings]] ^ self.windows[self.starts[leaves]]
-        byte = (difference != 0).argmax(axis=1)
-        bits = difference[np.arange(len(byte)), byte]
+        new, old = self.starts[strings], self.starts[leaves]
+        byte = (self.windows[new] != self.windows[old]).argmax(axis=1)
+        bits = self.windows[new, byte] ^ self.windows[old, byte]
 
         same = bits == 0
         self.n_copies[leaves[same]] += 1

@@ -112,6 +112,11 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def run_lengths(keys: np.ndarray) -> np.ndarray:
+    """The lengths of the runs of equal keys."""
+    return np.diff(np.flatnonzero(keys[1:] != keys[:-1]), prepend=-1, append=len(keys) - 1)
+
+
 def owners(counts: np.ndarray) -> np.ndarray:
     """For groups of these sizes, each member's group."""
     return np.repeat(np.arange(len(counts)), counts)

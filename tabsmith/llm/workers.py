@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabsmith.llm.corpus import unwrap, wrap
+from tabsmith.llm.words import bounds_of, run_lengths
 from tabsmith.sources.storage import scratch_file
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
@@ -74,7 +75,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
 
 def runs_of(keys: np.ndarray) -> list[slice]:
     """The runs of equal neighbours."""
-    cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+    cuts = bounds_of(run_lengths(keys)).tolist()
     return [slice(start, end) for start, end in pairwise(cuts) if end > start]
 
 
