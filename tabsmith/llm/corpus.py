@@ -46,12 +46,13 @@ def settle(df: DataFrame) -> DataFrame:
     the executors' disks.
     """
     settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    if settings.get(_RELEASE_SHUFFLES) == "true":
+        return materialize(df)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(df)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, on: str, how: str = "inner") -> DataFrame:

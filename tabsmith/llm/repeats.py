@@ -11,14 +11,15 @@ together as one *segment*.
    suffix that ties with its predecessor is a repeat. Hashes only route; bytes decide.
 3. Return the repeats to their documents, and cut them out.
 
-Each task first sorts whole segments, so copies of a passage leave it only once. A *crowded* anchor
-would still overload its bucket. Its segments are spread by their own hash, and those that remain
-after that, window by window.
+Whole segments are sorted first, before the shuffle and after it, so that only one copy of each has
+its suffixes sorted. A *crowded* anchor would still overload its bucket. Its segments are spread by
+their own hash, and those that remain after that, window by window.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = CROWD) -
     A cut can fall inside a character. What is left of that character goes too.
     """
     rows = _with_removed(docs, min_bytes, crowd)
-    return unwrap(with_computed(rows, _kept_text, "text string", F.expr(_BYTES), "removed"), ["text"])
+    rows = with_computed(rows, _kept_text, "text string", F.expr(_BYTES), "removed")
+    return unwrap(rows, ["text"])
 
 
 def _with_removed(docs: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
@@ -92,6 +94,8 @@ def _with_removed(docs: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, windows: "_Windows", crowd: int) -> DataFrame:
     """``doc_id, removed`` for the documents that lose something."""
     suspects = texts.join(settle(_shared_anchors(texts, windows, crowd)), "doc_id")
+    # In id order the first copy in a slice is the earliest, and a retry cuts the same slices.
+    suspects = suspects.sortWithinPartitions("doc_id")
     rows = map_batches(suspects, partial(_cut_segments, windows), _ROWS)
     # The first pass decides all but the windows of crowded anchors, and the second decides those.
     for _ in range(2):
@@ -116,8 +120,8 @@ def _shared_anchors(texts: DataFrame, windows: "_Windows", crowd: int) -> DataFr
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches):
-            found = windows.segments(batch)
-            yield {"anchor": found.bucket, "doc_id": found.doc_id}
+            for found in windows.segments(batch):
+                yield {"anchor": found.bucket, "doc_id": found.doc_id}
 
     anchors = map_batches(texts, list_anchors, "anchor bigint, doc_id bigint")
     shared = anchors.groupBy("anchor").agg(*sql.named(n="count(*)")).where("n > 1")
@@ -167,7 +171,8 @@ class _Segments:
     def undecided(self) -> Columns:
         """These segments as rows that are still to be sorted."""
         data, ends = self.data.tobytes(), self.at + self.length
-        return vars(self) | {"segment": [data[a:b] for a, b in zip(self.at.tolist(), ends.tolist())]}
+        segments = [data[start:end] for start, end in zip(self.at.tolist(), ends.tolist())]
+        return vars(self) | {"segment": segments}
 
     def repeated(self) -> Columns:
         """These segments as rows of repeats. Neighbours that touch become one row."""
@@ -191,15 +196,22 @@ class _Windows:
     def anchor_length(self) -> int:
         return max(8, self.length // 3)
 
-    def segments(self, batch: pa.RecordBatch) -> _Segments:
-        """Cover all windows of the texts with segments, whose bucket is their anchor's hash."""
-        texts = Texts.of(batch["text"])
-        at, anchor = self._anchor_changes(texts)
-        row = np.searchsorted(texts.offsets, at, "right") - 1
-        end = np.minimum(np.append(at[1:], len(texts.data)) + self.length - 1, texts.offsets[row + 1])
-        doc_id, start = batch["doc_id"].to_numpy()[row], at - texts.offsets[row]
-        found = _Segments(texts.data, at, anchor, doc_id, start, end - at, np.zeros(len(at), bool))
-        return found[found.length >= self.length]
+    def segments(self, batch: pa.RecordBatch) -> Iterator[_Segments]:
+        """Cover all windows of a slice of texts with segments, whose bucket is their anchor's hash.
+
+        Only the last text of a slice can be very long. It is taken in stretches that overlap.
+        """
+        texts, doc_ids = Texts.of(batch["text"]), batch["doc_id"].to_numpy()
+        further = range(texts.offsets[-2] + SLICE_BYTES, len(texts.data), SLICE_BYTES)
+        for low, high in pairwise([0, *further, len(texts.data)]):
+            data = texts.data[low : high + self.length - 1]
+            offsets = np.clip(texts.offsets - low, 0, len(data))
+            at, anchor = self._anchor_changes(Texts(data, offsets))
+            row = np.searchsorted(offsets, at, "right") - 1
+            end = np.minimum(np.append(at, len(data))[1:] + self.length - 1, offsets[row + 1])
+            start, crowded = low + at - texts.offsets[row], np.zeros(len(at), bool)
+            found = _Segments(data, at, anchor, doc_ids[row], start, end - at, crowded)
+            yield found[found.length >= self.length]
 
     def split(self, segments: _Segments) -> _Segments:
         """One segment per window."""
@@ -233,7 +245,7 @@ class _Windows:
         return _widen(octets(data)[:-7] * GOLDEN, 8, self.anchor_length, join)
 
 
-def _widen(values: np.ndarray, width: int, wanted: int, combine) -> np.ndarray:
+def _widen(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
     """From a summary of ``width`` places at every position to one of ``wanted``, by doubling."""
     while width < wanted:
         step = min(width, wanted - width)
@@ -247,8 +259,8 @@ def _cut_segments(windows: _Windows, batches: Iterator[pa.RecordBatch]) -> Itera
     def listed(segments: _Segments, lists: pa.Array) -> np.ndarray:
         return np.asarray(pc.is_in(segments.bucket, lists.flatten()))
 
-    for batch in sliced(batches, 2 * SLICE_BYTES):
-        found = windows.segments(batch.sort_by("doc_id"))
+    slices = sliced(batches, 2 * SLICE_BYTES)
+    for batch, found in ((batch, found) for batch in slices for found in windows.segments(batch)):
         found = found[listed(found, batch["shared"])]
         found = found[np.argsort(found.bucket, kind="stable")]
         found = found.changed(crowded=listed(found, batch["crowded"]))

@@ -22,7 +22,7 @@ _LEADING_ZEROS = np.array([8 - value.bit_length() for value in range(256)])
 
 
 class SuffixArray(NamedTuple):
-    """The suffixes' numbers in sorted ``order``, and whether each is ``tied`` with the one before."""
+    """The suffixes' numbers in sorted ``order``, and whether each is ``tied`` with the last."""
 
     order: np.ndarray
     tied: np.ndarray
@@ -38,7 +38,7 @@ class SuffixArray(NamedTuple):
 def sort_suffixes(
     text: np.ndarray, starts: np.ndarray, depth: int, buckets: np.ndarray
 ) -> SuffixArray:
-    """Sort the suffixes at ``starts`` by their first ``depth`` bytes, at least 8. Ties stay in order.
+    """Sort the suffixes at ``starts`` stably by their first ``depth`` bytes, at least 8.
 
     ``buckets`` has the sizes of consecutive groups of suffixes, each of which is sorted by itself.
     """
@@ -84,7 +84,11 @@ def _multikey_quicksort(
 
 
 def _blind_sort(
-    windows: np.ndarray, starts: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, result: SuffixArray
+    windows: np.ndarray,
+    starts: np.ndarray,
+    firsts: np.ndarray,
+    sizes: np.ndarray,
+    result: SuffixArray,
 ) -> None:
     slots = places(sizes, firsts)
     members = result.order[slots]
@@ -113,7 +117,7 @@ class _BlindTries:
         self.copy_number = np.zeros(len(starts), np.int64)
 
     def insert(self, groups: np.ndarray, turn: int) -> None:
-        """Add string number ``turn`` of each group: find the likeliest leaf, compare, and branch."""
+        """Add string number ``turn`` of each group: find the likeliest leaf, compare, branch."""
         strings, roots = self.first_string[groups] + turn, self.roots[groups]
         no_limit = np.full(len(strings), 8 * self.windows.shape[1])
         leaves = ~self.links[self._descend(strings, roots, no_limit)]
