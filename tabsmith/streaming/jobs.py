@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabsmith.operators import estimators, metrics, profile
 from tabsmith.operators.classifier import Classifier, fit_classifier
 from tabsmith.operators.cleaning import Cleaner
-from tabsmith.plans.bank import HISTORY, PAYMENT_PREDICTORS, with_party, with_payment_features
+from tabsmith.plans.bank import HISTORY, PAYMENT_PREDICTORS, with_payment_features
 from tabsmith.plans.outputs import Fitted
 from tabsmith.sources.storage import shared_folder
 from tabsmith.sources.tables import read_table
