@@ -3,24 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
+from tabsmith.functions.draws import uniform
 from tabsmith.operators.skew import parallelism
 
 # The ranges' first ids are part of the plan, which this keeps under a megabyte.
 MAX_RANGES = 50_000
-
-
-def count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of an ascending array are at most ``value``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length.bit_length(), 1)))))
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+_SAMPLED_PER_RANGE = 64
 
 
 @dataclass(frozen=True)
@@ -35,18 +28,22 @@ class IdRanges:
 
     @classmethod
     def fit(cls, docs: DataFrame, ranges: int | None = None) -> "IdRanges":
-        """Cut at most ``ranges``, by default a few per task, from the id column alone."""
+        """Cut at most ``ranges``, by default a few per task, from the id column alone.
+
+        The cuts come from a hashed sample of the ids. They only balance the work.
+        """
         ranges = min(ranges or 4 * parallelism(docs.sparkSession), MAX_RANGES)
         ids = docs.select(F.col("doc_id").cast("bigint")).where("doc_id IS NOT NULL")
-        shares = sql.constant([index / ranges for index in range(ranges)], "array<double>")
-        [cuts] = ids.agg(F.percentile_approx("doc_id", shares, max(4 * ranges, 1000))).first()
-        rough = cls(sorted(set(cuts or [])))
-        firsts = ids.groupBy(rough.of(F.col("doc_id"))).agg(F.min("doc_id")).collect()
-        return cls(sorted(first for _, first in firsts))
+        [(n_rows, least)] = ids.agg(F.count("*"), F.min("doc_id")).collect()
+        if not n_rows:
+            return cls([])
+        drawn = uniform(0, "ranges", "doc_id") < _SAMPLED_PER_RANGE * ranges / n_rows
+        sample = np.unique([least, *ids.where(drawn).distinct().toArrow()["doc_id"].to_pylist()])
+        return cls(np.unique(sample[np.arange(ranges) * len(sample) // ranges]).tolist())
 
     def of(self, doc_id: Column) -> Column:
         """The number of the range that an id falls in; -1 below the first."""
-        return count_up_to(self._array, len(self.firsts), doc_id) - 1
+        return sql.count_up_to(self._array, len(self.firsts), doc_id) - 1
 
     def first_of(self, number: Column) -> Column:
         """The smallest id of a range."""

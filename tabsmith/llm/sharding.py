@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tabsmith.functions import sql
 from tabsmith.functions.draws import random_bits
 from tabsmith.llm.corpus import unwrap, wrap_with_copy
-from tabsmith.llm.ranges import count_up_to
 from tabsmith.operators.splitting import SEED
 
 # NumPy's sampler refuses populations from this size.
@@ -59,7 +58,7 @@ def assign_shards(
     first_slot = F.get(sql.constant(first_slots, "array<bigint>"), F.col("part"))
     placed = (
         rows.withColumn("turn", _random_place("block", 1))
-        .select("row", "draw", count_up_to(line, matrix.shape[1], F.col("turn")).alias("part"))
+        .select("row", "draw", sql.count_up_to(line, matrix.shape[1], F.col("turn")).alias("part"))
         .withColumn("slot", first_slot + _random_place("part", 2))
         .withColumn("shard", F.expr(f"int(part div {parts_per_shard})"))
     )
