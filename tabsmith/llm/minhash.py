@@ -7,7 +7,8 @@ then agree in a bin with a probability equal to the sets' Jaccard similarity.
 """
 
 from dataclasses import dataclass
-from itertools import count, pairwise
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -83,13 +84,10 @@ class MinHash:
         dense = least.copy()
         asking = np.flatnonzero((least == _EMPTY) & np.repeat(sets.sizes > 0, n_bins))
         own_bin = asking % n_bins
-        for attempt in count():
-            if not len(asking):
-                return dense.reshape(-1, n_bins)
-            draws = np.arange(attempt * n_bins, (attempt + 1) * n_bins, dtype=np.uint64)
-            lenders = _scaled(mix(draws * GOLDEN + np.uint64(self.seed % 2**64)), n_bins)
+        for lenders in self._lenders:
             dense[asking] = borrowed = least[asking - own_bin + lenders[own_bin]]
             asking, own_bin = asking[borrowed == _EMPTY], own_bin[borrowed == _EMPTY]
+        return dense.reshape(-1, n_bins)
 
     def buckets(self, sets: ShingleSets) -> np.ndarray:
         """One row per set, with a hash of each band's number and bins."""
@@ -97,6 +95,13 @@ class MinHash:
         bands = window_hashes(bins, np.arange(0, len(bins), self.rows), self.rows)
         return bands.reshape(-1, self.bands) + np.arange(self.bands, dtype=np.uint64)
 
+    @cached_property
+    def _lenders(self) -> np.ndarray:
+        """One row per attempt, with the bin that each bin then asks. None is asked twice."""
+        n_bins = self.bands * self.rows
+        draws = np.arange(n_bins**2, dtype=np.uint64) * GOLDEN + np.uint64(self.seed % 2**64)
+        return np.argsort(mix(draws).reshape(n_bins, n_bins), axis=0).astype(np.int32)
+
 
 def _scaled(hashes: np.ndarray, n: int) -> np.ndarray:
     """Map hashes evenly to 0 up to ``n``, by their leading bits."""

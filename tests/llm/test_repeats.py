@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tabsmith.llm import jobs
 from tabsmith.llm.repeats import remove_repeats, without_repeats
 from tabsmith.llm.suffix_sort import sort_suffixes
+from tabsmith.llm.workers import SLICE_BYTES
 from tests.llm import made_up
 
 
@@ -76,7 +77,8 @@ def test_matches_need_the_full_length_within_one_document(spark):
 
 def test_very_long_texts_are_searched_to_their_end(spark):
     rng = random.Random(2)
-    text = made_up.prose(rng, 150_000)
+    text = made_up.prose(rng, 170_000)
+    assert len(text.encode()) > SLICE_BYTES
     texts = {1: f"{text} {text[5000:5400]}", 2: made_up.edited(rng, text, 300), 3: "z" * 100_000}
     assert removed(spark, texts) == brute_force(texts, 100)
 
