@@ -29,7 +29,7 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
     """Add each source's ``target`` to a table with ``source_size`` and ``weight``.
 
     The targets add up to the budget, unless all weighted sources reach ``max_epochs`` before. Each
-    round is one aggregate, so there may be any number of sources.
+    pass is one aggregate, so there may be any number of sources.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("the budget must not be negative, and max_epochs must be positive")
@@ -48,8 +48,8 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
 class Mixture:
     """How often to take each document.
 
-    ``sources`` has ``source, source_size, weight, target, epochs, cutoff``. Each document is taken
-    ``epochs`` times, and once more if its seeded draw is at most ``cutoff``.
+    ``sources`` has ``source, source_size, weight, target, epochs, cutoff, filler``. Each document
+    is taken ``epochs`` times, and once more if its seeded draw is ``filler`` or at most ``cutoff``.
     """
 
     sources: DataFrame
@@ -63,7 +63,7 @@ class Mixture:
 
         What a source gives misses its target by half a document at most. A null size is 0. A source
         without a positive weight, or without any size, gives nothing. Rows that share a ``doc_id``,
-        or have none, are drawn together. ``docs`` is read three times, so store computed sizes.
+        or have none, are drawn together. ``docs`` is read four times, so store computed sizes.
         """
         weighted = lookup(source_sizes(docs), weights.select("source", "weight"), ["source"], True)
         weighted = settle(weighted.withColumn("weight", F.expr("greatest(nanvl(weight, 0), 0)")))
@@ -79,7 +79,7 @@ class Mixture:
     def with_copies(self, docs: DataFrame) -> DataFrame:
         """Add ``source_size``, the source's ``target``, and the ``copies`` that the mix takes."""
         rows = wrap(docs, source=F.col("source"), draw=_draw(self.seed))
-        copies = "coalesce(epochs, 0) + IF(draw <= cutoff, 1, 0) AS copies"
+        copies = "coalesce(epochs, 0) + IF(draw <= cutoff OR draw = filler, 1, 0) AS copies"
         planned = lookup(rows, self.sources, ["source"], match_nulls=True).selectExpr("*", copies)
         return unwrap(planned, ["source_size", "target", "copies"])
 
@@ -90,7 +90,7 @@ class Mixture:
 
 
 def _cutoffs(draws: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``source, cutoff``: the draw up to which a source's sizes come closest to what is wanted.
+    """Per ``source``: the ``cutoff`` up to which draws fit, and the best ``filler`` of the gap.
 
     No source is sorted whole. Totals per cell of draws show in which cell the cut-off lies, and
     only the documents of that one are put in order.
@@ -112,11 +112,19 @@ def _cutoffs(draws: DataFrame, wanted: DataFrame) -> DataFrame:
         .selectExpr("source", "cell", "wanted - before AS wanted")
     )
     cell_start = f"shiftleft(min(cell), {64 - _CELL_BITS})"
-    last_taken = "max(IF(before + size / 2 < wanted, draw, NULL))"
-    return (
+    fits = "FILTER (WHERE before + size <= wanted)"
+    cutoff = f"coalesce(max(draw) {fits}, try_subtract({cell_start}, 1))"
+    cutoffs = settle(
         running(beside(draws, last_cells, "source", "cell"), "draw", "cell", "wanted")
         .groupBy("source")
-        .agg(*sql.named(cutoff=f"coalesce({last_taken}, try_subtract({cell_start}, 1))"))
+        .agg(*sql.named(cutoff=cutoff, gap=f"max(wanted) - coalesce(sum(size) {fits}, 0)"))
+    )
+    narrows = "FILTER (WHERE (cutoff IS NULL OR draw > cutoff) AND abs(size - gap) < gap)"
+    by_draw = draws.groupBy("source", "draw").agg(F.sum("size").alias("size"))
+    return (
+        lookup(by_draw, cutoffs, ["source"], match_nulls=True)
+        .groupBy("source", "cutoff")
+        .agg(*sql.named(filler=f"(min(struct(abs(size - gap), draw)) {narrows}).draw"))
     )
 
 

@@ -101,5 +101,6 @@ def test_the_job_comes_within_half_a_document_of_each_target(spark, corpus):
         rows = by_source[source]
         [reported] = {(row.source_size, row.target) for row in rows}
         assert reported == (sizes[source], pytest.approx(target))
-        assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
+        missed = abs(sum(row.taken for row in rows) - target)
+        assert missed <= min(max(row.size for row in rows) / 2, 0.04 * target)
         assert max(row.copies for row in rows) <= min(2, min(row.copies for row in rows) + 1)
