@@ -22,6 +22,10 @@ MAX_REMEMBERED = 2_000_000
 _PROBE = " It's  42,\ta\nb\r\n\x0b(c) \x0će 7 !"
 # How text is split before it is merged by a file of byte-pair ranks.
 _RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# That pattern overflows its stack on a huge word, so a longer one than this is encoded in pieces.
+_RANKS_WORD_CHARS = 1000
+
+Encode = Callable[[str], list[int]]
 
 
 class Tokens(NamedTuple):
@@ -69,13 +73,13 @@ class Vocabulary:
 class Encoder:
     """A loaded vocabulary of ``size`` ids; ``is_byte`` marks those that fall back on raw bytes.
 
-    ``space`` goes before a single word, for a vocabulary that does not mark words by itself.
+    ``encode_word`` is for a vocabulary that needs the space before a word to know where it starts.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], is_byte: np.ndarray, space: str = ""):
+    def __init__(self, encode: Encode, is_byte: np.ndarray, encode_word: Encode | None = None):
         self.size, self.is_byte = len(is_byte), is_byte
-        self._encode, self._space = encode, space
-        by_word = [token for word in _PROBE.split() for token in encode(space + word)]
+        self._encode, self._encode_word = encode, encode_word or encode
+        by_word = [token for word in _PROBE.split() for token in self._encode_word(word)]
         self._by_word = encode(_PROBE) == by_word
         self._memory = _WordMemory()
 
@@ -85,7 +89,7 @@ class Encoder:
         They are put together from words only if the vocabulary disregards white space.
         """
         if not self._by_word:
-            return self._encode_each(texts.cast(pa.large_binary()).fill_null(b""))
+            return _encode_each(self._encode, texts.cast(pa.large_binary()).fill_null(b""))
         view = Texts.of(texts)
         return self.encode_words(view.numbered(view.in_word()))
 
@@ -97,17 +101,13 @@ class Encoder:
         keys = distinct.hashes(distinct.offsets[:-1], distinct.offsets[1:])
         entries = self._memory.find(keys)
         new = np.flatnonzero(entries < 0)
-        encoded = self._encode_each(words.distinct.take(new), self._space)
+        encoded = _encode_each(self._encode_word, words.distinct.take(new))
         entries[new] = self._memory.add(keys[new], encoded)
 
         known = _gather(self._memory.tokens, entries)
         ids, bounds = _gather(known, words.codes)
         return Tokens(ids, bounds[words.spans.bounds])
 
-    def _encode_each(self, texts: pa.Array, prefix: str = "") -> Tokens:
-        decoded = (text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False))
-        return Tokens.of([self._encode(prefix + text) for text in decoded])
-
 
 class _WordMemory:
     """The ids of words by their 64-bit hash, in an open-addressing table that is probed in bulk."""
@@ -153,6 +153,11 @@ class _WordMemory:
         return entries
 
 
+def _encode_each(encode: Encode, texts: pa.Array) -> Tokens:
+    decoded = (text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False))
+    return Tokens.of([encode(text) for text in decoded])
+
+
 def _written(buffer: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
     """The buffer with the values written at a place, after growing it if they do not fit."""
     if at + len(values) > len(buffer):
@@ -179,7 +184,7 @@ def _load_json(content: bytes) -> Encoder:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     marks_words = encode("a b") == encode("a") + encode("b")
-    return Encoder(encode, is_byte, "" if marks_words else " ")
+    return Encoder(encode, is_byte, None if marks_words else lambda word: encode(f" {word}"))
 
 
 def _load_model(content: bytes) -> Encoder:
@@ -195,7 +200,14 @@ def _load_ranks(content: bytes) -> Encoder:
     encoding = tiktoken.Encoding(
         "ranks", pat_str=_RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    return Encoder(encoding.encode_ordinary, is_byte, " ")
+
+    def encode_word(word: str) -> list[int]:
+        ids = encoding.encode_ordinary(f" {word[:_RANKS_WORD_CHARS]}")
+        for start in range(_RANKS_WORD_CHARS, len(word), _RANKS_WORD_CHARS):
+            ids += encoding.encode_ordinary(word[start : start + _RANKS_WORD_CHARS])
+        return ids
+
+    return Encoder(encoding.encode_ordinary, is_byte, encode_word)
 
 
 _LOADERS = {".json": _load_json, ".model": _load_model, ".tiktoken": _load_ranks}

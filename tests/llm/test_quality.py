@@ -95,6 +95,11 @@ def test_every_row_keeps_its_other_columns(spark, vocabularies):
     made_up.assert_extras_kept(rows)
 
 
+def test_a_huge_text_without_white_space_is_one_word(spark, vocabularies):
+    [row] = measure(made_up.documents(spark, ["x" * 1_200_000]), vocabularies).collect()
+    assert (row.n_words, row.word_chars, row.base_failed) == (1, 1_200_000, True)
+
+
 def test_an_empty_table_stays_empty(spark, vocabularies):
     measured = measure(made_up.documents(spark, []), vocabularies)
     assert Bands.fit(measured).judge(measured).collect() == []
