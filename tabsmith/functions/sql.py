@@ -102,7 +102,7 @@ def is_missing(field: StructField) -> str:
 
 
 def count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many of an ascending array's ``length`` elements at most are ``value`` or less."""
+    """How many elements are ``value`` or less, by binary search of at most ``length`` of them."""
     steps = array(str(1 << bit) for bit in reversed(range(max(length.bit_length(), 1))))
 
     def advance(found: Column, step: Column) -> Column:

@@ -136,7 +136,7 @@ def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     local = F.expr(f"(rank() OVER ({in_cell}) + count(*) OVER ({in_cell})) / 2")
     ranked = (
         # Sorted first, a row gets the same id again when its task is retried.
-        rows.sortWithinPartitions("_values")
+        rows.sortWithinPartitions(F.xxhash64("_values"))
         .select("_values", cells, F.monotonically_increasing_id().alias("_row"))
         .withColumn("_known", F.transform("_cells", lambda number: F.get(shared, number)))
         .selectExpr(
