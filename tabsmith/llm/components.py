@@ -1,14 +1,14 @@
 """Connected components by alternating large and small stars (Kiveris and others, SoCC 2014).
 
 Each step is a minimum per node and a join, so no task holds a node's neighbours, and a chain of
-``n`` links takes about ``log n`` rounds. Every round is written to the shared folder.
+``n`` links takes about ``log n`` passes. Every pass is written to the shared folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
-from tabsmith.llm.corpus import settle
+from tabsmith.llm.corpus import join_totals, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,13 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    handed = join_totals(edges, least, "low", "left")
+    return handed.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low")
+    handed = join_totals(edges, least, "high")
+    return handed.selectExpr("IF(low = least, high, low) AS high", "least AS low")
 
 
 def _are_stars(edges: DataFrame) -> bool:

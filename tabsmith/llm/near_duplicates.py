@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
 from tabsmith.llm.components import connected_components
-from tabsmith.llm.corpus import one_per_id, settle
+from tabsmith.llm.corpus import join_totals, one_per_id, settle
 from tabsmith.llm.minhash import MinHash
 from tabsmith.llm.workers import Columns, map_batches, sliced
 
+_SIGNED = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+_SETS = "doc_id bigint, shingles array<bigint>"
 
-def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = 0.8) -> DataFrame:
+
+def near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), threshold: float = 0.8
+) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     Returns ``doc_id, n_shingles, component_id, kept``. The component is the smallest id that a
@@ -50,17 +55,16 @@ def _components(docs: DataFrame, minhash: MinHash, threshold: float) -> DataFram
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
 
-    columns = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
-    signed = settle(map_batches(texts, partial(_sign, minhash), columns))
+    signed = settle(map_batches(texts, partial(_sign, minhash), _SIGNED))
     worded = signed.where("n_shingles > 0")
-    firsts = worded.groupBy("digest").agg(*sql.named(node="min(doc_id)", n="count(*)")).where("n > 1")
-    copies = settle(worded.join(firsts, "digest").where("doc_id > node").select("doc_id", "node"))
+    firsts = worded.groupBy("digest").agg(*sql.named(node="min(doc_id)", n="count(*)"))
+    copies = join_totals(worded, firsts.where("n > 1"), "digest").where("doc_id > node")
+    copies = settle(copies.select("doc_id", "node"))
 
     stars = _stars(worded.join(copies, "doc_id", "anti"))
     involved = stars.selectExpr("explode(array(doc_id, centre)) AS doc_id").distinct()
     candidates = texts.join(settle(involved), "doc_id")
-    sets = map_batches(candidates, partial(_list_sets, minhash), "doc_id bigint, shingles array<bigint>")
-    sets = settle(sets)
+    sets = settle(map_batches(candidates, partial(_list_sets, minhash), _SETS))
 
     edges = stars.selectExpr("doc_id AS a", "centre AS b")
     components = connected_components(_confirmed(edges, sets, least))
@@ -87,15 +91,16 @@ def _stars(signed: DataFrame) -> DataFrame:
     members = signed.selectExpr("doc_id", "explode(buckets) AS bucket")
     shared = members.groupBy("bucket").agg(*sql.named(n="count(*)")).where("n > 1")
     company = "sum(n) OVER (PARTITION BY doc_id) AS company"
-    members = settle(members.join(shared, "bucket").selectExpr("bucket", "doc_id", company))
-    centres = members.groupBy("bucket").agg(*sql.named(centre="min(struct(-company, doc_id)).doc_id"))
-    return settle(members.join(centres, "bucket").where("doc_id != centre").drop("company"))
+    members = settle(join_totals(members, shared, "bucket").selectExpr("bucket", "doc_id", company))
+    centre = F.expr("min(struct(-company, doc_id)).doc_id AS centre")
+    centres = members.groupBy("bucket").agg(centre)
+    return settle(join_totals(members, centres, "bucket").where("doc_id != centre").drop("company"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough.
 
-    ``b`` may be the centre of a huge star. It is joined last, so copies of its set are not shuffled.
+    ``b`` may be the centre of a huge star. Joined last, its set is not shuffled once per pair.
     """
     shared = "bigint(size(array_intersect(set_a, set_b)))"
     return (
@@ -113,7 +118,8 @@ def _undecided(stars: DataFrame, components: DataFrame) -> DataFrame:
         "bucket", "doc_id", "coalesce(component, doc_id) AS component"
     )
     mixed = points.groupBy("bucket").agg(*sql.named(mixed="min(component) < max(component)"))
-    return points.join(mixed.where("mixed"), "bucket").select("doc_id", "component").distinct()
+    undecided = join_totals(points, mixed.where("mixed"), "bucket")
+    return undecided.select("doc_id", "component").distinct()
 
 
 def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -131,7 +137,7 @@ def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     crossing = shingles.groupBy("shingle").agg(*usage).where("crosses")
     left = "bigint(row_number() OVER (PARTITION BY doc_id ORDER BY uses DESC, shingle)) AS left"
     prefixes = settle(
-        shingles.join(crossing, "shingle")
+        join_totals(shingles, crossing, "shingle")
         .selectExpr("shingle", "doc_id", "component", "n", left)
         .where(_reaches(least, "left", "n + left"))
     )
