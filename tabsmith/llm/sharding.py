@@ -3,8 +3,10 @@
 Rows start in *blocks* and end in *parts*, the consecutive stretches of a shard. Under a uniformly
 random permutation, the numbers of rows that go from each block to each part follow a multivariate
 hypergeometric law. So that small matrix is drawn first. Each block then permutes its rows and
-deals them out by its line of the matrix, and each part permutes what it receives. No step sorts
-the whole table or a whole shard, and rows only ever meet SQL functions.
+deals them out by its line of the matrix, and each part permutes what it receives.
+
+Only each row's 128-bit key takes these steps, and the row joins it afterwards. No step sorts the
+whole table or a whole shard, and rows only ever meet SQL functions.
 """
 
 import math
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
 from tabsmith.functions.draws import random_bits
-from tabsmith.llm.corpus import unwrap, wrap_with_copy
+from tabsmith.llm.corpus import settle, unwrap, wrap_with_copy
 from tabsmith.operators.splitting import SEED
 
+# Two independent draws per row: its order in its block, and in its part.
+_KEY = ["first_draw", "second_draw"]
 # NumPy's sampler refuses populations from this size.
 _NUMPY_POPULATION = 10**9
 
@@ -37,37 +41,43 @@ def assign_shards(
     """
     if min(shards, block_rows, max_blocks) < 1:
         raise ValueError("shards, block_rows and max_blocks must be positive")
-    n_rows = docs.count()
-    blocks = min(max(math.ceil(n_rows / block_rows), 1), max_blocks)
-    parts_per_shard = math.ceil(blocks / shards)
-
     rows = wrap_with_copy(docs)
-    identity = F.expr(sql.comparable(rows.schema["row"]))
-    rows = rows.select("row", random_bits(seed, "shard", identity, "copy").alias("draw"))
-    rows = rows.withColumn("block", F.pmod("draw", F.lit(blocks)).cast("int"))
+    identity = F.expr(sql.comparable(rows.schema["row"])), "copy"
+    rows = rows.withColumns({draw: random_bits(seed, draw, *identity) for draw in _KEY})
+    keys = settle(rows.select(*_KEY))
 
-    held = dict(rows.groupBy("block").count().collect())
+    n_rows = keys.count()
+    blocks = min(max(math.ceil(n_rows / block_rows), 1), max_blocks)
+    keys = keys.withColumn("block", F.pmod(F.xxhash64(*_KEY), F.lit(blocks)).cast("int"))
+    held = dict(keys.groupBy("block").count().collect())
+    parts_per_shard = math.ceil(blocks / shards)
     parts = [_even_sizes(size, parts_per_shard) for size in _even_sizes(n_rows, shards)]
     matrix = communication_matrix(
         [held.get(block, 0) for block in range(blocks)], np.concatenate(parts), seed
     )
+
     dealt_by = sql.constant(np.cumsum(matrix, axis=1).tolist(), "array<array<bigint>>")
+    part = sql.count_up_to(F.get(dealt_by, F.col("block")), matrix.shape[1], F.col("turn"))
     first_slots = [start for sizes in parts for start in accumulate(sizes[:-1], initial=0)]
-
-    line = F.get(dealt_by, F.col("block"))
     first_slot = F.get(sql.constant(first_slots, "array<bigint>"), F.col("part"))
-    placed = (
-        rows.withColumn("turn", _random_place("block", 1))
-        .select("row", "draw", sql.count_up_to(line, matrix.shape[1], F.col("turn")).alias("part"))
-        .withColumn("slot", first_slot + _random_place("part", 2))
+    places = (
+        keys.withColumn("turn", _place("block", *_KEY))
+        .select(*_KEY, part.alias("part"))
+        .withColumn("slot", first_slot + _place("part", *reversed(_KEY)))
         .withColumn("shard", F.expr(f"int(part div {parts_per_shard})"))
     )
-    return unwrap(placed, ["shard", "slot"])
+    return unwrap(rows.join(settle(places.drop("part")), _KEY), ["shard", "slot"])
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write ``assign_shards``' result to a new folder per shard, each file in ``slot`` order."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, file_rows: int = 100_000) -> None:
+    """Write ``assign_shards``' result to a new folder, as ``shard=<s>/stretch=<n>``.
+
+    A stretch is one file with ``file_rows`` consecutive slots in order.
+    """
+    stretches = sharded.withColumn("stretch", F.expr(f"slot div {file_rows}"))
+    place = "shard", "stretch"
+    in_order = stretches.repartition(*place).sortWithinPartitions(*place, "slot")
+    in_order.write.partitionBy(*place).parquet(folder)
 
 
 def communication_matrix(sent: Sequence[int], received: Sequence[int], seed: int) -> np.ndarray:
@@ -116,7 +126,6 @@ def _even_sizes(total: int, n: int) -> list[int]:
     return [total // n + (index < total % n) for index in range(n)]
 
 
-def _random_place(group: str, turn: int) -> Column:
-    """A row's place from 0 in a random order of its group. Each turn has another order."""
-    order = F.xxhash64("draw", F.lit(turn)), "draw"
+def _place(group: str, *order: str) -> Column:
+    """A row's place in its group, from 0."""
     return F.row_number().over(Window.partitionBy(group).orderBy(*order)) - 1

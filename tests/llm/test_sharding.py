@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tabsmith.llm import jobs
@@ -70,5 +71,7 @@ def test_the_job_writes_every_document_and_runs_no_python(spark, corpus, tmp_pat
     texts = sorted((d["doc_id"], (d["text"] or "").encode()) for d in made_up.supplied(corpus))
     assert [row[:4] for row in rows] == [(i, len(t) + 16, zlib.crc32(t), "rows") for i, t in texts]
     assert sorted(jobs.shuffled_shards(spark, corpus, str(tmp_path)).collect()) == rows
+    [file] = tmp_path.glob("shards/shard=39/*/*.parquet")
+    assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(len(rows) // 40))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "RDD", "SinglePartition"))
