@@ -24,6 +24,7 @@ from tabsmith.functions.draws import random_bits
 from tabsmith.llm.corpus import text_or_empty, wrap_with_copy
 from tabsmith.llm.vocabulary import Vocabulary
 from tabsmith.llm.workers import SLICE_BYTES, Columns, keyed_runs, map_batches, sliced
+from tabsmith.operators.skew import parallelism
 from tabsmith.operators.splitting import SEED
 
 # A hand has text for about this many sequences, of which about one stays part full.
@@ -70,8 +71,8 @@ def pack(
     dealt = (
         wrap_with_copy(texts)
         .select("row.*", "copy", random_bits(seed, "pack", "row", "copy").alias("draw"))
-        .withColumn("hand", F.pmod("draw", F.lit(hands)))
-        .repartition("hand")
+        .withColumn("hand", F.pmod("draw", F.lit(hands)).cast("int"))
+        .repartitionById(min(hands, parallelism(docs.sparkSession)), "hand")
         .sortWithinPartitions("hand", "draw", "doc_id", "copy")
     )
     pack_hands = partial(_pack_hands, vocabulary, end_id, capacity, max_slack)
