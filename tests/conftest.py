@@ -11,7 +11,10 @@ from tests import made_up_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(cores=8, settings={"spark.driver.memory": "3g"})
+    # The tests' tasks are too short to repay the JVM's optimizing compiler.
+    jvm = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    settings = {"spark.driver.memory": "3g", "spark.driver.extraJavaOptions": jvm}
+    session = get_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
