@@ -35,7 +35,7 @@ from tabsmith.llm.words import (
 )
 from tabsmith.llm.workers import Columns, runs_of, text_slices, with_computed
 from tabsmith.operators.splitting import SEED
-from tabsmith.sources.storage import read_document, write_document
+from tabsmith.sources.storage import read_document, small_frame, write_document
 
 _PREFIX_BYTES = range(4, 9)
 # A feature is a candidate if so many toxic texts use it, at this many times the others' rate.
@@ -80,7 +80,7 @@ class ToxicityModel:
         toxic = sample["toxic"].to_numpy().astype(bool)
         if toxic.all() or not toxic.any():
             return cls(np.zeros(0, np.uint64), np.zeros(0))
-        return _train(sample["text"].combine_chunks(), toxic, penalty, steps, seed)
+        return _train(sample["text"], toxic, penalty, steps, seed)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, ``predicted`` (1 from a score of 0.5) and the ``offending`` sentences.
@@ -230,27 +230,28 @@ def _labelled_sample(
     for draw, size in texts.select("draw", "size").orderBy("draw").head(max_documents):
         if size <= room:
             room -= size
-            taken.append(f"{draw}L")
-    sample = texts.where(f"draw IN ({', '.join(taken) or 'NULL'})").toArrow()
-    return sample.sort_by("draw")
+            taken.append((draw,))
+    draws = small_frame(docs.sparkSession, taken, "draw bigint")
+    return texts.join(draws, "draw", "semi").orderBy("draw").toArrow()
 
 
-def _sliced_terms(texts: pa.Array) -> Iterator[_Terms]:
-    return (_Terms.of(texts[rows]) for rows in text_slices(texts))
+def _sliced_terms(texts: pa.ChunkedArray, chosen: np.ndarray) -> Iterator[_Terms]:
+    for rows in text_slices(texts):
+        yield _Terms.of(texts[rows].filter(chosen[rows]).combine_chunks())
 
 
-def _candidates(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(texts: pa.ChunkedArray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic texts favour, and the doubt about each.
 
     The doubt is above 1 if, one time in 20, chance would make one of so many features as telling.
     """
-    found = np.concatenate([terms.by_text() for terms in _sliced_terms(texts.filter(toxic))])
+    found = np.concatenate([terms.by_text() for terms in _sliced_terms(texts, toxic)])
     features, n_texts = np.unique(found[found > 0], return_counts=True)
     features, n_texts = features[n_texts >= _MIN_TEXTS], n_texts[n_texts >= _MIN_TEXTS]
 
     def count(chosen: np.ndarray) -> tuple[np.ndarray, int]:
         uses, n_terms = np.full(len(features), 1e-9), 1
-        for terms in _sliced_terms(texts.filter(chosen)):
+        for terms in _sliced_terms(texts, chosen):
             uses += np.bincount(terms.bags(features).feature, minlength=len(features))
             n_terms += len(terms.term)
         return uses, n_terms
@@ -265,12 +266,13 @@ def _candidates(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _train(
-    texts: pa.Array, toxic: np.ndarray, penalty: float, steps: int, seed: int
+    texts: pa.ChunkedArray, toxic: np.ndarray, penalty: float, steps: int, seed: int
 ) -> ToxicityModel:
     """Minimize the documents' log loss plus the penalty, by Adam steps that stop at weight 0."""
     features, doubt = _candidates(texts, toxic)
     costs = penalty * (1 + doubt) ** 2
-    bags = _Bags.joined([terms.bags(features) for terms in _sliced_terms(texts)])
+    everything = _sliced_terms(texts, np.ones(len(texts), bool))
+    bags = _Bags.joined([terms.bags(features) for terms in everything])
     featured, sentence = np.unique(bags.sentence, return_inverse=True)
     text = owners(np.diff(bags.bounds))[featured]
     generator = np.random.default_rng(seed)
