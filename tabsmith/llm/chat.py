@@ -29,6 +29,7 @@ from tabsmith.llm.corpus import text_or_empty
 from tabsmith.llm.workers import Columns, map_batches
 
 KINDS = ("message", "regenerate", "edit", "delta", "delete")
+SECTION_TURNS = 256
 
 _START, _END = "<|im_start|>", "<|im_end|>"
 _TURN = re.compile(rf"{re.escape(_START)}([^\n]*)\n(.*?){re.escape(_END)}\n", re.DOTALL)
@@ -102,14 +103,15 @@ def as_events(turns: DataFrame) -> DataFrame:
 def format_conversations(
     events: DataFrame,
     template: Template = Template(),
-    section_turns: int = 256,
+    section_turns: int = SECTION_TURNS,
     part_chars: int = 1 << 20,
 ) -> DataFrame:
     """Fold a log into final messages: ``conv_id, section, part, n_turns, formatted, loss_spans``.
 
     An ordinary conversation is one row. A long one is spread over tasks in sections of
     ``section_turns`` turns, and a row ends with the turn that takes it past ``part_chars``. In the
-    order of ``section`` (null last) and ``part``, the rows join up to the whole conversation.
+    order of ``section`` (null last) and ``part``, the rows join up to the whole conversation. One
+    task yields all rows of a section, one after the other and in order.
 
     A null role or text is empty, a null ``conv_id`` is a conversation of its own, and a null turn
     or ``seq`` comes last. Events of another or no kind are ignored. Repeated events each count.

@@ -1,6 +1,7 @@
 """Folding event logs, and exact round trips through the template. All turns are made up."""
 
 import random
+from itertools import groupby
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -93,6 +94,16 @@ def test_a_huge_conversation_is_split_without_losing_a_turn(spark):
     assert format_conversations(events).select("section").distinct().count() == 12
 
 
+def test_the_rows_of_a_section_come_together_and_in_order(spark):
+    turns = [(number % 7, number, "user", f"turn {number}") for number in range(1000)]
+    events = as_events(small_frame(spark, turns, SCHEMAS["conversations"]))
+    rows = format_conversations(events, part_chars=100).collect()
+    sections = groupby(rows, lambda row: (row.conv_id, row.section))
+    parts = [[row.part for row in section] for _, section in sections]
+    assert len(parts) == 7 * 4
+    assert all(len(numbers) > 1 and numbers == list(range(len(numbers))) for numbers in parts)
+
+
 def test_an_empty_log_has_no_conversations(spark):
     assert conversations(small_frame(spark, [], EVENTS)) == {}
 
