@@ -6,13 +6,15 @@ work: any cuts give the same result.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsmith.functions import sql
 from tabsmith.operators.reshape import stack
@@ -27,6 +29,9 @@ _SKETCHES_PER_TASK = 256
 # monotonically_increasing_id() keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
+# From a batch of rows to two matrices with a line per row: their values, and those values' cells.
+_Locate = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
 
 def range_cuts(df: DataFrame, column: str) -> list[float]:
     """Evenly spaced quantiles of a finite double column. A frequent value comes several times."""
@@ -117,61 +122,90 @@ def centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     values = [f"{sql.as_double(column)} + 0D" for column in columns]
     edges = [
-        sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+        np.unique([(cut, math.nextafter(cut, math.inf)) for cut in cuts])
         for cuts in _column_cuts(stack(df, values), len(columns))
     ]
     width = max(map(len, edges)) + 1
 
-    def cell(value: Column, position: Column) -> Column:
-        own = F.get(sql.constant(edges, "array<array<double>>"), position)
-        return position * width + sql.count_up_to(own, width, value)
-
-    rows = df.selectExpr(f"{sql.double_array(values)} AS _values")
-    cells = F.transform("_values", cell).alias("_cells")
-    offsets, shared = _cell_ranks(rows.select("_values", cells), len(columns), width)
-
-    to_sort = "transform(_cells, (cell, i) -> struct(i AS _position, bigint(cell) AS _cell))"
-    carrier = "struct(-1 AS _position, -1 - _row AS _cell)"
+    # Spark would interpret this search step by step for every value; NumPy takes a column at once.
+    def locate(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        found = np.stack([np.asarray(column) for column in batch.columns[: len(edges)]])
+        cells = [i * width + own.searchsorted(found[i], "right") for i, own in enumerate(edges)]
+        return found.T, np.transpose(cells)
+
+    rows = df.selectExpr(*(f"{value} AS _x{position}" for position, value in enumerate(values)))
+    bases, mixed = _cell_ranks(rows, locate, width)
+    # Sorted first, a row gets the same id again when its task is retried.
+    in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    numbered = in_order.withColumn("_row", F.monotonically_increasing_id())
     in_cell = "PARTITION BY _cell ORDER BY _value"
-    local = F.expr(f"(rank() OVER ({in_cell}) + count(*) OVER ({in_cell})) / 2")
-    ranked = (
-        # Sorted first, a row gets the same id again when its task is retried.
-        rows.sortWithinPartitions(F.xxhash64("_values"))
-        .select("_values", cells, F.monotonically_increasing_id().alias("_row"))
-        .withColumn("_known", F.transform("_cells", lambda number: F.get(shared, number)))
-        .selectExpr(
-            "*",
-            f"inline(array_append(filter({to_sort}, (_, i) -> _known[i] IS NULL), {carrier}))",
-        )
-        .selectExpr(
-            *("_row", "_position", "_cell"),
-            "get(_values, _position) AS _value",
-            "IF(_position < 0, _known, NULL) AS _known",
-        )
-        .select("*", (F.get(offsets, F.expr("int(greatest(_cell, -1))")) + local).alias("rank"))
+    ranked = _rank_records(numbered, locate, bases, mixed).selectExpr(
+        "*", f"(rank() OVER ({in_cell}) + count(*) OVER ({in_cell})) / 2 AS _rank"
     )
     ranks = {
-        column: f"max(IF(_position = {position}, rank, _known[{position}]))"
+        column: f"sum(IF(_position = {position}, _rank, _bases[{position}]))"
         for position, column in enumerate(columns)
     }
     # A task holds about one rank of any row, so aggregating before this shuffle only widens it.
     return ranked.repartition("_row").groupBy("_row").agg(*sql.named(**ranks)).drop("_row")
 
 
-def _cell_ranks(rows: DataFrame, n_columns: int, width: int) -> tuple[Column, Column]:
-    """Arrays by cell: the centred rank just below it, and the rank that all its values share."""
+def _cell_ranks(rows: DataFrame, locate: _Locate, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Arrays by cell: its base, and whether it is mixed, that is, holds different values.
+
+    The base is the centred rank just below a mixed cell, and that of all values of any other.
+    """
+    n_cells = len(rows.columns) * width
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(n_cells, np.int64)
+        low, high = np.full(n_cells, math.inf), np.full(n_cells, -math.inf)
+        for batch in batches:
+            values, cells = map(np.ravel, locate(batch))
+            n += np.bincount(cells, minlength=n_cells)
+            np.minimum.at(low, cells, values)
+            np.maximum.at(high, cells, values)
+        totals = pa.record_batch({"cell": np.arange(n_cells), "n": n, "low": low, "high": high})
+        yield totals.filter(n > 0)
+
     tallies = (
-        rows.selectExpr("inline(arrays_zip(_cells, _values))")
-        .groupBy("_cells")
-        .agg(*sql.named(n="count(*)", single="min(_values) = max(_values)"))
+        rows.mapInArrow(tally, "cell bigint, n bigint, low double, high double")
+        .groupBy("cell")
+        .agg(*sql.named(n="sum(n)", mixed="min(low) < max(high)"))
         .toArrow()
     )
-    counts, single = np.zeros((2, n_columns, width))
-    found = tallies["_cells"].to_numpy()
-    counts.flat[found], single.flat[found] = tallies["n"].to_numpy(), tallies["single"].to_numpy()
-    offsets = counts.cumsum(axis=1) - counts - (counts[0].sum() + 1) / 2
-    shared = np.where(single, offsets + (counts + 1) / 2, None)
-    return tuple(sql.constant(of.ravel().tolist(), "array<double>") for of in (offsets, shared))
+    counts, mixed = np.zeros((len(rows.columns), width)), np.zeros(n_cells, bool)
+    found = tallies["cell"].to_numpy()
+    counts.flat[found], mixed[found] = tallies["n"].to_numpy(), tallies["mixed"].to_numpy()
+    below = counts.cumsum(axis=1) - counts - (counts[0].sum() + 1) / 2
+    return below.ravel() + np.where(mixed, 0, (counts.ravel() + 1) / 2), mixed
+
+
+def _rank_records(
+    numbered: DataFrame, locate: _Locate, bases: np.ndarray, mixed: np.ndarray
+) -> DataFrame:
+    """A record for each value in a mixed cell, and one per row with the ``_bases`` of all values.
+
+    A row's own record gets a cell to itself, so that it passes through the sort of the others.
+    """
+    schema = StructType.fromDDL(
+        "_row bigint, _position bigint, _cell bigint, _value double, _bases array<double>"
+    )
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (values, cells), ids = locate(batch), batch["_row"].to_numpy()
+            row, position = to_sort = np.nonzero(mixed[cells])
+            no_bases = pa.nulls(len(row), pa.list_(pa.float64()))
+            of_values = [ids[row], position, cells[to_sort], values[to_sort], no_bases]
+            yield pa.record_batch(of_values, schema.names)
+
+            bounds = np.arange(0, cells.size + 1, cells.shape[1], np.int32)
+            row_bases = pa.ListArray.from_arrays(bounds, bases[cells].ravel())
+            of_rows = [ids, np.full(len(ids), -1), -1 - ids, np.zeros(len(ids)), row_bases]
+            yield pa.record_batch(of_rows, schema.names)
+
+    return numbered.mapInArrow(split, schema)
 
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], output: str) -> DataFrame:

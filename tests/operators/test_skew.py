@@ -86,6 +86,17 @@ def test_ranks_average_over_ties_of_any_size(lopsided, no_broadcast):
     np.testing.assert_array_equal(found, expected)
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 3000])
+def test_ranks_of_extreme_and_neighbouring_doubles(spark, n_rows):
+    largest = float(np.finfo(float).max)
+    extremes = [0.0, -0.0, 5e-324, -5e-324, largest, -largest]
+    rows = [(float(i), extremes[i % 6], 1 + i // 2 * 2.0**-52) for i in range(n_rows)]
+    table = small_frame(spark, rows, "id double, extreme double, close double")
+    found = sorted(ordering.centred_ranks(table, table.columns).collect())
+    expected = pd.DataFrame(rows).rank() - (n_rows + 1) / 2
+    assert [list(row) for row in found] == expected.to_numpy().tolist()
+
+
 def test_row_numbers_span_partitions(lopsided, fixed_partitions):
     numbered = ordering.with_row_number(lopsided, ["x", F.desc("id")], "number").toPandas()
     in_order = numbered.sort_values(["x", "id"], ascending=[True, False])
