@@ -12,8 +12,8 @@ from array import array
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import groupby
+from functools import cached_property, partial
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -135,12 +135,15 @@ class TokenFiles:
         )
         return map_batches(requests, fetch_frames, _DOCUMENTS)
 
+    @cached_property
+    def _starts(self) -> list[int]:
+        return list(accumulate((file.n_tokens for file in self.files), initial=0))
+
     @contextmanager
     def _opened(self, number: int) -> Iterator["_OpenFile"]:
-        start = sum(file.n_tokens for file in self.files[:number])
         file_system, path = FileSystem.from_uri(f"{self.folder}/{self.files[number].name}")
         with file_system.open_input_file(path) as file:
-            yield _OpenFile(SeekableReader(file), self.id_bytes, start)
+            yield _OpenFile(SeekableReader(file), self.id_bytes, self._starts[number])
 
 
 class _OpenFile:
