@@ -81,7 +81,7 @@ def fertility_quality(
 ) -> DataFrame:
     """Judge each document by word counts, and by its tokens against the bands of its language."""
     vocabularies = [Vocabulary.read(name, tokenizer_dir) for name in QUALITY_VOCABULARIES]
-    docs = read_corpus(spark, data_dir).select("doc_id", "lang", "text")
+    docs = read_corpus(spark, data_dir).select("doc_id", "lang", "source", "text")
     measured = settle(quality.measure(docs, vocabularies).drop("text"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     reasons = "lang", "script", *quality.MARGINS, "out_of_band"

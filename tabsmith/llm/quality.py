@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
 from tabsmith.llm.corpus import settle, unwrap, wrap
+from tabsmith.llm.minhash import MinHash
 from tabsmith.llm.vocabulary import Encoder, Vocabulary
 from tabsmith.llm.words import NumberedWords, Texts, mix, owners, places, sums, window_hashes
 from tabsmith.llm.workers import Columns, with_computed
@@ -31,7 +32,10 @@ MARGINS = MappingProxyType(
         "token_entropy": (1.2, None),
     }
 )
+# For each measure, how far from the median a learned spread can reach, however mixed the texts.
+MAX_REACH = MappingProxyType({"chars_per_token": 0.3, "byte_share": 0.15, "token_entropy": 2.0})
 
+_COPIES = MinHash(shingle_words=3, bands=4, rows=2)
 _SYMBOLS = b"#*$%&|<>"
 # The first UTF-8 bytes of each script's letters, as inclusive ranges.
 _SCRIPTS = {
@@ -49,9 +53,12 @@ _SCRIPTS = {
 }
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
-    script string, chars_per_token double, byte_share double, token_entropy double"""
+    script string, chars_per_token double, byte_share double, token_entropy double,
+    copy_keys array<bigint>"""
 # Quartiles are found among values that are rounded to this many decimals.
 _DECIMALS = 3
+# The full weight of a text. Weights are integers, so that the order of a sum does not matter.
+_WHOLE = 1 << 24
 
 
 def measure(
@@ -69,9 +76,10 @@ def measure(
     - ``script``: the one that most letters are in.
     - ``chars_per_token``, ``byte_share`` of the tokens that fall back on bytes, and
       ``token_entropy`` in bits: means over the vocabularies, with each word encoded by itself.
+    - ``copy_keys``: MinHash buckets, of which near copies very likely share one.
     - ``base_failed``: whether the words are too few, or too many of them are repeats.
 
-    A null or blank text has 0 for every number, and fails.
+    A null or blank text has 0 for every count and measure, and fails.
     """
     if not vocabularies:
         raise ValueError("at least one vocabulary is needed")
@@ -97,42 +105,58 @@ class Bands:
         spreads: float = 3.0,
         margins: Mapping[str, tuple[float | None, float | None]] = MARGINS,
         min_texts: int = 20,
+        max_reach: Mapping[str, float] = MAX_REACH,
     ) -> "Bands":
-        """Accept the median plus or minus so many interquartile ranges, or the margin if wider.
+        """Accept the median plus or minus so many interquartile ranges, up to ``max_reach``.
 
-        All rows that pass the base rules count, but equal measures only once, so that a text with
-        many copies cannot draw a band around itself. Groups under ``min_texts`` get no band. That
-        of a whole script has to suit languages that were hardly seen, and is twice as wide.
+        The margin applies where it is wider. All rows that pass the base rules count, but plentiful
+        junk is kept from drawing a band around itself:
+
+        - Copies and near copies count once.
+        - A first band takes its spread from the narrower side of the median, which junk on the
+          other side does not stretch. The final quartiles are those of the values within it.
+        - All this is done with and without evening out the sizes of the sources, if there is a
+          ``source`` column. The cleaner median wins: the higher, unless there is no lower limit.
+
+        Groups under ``min_texts`` get no band. That of a whole script has to suit languages that
+        were hardly seen, and is twice as wide.
         """
-        texts = measured.where("NOT base_failed").select("script", "lang", *margins).distinct()
+        texts = settle(_originals(measured, list(margins)))
         values = ", ".join(
-            f"'{name}', round({name}, {_DECIMALS}), {sql.number(below)}, {sql.number(above)}"
+            f"'{name}', round({name}, {_DECIMALS}), "
+            + ", ".join(map(sql.number, (below, above, max_reach[name])))
             for name, (below, above) in margins.items()
         )
-        group = "script", "lang", "measure", "below", "above"
-        peers = f"PARTITION BY {', '.join(group)}"
-        quartiles = {
-            f"q{q}": f"min(IF(4 * through >= {q} * total, value, NULL))" for q in (1, 2, 3)
-        }
-        reach = f"{sql.number(spreads)} * (q3 - q1)"
-        band = f"""named_struct(
-            'low', q2 - IF(below < {reach}, {reach}, below) * IF(lang IS NULL, 2, 1),
-            'high', q2 + IF(above < {reach}, {reach}, above) * IF(lang IS NULL, 2, 1))"""
-        table = (
-            texts.withColumn("lang", F.expr("explode(array_distinct(array(lang, NULL)))"))
-            .selectExpr("*", f"stack({len(margins)}, {values}) AS (measure, value, below, above)")
-            .groupBy(*group, "value")
+        stacked = f"stack({len(margins)}, {values}) AS (measure, value, below, above, max_reach)"
+        group = "script", "lang", "measure", "below", "above", "max_reach", "evened"
+
+        def band(spread: str) -> str:
+            reach = f"least({sql.number(spreads)} * ({spread}), max_reach)"
+            return f"""named_struct(
+                'low', q2 - IF(below < {reach}, {reach}, below) * IF(lang IS NULL, 2, 1),
+                'high', q2 + IF(above < {reach}, {reach}, above) * IF(lang IS NULL, 2, 1))"""
+
+        texts = texts.withColumn("lang", F.expr("explode(array_distinct(array(lang, NULL)))"))
+        weighted = (
+            texts.selectExpr("struct(script, lang, source) AS origin", stacked)
+            .groupBy("origin", "measure", "value", "below", "above", "max_reach")
             .agg(*sql.named(n="count(*)"))
-            .selectExpr(
-                "*",
-                f"sum(n) OVER ({peers} ORDER BY value) AS through",
-                f"sum(n) OVER ({peers}) AS total",
-            )
-            .where(f"total >= {min_texts}")
-            .groupBy(*group)
-            .agg(*sql.named(**quartiles))
+            .join(_source_weights(texts, min_texts), "origin")
+            .groupBy(*group, "value")
+            .agg(*sql.named(weight="sum(n * weight)"))
+        )
+        plausible = (
+            _with_quartiles(weighted, group)
+            .withColumn("band", F.expr(band("2 * least(q2 - q1, q3 - q2)")))
+            .where("(value < band.low OR value > band.high) IS NOT TRUE")
+        )
+        cleanest = f"max_by({band('q3 - q1')}, struct(IF(below IS NULL, -q2, q2), evened))"
+        table = (
+            _with_quartiles(plausible, group)
+            .groupBy("script", "lang", "measure")
+            .agg(*sql.named(band=cleanest))
             .groupBy("script", "lang")
-            .agg(*sql.named(bands=f"map_from_entries(collect_list(struct(measure, {band})))"))
+            .agg(*sql.named(bands="map_from_entries(collect_list(struct(measure, band)))"))
         )
         return cls(settle(table))
 
@@ -157,6 +181,53 @@ class Bands:
         return unwrap(judged, ["out_of_band", "kept"])
 
 
+def _originals(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row for each set of copies and near copies that pass the base rules."""
+    source = "source" if "source" in measured.columns else "'' AS source"
+    text = f"struct(copy_keys, {', '.join(measures)}, {source}) AS text"
+    texts = measured.where("NOT base_failed").selectExpr("script", "lang", text)
+    # An edit changes a key now and then, but hardly ever all of them.
+    for key in range(_COPIES.bands):
+        copies = texts.groupBy("script", "lang", F.col("text.copy_keys")[key])
+        texts = copies.agg(*sql.named(text="min(text)"))
+    equals = texts.select("script", "lang", "text.*").groupBy("script", "lang", *measures)
+    return equals.agg(*sql.named(source="min(source)"))
+
+
+def _source_weights(texts: DataFrame, min_texts: int) -> DataFrame:
+    """The ``weight`` of a text from each ``origin``, in the groups that have ``min_texts``.
+
+    Where ``evened``, a source weighs no more than the median source, or ``min_texts`` if greater.
+    """
+    peers = "OVER (PARTITION BY script, lang)"
+    evened = f"ceil({_WHOLE} * least(1, greatest(usual, {min_texts}) / size))"
+    return (
+        texts.groupBy("script", "lang", "source")
+        .agg(*sql.named(size="count(*)"))
+        .selectExpr("*", f"sum(size) {peers} AS total", f"median(size) {peers} AS usual")
+        .where(f"total >= {min_texts}")
+        .selectExpr(
+            "script",
+            "lang",
+            "struct(script, lang, source) AS origin",
+            f"stack(2, false, {_WHOLE}L, true, {evened}) AS (evened, weight)",
+        )
+    )
+
+
+def _with_quartiles(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each ``value`` and its ``weight``, with the quartiles ``q1, q2, q3`` of its group."""
+    peers = f"PARTITION BY {', '.join(group)}"
+    through = f"sum(weight) OVER ({peers} ORDER BY value) AS through"
+    total = f"sum(weight) OVER ({peers}) AS total"
+    quartiles = (
+        f"min(IF(4 * through >= {q} * total, value, NULL)) OVER ({peers}) AS q{q}"
+        for q in (1, 2, 3)
+    )
+    running = weighted.selectExpr(*group, "value", "weight", through, total)
+    return running.selectExpr("*", *quartiles)
+
+
 def _measure(vocabularies: Sequence[Vocabulary], texts: pa.Array) -> Columns:
     view = Texts.of(texts)
     words = view.numbered(view.in_word())
@@ -165,6 +236,7 @@ def _measure(vocabularies: Sequence[Vocabulary], texts: pa.Array) -> Columns:
     byte_counts = np.bincount(text_and_byte, minlength=len(view) << 8).reshape(-1, 256)
     word_chars = sums(ends - starts, bounds) - byte_counts[:, 0x80:0xC0].sum(axis=1)
     fertility = [_fertility(vocabulary.encoder, words, word_chars) for vocabulary in vocabularies]
+    copy_keys = _COPIES.buckets(_COPIES.shingle_sets(texts))
     return {
         "n_words": words.spans.counts,
         "word_chars": word_chars,
@@ -173,6 +245,7 @@ def _measure(vocabularies: Sequence[Vocabulary], texts: pa.Array) -> Columns:
         "n_repeat_words": _repeated_words(words),
         "script": _main_scripts(byte_counts),
         **dict(zip(MARGINS, np.mean(fertility, axis=0))),
+        "copy_keys": copy_keys.view(np.int64).tolist(),
     }
 
 

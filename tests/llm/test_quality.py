@@ -37,6 +37,17 @@ def brute_force(text: str | None) -> tuple:
     )
 
 
+def salad(rng: random.Random, n_words: int) -> str:
+    """Junk made up for the tests: prose with symbols stuck to every word."""
+    words = made_up.words_of(made_up.prose(rng, n_words))
+    return " ".join(word + "".join(rng.choices("#*$%&", k=3)) for word in words)
+
+
+def kept_in_order(docs, vocabularies) -> list[bool]:
+    measured = measure(docs, vocabularies)
+    return [row.kept for row in sorted(Bands.fit(measured).judge(measured).collect())]
+
+
 def test_counts_and_token_measures_match_plain_python(spark, vocabularies):
     rng = random.Random(1)
     texts = [
@@ -86,6 +97,43 @@ def test_each_script_is_held_to_its_own_bands(spark, vocabularies):
     assert "byte_share" in rows[70].out_of_band and "chars_per_token" in rows[-1].out_of_band
 
 
+@pytest.mark.parametrize("n_copies", [50, 1000])
+def test_near_copies_of_junk_are_rejected_however_many(spark, vocabularies, n_copies):
+    rng = random.Random(4)
+    junk = salad(rng, 150)
+    texts = [made_up.prose(rng, 300) for _ in range(100)]
+    texts += [made_up.edited(rng, junk, 2) for _ in range(n_copies)]
+    kept = kept_in_order(made_up.documents(spark, texts), vocabularies)
+    assert kept == [True] * 100 + [False] * n_copies
+
+
+@pytest.mark.parametrize(
+    "n_junk, source",
+    [
+        pytest.param(400, "IF(doc_id < 100, source, NULL)", id="one large source"),
+        pytest.param(50, "IF(doc_id < 100, 'clean', source)", id="most of the sources"),
+        pytest.param(50, "source", id="a third of every source"),
+    ],
+)
+def test_sources_full_of_junk_do_not_widen_the_bands(spark, vocabularies, n_junk, source):
+    rng = random.Random(5)
+    texts = [made_up.prose(rng, 300) for _ in range(100)]
+    texts += [salad(rng, 150) for _ in range(n_junk)]
+    docs = made_up.documents(spark, texts).withColumn("source", F.expr(source))
+    assert kept_in_order(docs, vocabularies) == [True] * 100 + [False] * n_junk
+
+
+def test_a_band_has_a_largest_width(spark, vocabularies):
+    rng = random.Random(6)
+    docs = made_up.documents(spark, (made_up.prose(rng, 300) for _ in range(41))).drop("source")
+    widths = {"chars_per_token": 0.6, "byte_share": 0.3, "token_entropy": 4.0}
+    values = {name: F.col("doc_id") * width / 10 for name, width in widths.items()}
+    scattered = measure(docs, vocabularies).withColumns(values)
+    bands = Bands.fit(scattered, margins=dict.fromkeys(widths, (0, 0)))
+    [row] = bands.table.where("lang = 'en'").collect()
+    assert {name: high - low for name, (low, high) in row.bands.items()} == pytest.approx(widths)
+
+
 def test_every_row_keeps_its_other_columns(spark, vocabularies):
     text = made_up.prose(random.Random(3), 80)
     docs = made_up.documents(spark, [text, text, None], [None, 1, 1])
