@@ -27,7 +27,8 @@ from tabsmith.operators.skew import lookup
 # For each measure, how far below and above the median is always accepted; None sets no limit.
 MARGINS = MappingProxyType(
     {
-        "chars_per_token": (0.2, 1.0),
+        # Junk lies close below prose, so the lower margin is only for texts with hardly any spread.
+        "chars_per_token": (0.05, 1.0),
         "byte_share": (None, 0.05),
         "token_entropy": (1.2, None),
     }
@@ -113,8 +114,8 @@ class Bands:
         junk is kept from drawing a band around itself:
 
         - Copies and near copies count once.
-        - A first band takes its spread from the narrower side of the median, which junk on the
-          other side does not stretch. The final quartiles are those of the values within it.
+        - A quartile that is over twice as far from the median as the other has been drawn away by
+          junk. The quartiles are then taken anew, within a band made from the narrower side.
         - All this is done with and without evening out the sizes of the sources, if there is a
           ``source`` column. The cleaner median wins: the higher, unless there is no lower limit.
 
@@ -145,10 +146,12 @@ class Bands:
             .groupBy(*group, "value")
             .agg(*sql.named(weight="sum(n * weight)"))
         )
+        narrower = "least(q2 - q1, q3 - q2)"
+        lopsided = f"greatest(q2 - q1, q3 - q2) > 2 * {narrower}"
         plausible = (
             _with_quartiles(weighted, group)
-            .withColumn("band", F.expr(band("2 * least(q2 - q1, q3 - q2)")))
-            .where("(value < band.low OR value > band.high) IS NOT TRUE")
+            .withColumn("band", F.expr(band(f"2 * {narrower}")))
+            .where(f"({lopsided} AND (value < band.low OR value > band.high)) IS NOT TRUE")
         )
         cleanest = f"max_by({band('q3 - q1')}, struct(IF(below IS NULL, -q2, q2), evened))"
         table = (

@@ -134,6 +134,14 @@ def test_a_band_has_a_largest_width(spark, vocabularies):
     assert {name: high - low for name, (low, high) in row.bands.items()} == pytest.approx(widths)
 
 
+def test_a_narrow_spread_sets_the_lower_limit_of_chars_per_token(spark, vocabularies):
+    rng = random.Random(7)
+    docs = made_up.documents(spark, (made_up.prose(rng, 300) for _ in range(41)))
+    close = measure(docs, vocabularies).withColumn("chars_per_token", 2 + F.col("doc_id") / 500)
+    [row] = Bands.fit(close).table.where("lang = 'en'").collect()
+    assert row.bands["chars_per_token"].low == pytest.approx(2.04 - 3 * (2.06 - 2.02))
+
+
 def test_every_row_keeps_its_other_columns(spark, vocabularies):
     text = made_up.prose(random.Random(3), 80)
     docs = made_up.documents(spark, [text, text, None], [None, 1, 1])
@@ -165,4 +173,4 @@ def test_the_job_keeps_good_documents_and_rejects_junk(spark, corpus):
         if not rows[label["doc_id"]].base_failed
     )
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
-    assert verdicts[0, False] >= verdicts[0, True]
+    assert verdicts[0, False] >= 4 * verdicts[0, True]
