@@ -3,13 +3,15 @@
 A piece is in class ``k`` if ``k`` pieces of its length fit in a sequence, and ``k + 1`` do not. A
 sequence takes exactly ``k`` pieces of class ``k``, so no lengths are ever searched or compared,
 and workers need not know of each other. Documents are dealt at random to *hands* of a few
-megabytes, and each hand is packed by itself.
+megabytes, and each hand is packed by itself. The pieces of the sequences that stay open are pooled
+into ever fewer hands and packed by the same rule. Only what the last hand leaves open, at most one
+sequence per class however large the corpus, is merged first fit.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -21,20 +23,22 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions import sql
 from tabsmith.functions.draws import random_bits
-from tabsmith.llm.corpus import text_or_empty, wrap_with_copy
+from tabsmith.llm.corpus import settle, text_or_empty, wrap_with_copy
 from tabsmith.llm.vocabulary import Vocabulary
 from tabsmith.llm.workers import SLICE_BYTES, Columns, keyed_runs, map_batches, sliced
 from tabsmith.operators.skew import parallelism
 from tabsmith.operators.splitting import SEED
 
-# A hand has text for about this many sequences, of which about one stays part full.
+# A hand has text for about this many sequences.
 _SEQUENCES_PER_HAND = 256
+# The open sequences of this many hands make a new hand.
+_HANDS_PER_POOL = 16
 _BYTES_PER_TOKEN = 4
 # A sequence's id is its hand's number above this many bits of its own.
 _SEQUENCE_BITS = 32
 _PIECES = """
     doc_id bigint, copy bigint, start bigint, doc_tokens bigint, ids binary,
-    length bigint, sequence_id bigint, offset bigint"""
+    length bigint, sequence_id bigint, offset bigint, closed boolean"""
 
 
 class Piece(NamedTuple):
@@ -68,15 +72,19 @@ def pack(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     [n_bytes] = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_TOKEN)).first()
     hands = math.ceil((n_bytes or 1) / (_SEQUENCES_PER_HAND * capacity * _BYTES_PER_TOKEN))
-    dealt = (
-        wrap_with_copy(texts)
-        .select("row.*", "copy", random_bits(seed, "pack", "row", "copy").alias("draw"))
-        .withColumn("hand", F.pmod("draw", F.lit(hands)).cast("int"))
-        .repartitionById(min(hands, parallelism(docs.sparkSession)), "hand")
-        .sortWithinPartitions("hand", "draw", "doc_id", "copy")
-    )
-    pack_hands = partial(_pack_hands, vocabulary, end_id, capacity, max_slack)
-    return map_batches(dealt, pack_hands, _PIECES)
+    draw = random_bits(seed, "pack", "row", "copy").alias("draw")
+    dealt = _deal(wrap_with_copy(texts).select("row.*", "copy", draw), 0, hands, "doc_id", "copy")
+    pieces_of = partial(_encoded_pieces, vocabulary, end_id, capacity, max_slack)
+    parts, first = [], 0
+    while hands > 1:
+        packed = settle(map_batches(dealt, partial(_pack_hands, pieces_of, capacity), _PIECES))
+        parts.append(packed.where("closed"))
+        old_hand = F.shiftright("sequence_id", _SEQUENCE_BITS)
+        left = packed.where("NOT closed").withColumn("draw", old_hand)
+        first, hands = first + hands, math.ceil(hands / _HANDS_PER_POOL)
+        dealt, pieces_of = _deal(left, first, hands, "sequence_id", "offset"), _stored_pieces
+    parts.append(map_batches(dealt, partial(_pack_hands, pieces_of, capacity, merge=True), _PIECES))
+    return reduce(DataFrame.union, parts).drop("closed")
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -115,14 +123,17 @@ def cut(length: int, capacity: int, max_slack: float) -> Iterator[int]:
         length -= piece
 
 
-def harmonic(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
-    """Fill one open sequence per class. Those left part full at the end are merged, first fit."""
+def harmonic(pieces: Iterable[Piece], capacity: int, merge: bool = True) -> Iterator[list[Piece]]:
+    """Fill one open sequence per class. With ``merge``, those left open are merged, first fit."""
     filling: dict[int, list[Piece]] = defaultdict(list)
     for piece in pieces:
         per_sequence = capacity // len(piece.ids)
         filling[per_sequence].append(piece)
         if len(filling[per_sequence]) == per_sequence:
             yield filling.pop(per_sequence)
+    if not merge:
+        yield from filling.values()
+        return
 
     merged: list[list[Piece]] = []
     room: list[int] = []
@@ -136,31 +147,53 @@ def harmonic(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
     yield from merged
 
 
-def _pack_hands(
+def _deal(rows: DataFrame, first: int, hands: int, *ties: str) -> DataFrame:
+    """Deal rows by their ``draw`` to hands that are numbered from ``first``, in a fixed order."""
+    return (
+        rows.withColumn("hand", (first + F.pmod("draw", F.lit(hands))).cast("int"))
+        .repartitionById(min(hands, parallelism(rows.sparkSession)), "hand")
+        .sortWithinPartitions("hand", "draw", *ties)
+    )
+
+
+def _encoded_pieces(
     vocabulary: Vocabulary,
     end_id: int,
     capacity: int,
     max_slack: float,
+    hand: Iterable[pa.RecordBatch],
+) -> Iterator[Piece]:
+    for batch in sliced(hand):
+        documents = vocabulary.encoder.encode(batch["text"]).ended_with(end_id)
+        for *key, ids in zip(batch["doc_id"].to_pylist(), batch["copy"].to_pylist(), documents):
+            ends = list(accumulate(cut(len(ids), capacity, max_slack)))
+            for start, end in zip([0, *ends], ends):
+                yield Piece(*key, start, len(ids), ids[start:end])
+
+
+def _stored_pieces(hand: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+    for batch in hand:
+        for *origin, ids in zip(*(batch[name].to_pylist() for name in Piece._fields)):
+            yield Piece(*origin, np.frombuffer(ids, "<u4"))
+
+
+def _pack_hands(
+    pieces_of: Callable[[Iterable[pa.RecordBatch]], Iterator[Piece]],
+    capacity: int,
     batches: Iterator[pa.RecordBatch],
+    merge: bool = False,
 ) -> Iterator[Columns]:
-    def pieces_of(hand: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in sliced(hand):
-            documents = vocabulary.encoder.encode(batch["text"]).ended_with(end_id)
-            for *key, ids in zip(batch["doc_id"].to_pylist(), batch["copy"].to_pylist(), documents):
-                ends = list(accumulate(cut(len(ids), capacity, max_slack)))
-                for start, end in zip([0, *ends], ends):
-                    yield Piece(*key, start, len(ids), ids[start:end])
-
-    names = [*Piece._fields, "length", "sequence_id", "offset"]
+    names = [*Piece._fields, "length", "sequence_id", "offset", "closed"]
     for hand, runs in groupby(keyed_runs(batches, "hand"), itemgetter(0)):
         rows = []
-        packed = harmonic(pieces_of(batch for _, batch in runs), capacity)
+        packed = harmonic(pieces_of(batch for _, batch in runs), capacity, merge)
         for number, sequence in enumerate(packed):
             if rows and number % math.ceil(SLICE_BYTES / capacity) == 0:
                 yield dict(zip(names, zip(*rows)))
                 rows = []
             sequence_id = hand << _SEQUENCE_BITS | number
+            closed = merge or len(sequence) == capacity // len(sequence[0].ids)
             offsets = accumulate((len(piece.ids) for piece in sequence), initial=0)
             for (*origin, ids), offset in zip(sequence, offsets):
-                rows.append((*origin, ids.tobytes(), len(ids), sequence_id, offset))
+                rows.append((*origin, ids.tobytes(), len(ids), sequence_id, offset, closed))
         yield dict(zip(names, zip(*rows)))
