@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabsmith.operators import estimators, importance
@@ -66,6 +67,13 @@ def test_any_classifier_is_trained_evaluated_and_stored(table, tmp_path, name):
     assert incomplete.select("margin", "probability", "prediction").first() == (None, None, None)
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(table):
+    table.observe(Observation(), F.count("*")).collect()
+    fitted = fit_classifier(table, PREDICTORS, estimators.logistic(multinomial=True))
+    assert fitted.score(table).where("prediction = label").count() == 400
+    assert fitted.model.hasSummary
+
+
 def test_arithmetic_scoring_equals_the_models_own(table):
     predictors = Predictors(numerical=["id"], binary=["the signal"], categorical=["the.noise"])
     rows = table.withColumn("label", F.expr("int(id + 150 * `the.noise` > 300 OR id % 7 = 0)"))
